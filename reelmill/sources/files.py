@@ -1,0 +1,73 @@
+"""The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+from reelmill.errors import MissingInputError
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of an entry below a folder, which may be a URI."""
+    return "/".join((str(folder).rstrip("/"), *names))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Fail with a message that names ``what`` was expected if nothing lies at the path."""
+    if not exists(spark, path):
+        raise MissingInputError(f"No {what} at {path}")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file rather than a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if the folder does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of everything at or below the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, so that two spellings of one location compare equal."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, making its folder if need be."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
