@@ -1,0 +1,30 @@
+"""Small conveniences shared by the operators."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name. A column that one of them lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that a filter will test next.
+
+    Catalyst moves a filter below a projection by copying the projected expressions into it, so
+    every id or payload would be parsed twice or more. It cannot move one below a generator.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    kept = [name for name in rows.columns if name not in columns]
+    added = [name for name in columns if name not in rows.columns]
+    return rows.select(*kept, F.inline(F.array(computed))).select(*rows.columns, *added)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for a stage whose cost lies in computing rather than in bytes."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -1,0 +1,73 @@
+"""Top lists and row numbers that never gather a large group in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelmill.operators.skew import hot_key_test
+from reelmill.sources.scratch import checkpoint
+
+Order = Sequence[Column | str]
+
+
+def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
+    """The first ``n`` rows overall, with ``rank`` in front. Each task sends on only its own n."""
+    first = rows.orderBy(*order).limit(n)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:
+    """The first ``n`` rows of each group: its columns, then ``rank``, then the other columns.
+
+    Spark applies a constant rank limit before the shuffle too, so a group arrives with at most n
+    rows from each task, however large it is.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    others = [column for column in rows.columns if column not in group]
+    return rows.select(*group, rank.alias("rank"), *others).where(F.col("rank") <= n)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest in the ``recency`` columns."""
+    return top_per_group(rows, keys, [F.desc(column) for column in recency], 1).drop("rank")
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add a bigint column that numbers all rows of each group from 1, however large the group.
+
+    Ordinary groups get a plain window. Hot groups, and the whole table if ``group`` is empty, are
+    sorted across many tasks. The group columns must not be null.
+    """
+    if not group:
+        return _number_across_tasks(rows, group, order, name)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    is_hot = hot_key_test(rows, group)
+    if is_hot is None:
+        return rows.withColumn(name, number)
+    ordinary = rows.where(~is_hot).withColumn(name, number)
+    return ordinary.unionByName(_number_across_tasks(rows.where(is_hot), group, order, name))
+
+
+def _number_across_tasks(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str
+) -> DataFrame:
+    """Sort into ranges, then shift each range's own numbering by the rows in earlier ranges."""
+    # The source partition is the last range key, so that even identical rows span several ranges.
+    # Range bounds come from a sample; the checkpoint pins them for both readers below.
+    ranged = checkpoint(
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*group, *order, "_source")
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_range"))
+    # At most one row per range plus one per hot group, whatever the size of the table.
+    shifts = (
+        ranged.groupBy(*group, "_range")
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
+        .select(*group, "_range", (rows_so_far - F.col("_last_place")).alias("_shift"))
+    )
+    return ranged.join(F.broadcast(shifts), [*group, "_range"]).select(
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
+    )

@@ -1,0 +1,76 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
+
+from reelmill.operators.frames import task_count
+
+HOT_KEY_ROWS = 250_000
+HOT_KEYS_LISTED = 1_000
+BROADCAST_BYTES = 32 * 2**20
+
+_FIELD_BYTES = 16
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of the heaviest keys, or None if no key is heavy.
+
+    It takes one counting pass over the key columns. Only hashes of the ``HOT_KEYS_LISTED``
+    heaviest keys are fetched; every other key holds less than a thousandth of the rows.
+    """
+    key_hash = F.xxhash64(*keys)
+    heaviest = (
+        rows.groupBy(key_hash.alias("key_hash"))
+        .count()
+        .where(F.col("count") > HOT_KEY_ROWS)
+        .orderBy(F.desc("count"))
+        .take(HOT_KEYS_LISTED)
+    )
+    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
+
+
+def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join, dealing the facts of each hot key out over all tasks.
+
+    Only the partners of hot keys are copied to those tasks. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``, and the keys have the same types on both sides.
+    """
+    is_hot = hot_key_test(facts, keys)
+    if is_hot is None:
+        return facts.join(other, list(keys), how)
+    salts = task_count(facts.sparkSession)
+    # The source partition goes into the salt so that identical rows are dealt out as well.
+    fact_salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), salts).cast("int")
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        facts.withColumn("_salt", F.when(is_hot, fact_salt).otherwise(0))
+        .join(other.withColumn("_salt", F.explode(all_salts)), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join facts with a dimension: by broadcast if it measures small enough, else salted.
+
+    The dimension is computed once for the measurement and once for the join.
+    """
+    row_bytes = sum(_field_bytes(field) for field in dimension.schema)
+    if (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, how)
+
+
+def _field_bytes(field: StructField) -> Column:
+    value, variable = F.col(field.name), F.lit(0)
+    if isinstance(field.dataType, StringType):
+        variable = F.octet_length(value)
+    elif isinstance(field.dataType, ArrayType):
+        variable = F.array_size(value) * 8
+        if isinstance(field.dataType.elementType, StringType):
+            variable += F.octet_length(F.concat_ws("", value))
+    return F.coalesce(variable, F.lit(0)).cast("bigint") + _FIELD_BYTES
