@@ -1,19 +1,43 @@
 """The JSON bodies of event messages."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 _END_MARK = "end of payload"
 
 
-def decode_payload(payload: Column | str, fields: Sequence[str]) -> Column:
-    """An array holding the payload's fields as one struct of texts, if it is a whole JSON object.
+@cache
+def decode_payload(column: str, fields: tuple[str, ...]) -> Column:
+    """The texts of the given top-level fields as an array; null unless it is a whole JSON object.
 
-    For any other payload the array is empty or null, so ``explode_outer`` gives a null struct.
+    A missing field gives null, and a value that is no string gives its JSON text.
+
+    Senders nearly always write exactly these fields, in order, as strings without escapes. Such a
+    payload is cut at its quotes, which is several times faster than starting a JSON parser on it.
+    """
+    payload = F.col(column)
+    entries = ", ?".join(f'"{field}": ?{_UNESCAPED_STRING}' for field in fields)
+    between_quotes = (
+        F.substring_index(F.substring_index(payload, '"', 4 * place), '"', -1)
+        for place in range(1, len(fields) + 1)
+    )
+    is_usual = payload.rlike(rf"\A\{{{entries}\}}\z")
+    return F.when(is_usual, F.array(*between_quotes)).otherwise(_parse_object(payload, fields))
+
+
+def encode_payload(fields: Mapping[str, Column]) -> Column:
+    """A JSON object of the given fields. Null values are left out."""
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())))
+
+
+def _parse_object(payload: Column, fields: tuple[str, ...]) -> Column:
+    """Decode a payload of any shape.
 
     ``from_json`` alone stops reading at the first closing brace, and so accepts trailing garbage
     or two bodies glued together. The payload is therefore parsed as the first element of an array
@@ -27,13 +51,11 @@ def decode_payload(payload: Column | str, fields: Sequence[str]) -> Column:
         F.lit(f',{{"{fields[0]}":"{_END_MARK}"}}]'),
     )
     schema = f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>"
-    well_framed = F.filter(
-        F.array(F.from_json(framed, schema, _STRICT_JSON)),
-        lambda parsed: (F.size(parsed) == 2) & (F.get(parsed, 1)[fields[0]] == _END_MARK),
-    )
-    return F.transform(well_framed, lambda parsed: parsed[0])
 
+    def texts(parsed: Column) -> Column:
+        body, last = F.get(parsed, 0), F.get(parsed, 1)
+        is_whole = (F.size(parsed) == 2) & body.isNotNull() & (last[fields[0]] == _END_MARK)
+        return F.when(is_whole, F.array(*(body[field] for field in fields)))
 
-def encode_payload(fields: Mapping[str, Column]) -> Column:
-    """A JSON object of the given fields. Null values are left out."""
-    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())))
+    # Passing the result through a one-element array lets it be used many times but parsed once.
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), texts)[0]

@@ -1,5 +1,7 @@
 """Event times. Everything here works in UTC, whatever the session's time zone is."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _TIME_TEXT = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:T{_CLOCK}Z| {_CLOCK})\z"
 
 
-def parse_time(text: Column | str) -> Column:
+@cache
+def parse_time(column: str) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ssZ`` or ``yyyy-MM-dd HH:mm:ss`` as UTC; anything else is null."""
-    zoned = F.concat(F.substring(text, 1, 19), F.lit("Z"))
-    return F.when(F.regexp_like(text, F.lit(_TIME_TEXT)), zoned.try_cast("timestamp"))
+    zoned = F.concat(F.substring(column, 1, 19), F.lit("Z"))
+    return F.when(F.col(column).rlike(_TIME_TEXT), zoned.try_cast("timestamp"))
 
 
 def format_time(instant: Column | str) -> Column:

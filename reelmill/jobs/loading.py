@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.operators import catalog, ratings, titles
 from reelmill.operators.monitoring import text_profile
 from reelmill.sources import exports, files
 from reelmill.sources.exports import read_export, split_fields
-from reelmill.sources.tables import read_table, require_columns, write_table
+from reelmill.sources.scratch import checkpoint
+from reelmill.sources.tables import literal_table, read_table, require_columns, write_table
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,13 @@ def load_catalog(spark: SparkSession, export_path: str, output_folder: str) -> D
     return write_table(entries, output_folder, "catalog")
 
 
-def read_catalog(spark: SparkSession, location: str) -> DataFrame:
-    """The catalog, from the table that ``load_catalog`` wrote or straight from the movie export."""
+def read_catalog(spark: SparkSession, location: str | None) -> DataFrame:
+    """The catalog, from the table that ``load_catalog`` wrote or straight from the movie export.
+
+    Without a location the catalog is empty, so that every movie gets a stand-in title.
+    """
+    if location is None:
+        return literal_table(spark, "movie_id bigint, title string")
     table = read_movies(spark, location)
     if "line_no" in table.columns:
         return catalog.build_catalog(table)
@@ -93,9 +98,7 @@ def check_movies(spark: SparkSession, location: str) -> CatalogReport:
 
 def validate_ratings(spark: SparkSession, export_path: str, output_folder: str) -> DataFrame:
     """Write ``current_ratings`` and ``rejected_ratings``, and return the status of every line."""
-    lines = read_export(spark, export_path, exports.RATINGS)
-    rejected = ratings.typed_ratings(lines).where(F.col("fault").isNotNull())
-    rejected = rejected.select("line_no", "line_text", F.col("fault").alias("reason"))
-    write_table(rejected, output_folder, "rejected_ratings")
-    current = write_table(ratings.current_ratings(lines), output_folder, "current_ratings")
-    return ratings.line_statuses(lines, current)
+    typed = checkpoint(ratings.typed_ratings(read_export(spark, export_path, exports.RATINGS)))
+    write_table(ratings.rejected_lines(typed), output_folder, "rejected_ratings")
+    current = write_table(ratings.current_ratings(typed), output_folder, "current_ratings")
+    return ratings.line_statuses(typed, current)

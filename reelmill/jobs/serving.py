@@ -1,4 +1,4 @@
-"""Answers questions from a saved model. Every answer is a DataFrame, for one id or for millions."""
+"""Answers questions from a saved model. An answer is a DataFrame, for one id or for millions."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -37,10 +37,7 @@ class Recommender:
     ) -> None:
         self.spark = spark
         self.model = load_model(spark, model_location)
-        if catalog_location is None:
-            self.catalog = literal_table(spark, "movie_id bigint, title string")
-        else:
-            self.catalog = checkpoint(read_catalog(spark, catalog_location))
+        self.catalog = read_catalog(spark, catalog_location)
 
     def movies_for_users(self, asked: DataFrame) -> DataFrame:
         """Answer the ``movies_for_user`` rows of a request table."""
@@ -70,14 +67,21 @@ class Recommender:
     ) -> DataFrame:
         """A sanity check: the most active users' lists as text, beside the size of the matrix."""
         watches = valid_events(read_table(self.spark, watch_table, table_format=table_format))
-        size = interactions.matrix_size(interactions.distinct_pairs(watches)).first()
-        active = checkpoint(interactions.most_active_users(watches, n_users))
+        total = F.sum("watch_count").alias("total_watches")
+        sides = checkpoint(interactions.margins(interactions.watch_counts(watches), total))
+        size = interactions.matrix_size(sides)
+        totals = sides.where("side = 'user'").select(F.col("id").alias("user_id"), "total_watches")
+        active = checkpoint(interactions.most_active_users(totals, n_users))
         vectors = recommend.vectors_of(self.model, F.broadcast(active))
         lists = recommend.recommendation_lists(vectors, self.model.movies, n_movies)
-        return (
-            active.join(recommend.as_text(lists), "user_id", "left")
-            .select(F.col("rank").alias("activity_rank"), "user_id", "total_watches", "recommendations")
-            .withColumns({name: F.lit(n).cast("bigint") for name, n in size.asDict().items()})
+        return active.join(recommend.as_text(lists), "user_id", "left").select(
+            F.col("rank").alias("activity_rank"),
+            "user_id",
+            "total_watches",
+            "recommendations",
+            F.lit(size.n_users).cast("bigint").alias("n_users"),
+            F.lit(size.n_movies).cast("bigint").alias("n_movies"),
+            F.lit(size.n_interactions).cast("bigint").alias("n_interactions"),
         )
 
     def user_report(

@@ -16,10 +16,10 @@ from reelmill.operators.events import valid_events
 from reelmill.operators.frames import union_all
 from reelmill.operators.least_squares import alternate
 from reelmill.operators.ratings import hold_out_latest
-from reelmill.schemas import TOPICS, WATCHES
+from reelmill.schemas import WATCHES
 from reelmill.sources.models import ModelRegistry, save_model
 from reelmill.sources.scratch import checkpoint
-from reelmill.sources.tables import inventory, literal_table, read_table, table_path
+from reelmill.sources.tables import event_tables, inventory, literal_table, read_table
 
 SEARCH_RANKS = (5, 10, 20)
 SEARCH_REGULARIZATIONS = (0.01, 0.1)
@@ -60,7 +60,7 @@ def train_recommender(
 
     Without a readable watch table the job fails, unless ``sample_watches`` are given to stand in.
     """
-    paths = {topic.table: table_path(tables_folder, topic.table, table_format) for topic in TOPICS}
+    paths = event_tables(tables_folder, table_format)
     tables = inventory(spark, paths, table_format).collect()
     for table in tables:
         log.info("Table %s is %s, rows: %s", table.name, table.status, table.n_rows)
@@ -74,7 +74,7 @@ def train_recommender(
 
     counts = interactions.watch_counts(valid_events(watches))
     pairs = checkpoint(interactions.split_pairs(counts, train_share, settings.seed))
-    n_users, n_movies, n_pairs = interactions.matrix_size(pairs).first()
+    n_users, n_movies, n_pairs, _ = interactions.matrix_size(interactions.margins(pairs))
     log.info("%d pairs of %d users and %d movies", n_pairs, n_users, n_movies)
     if n_pairs == 0:
         raise InvalidInputError("No watch has a valid user id and a valid movie id")

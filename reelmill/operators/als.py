@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.ids import seeded_uniform
 from reelmill.model import AlsSettings, FactorModel
 from reelmill.operators.evaluation import predict, prediction_error
-from reelmill.operators.interactions import PAIR
+from reelmill.operators.interactions import PAIR, MatrixSize, margins, matrix_size
 from reelmill.operators.least_squares import alternate
 from reelmill.sources.models import as_stored
 from reelmill.sources.scratch import checkpoint
@@ -44,7 +44,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
     one block, so when one of them alone overfills a block, the same loss is minimized by partial
     sums instead. The ratings are read several times: pass a table or a checkpoint.
     """
-    return _fit_measured(ratings, settings, *_measure(ratings))
+    return _fit_measured(ratings, settings, matrix_size(margins(ratings)))
 
 
 def try_settings(
@@ -55,10 +55,10 @@ def try_settings(
 ) -> list[Trial]:
     """Fit each candidate on the training ratings and score it on the validation ratings."""
     training, validation = checkpoint(training), checkpoint(validation)
-    measures = _measure(training)
+    size = matrix_size(margins(training))
 
     def run(settings: AlsSettings) -> Trial:
-        model = _fit_measured(training, settings, *measures)
+        model = _fit_measured(training, settings, size)
         error = prediction_error(predict(validation, model), "rating").first()
         return Trial(settings, model, error.n_predicted, error.rmse)
 
@@ -74,24 +74,15 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
     return min(scored, key=lambda trial: trial.rmse, default=None)
 
 
-def _measure(ratings: DataFrame) -> tuple[int, int]:
-    """The number of ratings, and the most that one user or one movie has."""
-    sizes = ratings.groupingSets([["user_id"], ["movie_id"]], *PAIR).count()
-    counted_twice, heaviest = sizes.agg(F.sum("count"), F.max("count")).first()
-    return (counted_twice or 0) // 2, heaviest or 0
-
-
-def _fit_measured(
-    ratings: DataFrame, settings: AlsSettings, n_ratings: int, heaviest: int
-) -> FactorModel:
-    if n_ratings == 0:
+def _fit_measured(ratings: DataFrame, settings: AlsSettings, size: MatrixSize) -> FactorModel:
+    if size.n_interactions == 0:
         empty = as_stored(ratings.select(F.col("user_id").alias("id"), F.array().alias("features")))
         return FactorModel(empty, empty, asdict(settings))
-    if heaviest > MAX_BLOCK_RATINGS:
+    if size.heaviest > MAX_BLOCK_RATINGS:
         fitted = alternate(ratings, _random_movies(ratings, settings), settings)
         users, movies = fitted.users, fitted.movies
     else:
-        fitted = _estimator(ratings, settings, n_ratings).fit(ratings)
+        fitted = _estimator(ratings, settings, size.n_interactions).fit(ratings)
         users, movies = fitted.userFactors, fitted.itemFactors
     users, movies = checkpoint(as_stored(users)), checkpoint(as_stored(movies))
     return FactorModel(users, movies, asdict(settings))

@@ -18,24 +18,18 @@ def decode_messages(messages: DataFrame, topics: Sequence[Topic] = TOPICS) -> Da
     Each topic's time field appears as ``time_text``, and parsed as ``event_time``. A payload that
     is no JSON object keeps its row, with null fields and ``is_object`` false.
     """
-    fields = list(dict.fromkeys(field for topic in topics for field in topic.fields))
-    extras = dict.fromkeys(field for topic in topics for field in topic.extra_fields)
-    body = F.col("body")
-    time_text = F.coalesce(*(F.when(_is_of([topic]), body[topic.time_field]) for topic in topics))
-    decoded = (
-        messages.where(_is_of(topics))
-        .withColumn("body", F.explode_outer(decode_payload("payload", fields)))
-        .select(
-            *messages.columns,
-            body.isNotNull().alias("is_object"),
-            "body.user_id",
-            "body.movie_id",
-            *(
-                F.when(_is_of([t for t in topics if field in t.fields]), body[field]).alias(field)
-                for field in extras
-            ),
-            time_text.alias("time_text"),
-        )
+    texts = _by_topic({topic: decode_payload("payload", topic.fields) for topic in topics})
+
+    def field(names: Mapping[Topic, str]) -> Column:
+        return _by_topic({t: F.col("_texts")[t.fields.index(name)] for t, name in names.items()})
+
+    names = dict.fromkeys(name for t in topics for name in t.fields if name != t.time_field)
+    wanted = messages.where(F.col("topic").isin([topic.name for topic in topics]))
+    decoded = with_computed(wanted, _texts=texts).select(
+        *messages.columns,
+        F.col("_texts").isNotNull().alias("is_object"),
+        *(field({t: name for t in topics if name in t.fields}).alias(name) for name in names),
+        field({topic: topic.time_field for topic in topics}).alias("time_text"),
     )
     return with_computed(decoded, event_time=parse_time("time_text"))
 
@@ -79,5 +73,6 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     return typed_events(decode_messages(messages)).withColumn("status", status)
 
 
-def _is_of(topics: Sequence[Topic]) -> Column:
-    return F.col("topic").isin([topic.name for topic in topics])
+def _by_topic(values: Mapping[Topic, Column]) -> Column:
+    """For each message, the value that belongs to its topic."""
+    return F.coalesce(*(F.when(F.col("topic") == t.name, value) for t, value in values.items()))

@@ -18,10 +18,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst moves a filter below a projection by copying the projected expressions into it, so
     every id or payload would be parsed twice or more. It cannot move one below a generator.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    computed = rows.withColumns(columns)
     kept = [name for name in rows.columns if name not in columns]
-    added = [name for name in columns if name not in rows.columns]
-    return rows.select(*kept, F.inline(F.array(computed))).select(*rows.columns, *added)
+    return computed.select(*kept, F.inline(F.array(F.struct(*columns)))).select(computed.columns)
 
 
 def task_count(spark: SparkSession) -> int:

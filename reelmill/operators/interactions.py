@@ -4,7 +4,9 @@
 ``raw_watches`` is the table as stored, with id texts.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.ids import parse_id, seeded_uniform
@@ -17,6 +19,15 @@ PAIR = ["user_id", "movie_id"]
 MIN_USEFUL_PAIRS = 10
 
 
+class MatrixSize(NamedTuple):
+    """The extent of a matrix. ``heaviest`` is the most pairs that one user or one movie has."""
+
+    n_users: int
+    n_movies: int
+    n_interactions: int
+    heaviest: int
+
+
 def watch_counts(watches: DataFrame) -> DataFrame:
     """One row per user and movie with ``watch_count``. Works on raw id texts too."""
     return watches.groupBy(*PAIR).agg(F.count("*").alias("watch_count"))
@@ -32,13 +43,24 @@ def movie_viewers(watches: DataFrame) -> DataFrame:
     return distinct_pairs(watches).groupBy("movie_id").agg(F.count("*").alias("viewers"))
 
 
-def matrix_size(pairs: DataFrame) -> DataFrame:
-    """One row that counts the users, movies and rows of a table with one row per pair."""
-    return pairs.agg(
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-        F.count("*").alias("n_interactions"),
+def margins(pairs: DataFrame, *figures: Column) -> DataFrame:
+    """From a table with one row per pair, one row per user and one per movie, in a single shuffle.
+
+    Each has its ``side``, ``id``, number of pairs as ``n_interactions``, and further ``figures``.
+    """
+    side = F.when(F.grouping("user_id") == 0, "user").otherwise("movie").alias("side")
+    own_id = F.coalesce(*PAIR).alias("id")
+    groups = pairs.groupingSets([["user_id"], ["movie_id"]], *PAIR)
+    return groups.agg(side, own_id, F.count("*").alias("n_interactions"), *figures).drop(*PAIR)
+
+
+def matrix_size(sides: DataFrame) -> MatrixSize:
+    """Measure a matrix by its ``margins``."""
+    is_user, n_pairs = F.col("side") == "user", F.col("n_interactions")
+    figures = sides.agg(
+        F.count_if(is_user), F.count_if(~is_user), F.sum(F.when(is_user, n_pairs)), F.max(n_pairs)
     )
+    return MatrixSize(*(figure or 0 for figure in figures.first()))
 
 
 def summarize(raw_watches: DataFrame) -> DataFrame:
@@ -66,9 +88,13 @@ def split_pairs(pairs: DataFrame, train_share: float = 0.8, seed: int = 42) -> D
     return pairs.withColumn("is_train", seeded_uniform(seed, *PAIR) < train_share)
 
 
-def most_active_users(watches: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` users with most watches: ``rank``, ``user_id`` and ``total_watches``."""
-    totals = watches.groupBy("user_id").agg(F.count("*").alias("total_watches"))
+def user_totals(watches: DataFrame) -> DataFrame:
+    """One row per user with ``total_watches``."""
+    return watches.groupBy("user_id").agg(F.count("*").alias("total_watches"))
+
+
+def most_active_users(totals: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` users with the greatest ``total_watches``, ranked."""
     return top_rows(totals, [F.desc("total_watches"), "user_id"], n)
 
 

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +40,15 @@ def cell_matches(
         F.max(F.col("wanted") + F.size("barred")), F.max(F.size("features"))
     ).first()
     candidates = checkpoint(_without_surplus_copies(candidates, cosine, rank, depth_needed))
-    layout = queries.sparkSession.sparkContext.broadcast(_layout(candidates, cosine, radius_share))
+    layout = _layout(candidates, cosine, radius_share)
 
     @F.arrow_udf("bigint")
     def place(features: pa.Array) -> pa.Array:
-        return pa.array(layout.value.place(to_matrix(features)))
+        return pa.array(layout.place(to_matrix(features)))
 
     @F.arrow_udf("bigint")
     def first_visit(features: pa.Array) -> pa.Array:
-        return pa.array(layout.value.first_visit(to_matrix(features)))
+        return pa.array(layout.first_visit(to_matrix(features)))
 
     placed = checkpoint(candidates.withColumn("cell", place("features")))
     started = checkpoint(queries.withColumn("cell", first_visit("features")))
@@ -84,7 +83,7 @@ def _layout(candidates: DataFrame, cosine: bool, radius_share: float) -> Layout:
     return LengthBands.from_sample(sample, depth)
 
 
-def _route(queries: DataFrame, layout: Broadcast) -> DataFrame:
+def _route(queries: DataFrame, layout: Layout) -> DataFrame:
     """Replace each query's first ``cell`` by the further ``cells`` that it has to visit."""
     columns = ["id", "features", "wanted", "barred", "floor"]
 
@@ -93,7 +92,7 @@ def _route(queries: DataFrame, layout: Broadcast) -> DataFrame:
             for start in range(0, len(batch), _ROUTING_ROWS):
                 part = batch.slice(start, _ROUTING_ROWS)
                 vectors, floor = to_matrix(part["features"]), part["floor"].to_numpy()
-                rows, cells = layout.value.reachable(vectors, floor)
+                rows, cells = layout.reachable(vectors, floor)
                 new = cells != part["cell"].to_numpy()[rows]
                 routes = pack_lists(np.bincount(rows[new], minlength=len(part)), cells[new])
                 yield part.select(columns).append_column("cells", routes)

@@ -14,42 +14,49 @@ LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
 
 def typed_ratings(lines: DataFrame) -> DataFrame:
-    """Type each line's four fields, null where invalid, and name its first ``fault``, if any."""
-    stars = parse_decimal(F.col("rating"))
+    """Type each line's four fields, null where invalid.
+
+    A bad line also gets its first ``fault`` and keeps its ``line_text``; both are null otherwise.
+    """
     typed = with_computed(
         lines,
         user_id=parse_id("userId"),
         movie_id=parse_id("movieId"),
-        stars=stars,
+        rating=parse_decimal(F.col("rating")),
         rated_at=F.timestamp_seconds(parse_digits(F.col("timestamp"), 10)),
     )
-    in_range = F.col("stars").between(LOWEST_RATING, HIGHEST_RATING)
+    in_range = F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
     fault = (
         F.when(F.col("user_id").isNull(), "bad_user_id")
         .when(F.col("movie_id").isNull(), "bad_movie_id")
         .when(F.col("rating").isNull(), "bad_rating")
         .when(F.col("rated_at").isNull(), "bad_timestamp")
     )
-    return typed.select(
-        "line_no", "line_text", *PAIR, F.when(in_range, F.col("stars")).alias("rating"), "rated_at"
-    ).withColumn("fault", fault)
+    faulty_text = F.when(fault.isNotNull(), F.col("line_text")).alias("line_text")
+    return typed.withColumn("rating", F.when(in_range, F.col("rating"))).select(
+        "line_no", *PAIR, "rating", "rated_at", fault.alias("fault"), faulty_text
+    )
 
 
-def current_ratings(lines: DataFrame) -> DataFrame:
+def current_ratings(typed: DataFrame) -> DataFrame:
     """Each user's latest faultless rating of a movie. At equal times the later line wins."""
-    good = typed_ratings(lines).where(F.col("fault").isNull()).drop("line_text", "fault")
+    good = typed.where(F.col("fault").isNull()).drop("fault", "line_text")
     return latest_per_key(good, PAIR, ["rated_at", "line_no"])
 
 
-def line_statuses(lines: DataFrame, current: DataFrame) -> DataFrame:
-    """Every line, typed, with a ``status``: its fault, ``current`` or ``superseded``."""
+def rejected_lines(typed: DataFrame) -> DataFrame:
+    """The bad lines as they were exported, each with the ``reason``."""
+    bad = typed.where(F.col("fault").isNotNull())
+    return bad.select("line_no", "line_text", F.col("fault").alias("reason"))
+
+
+def line_statuses(typed: DataFrame, current: DataFrame) -> DataFrame:
+    """Every typed line with a ``status``: its fault, ``current`` or ``superseded``."""
     # Joining by line number instead of by pair keeps a much re-rated pair spread over all tasks.
     winners = current.select("line_no", F.lit("current").alias("outcome"))
-    status = F.coalesce("fault", "outcome", F.lit("superseded"))
-    return (
-        typed_ratings(lines)
-        .join(winners, "line_no", "left")
-        .select("line_no", *PAIR, "rating", "rated_at", status.alias("status"))
+    status = F.coalesce("fault", "outcome", F.lit("superseded")).alias("status")
+    return typed.join(winners, "line_no", "left").select(
+        "line_no", *PAIR, "rating", "rated_at", status
     )
 
 

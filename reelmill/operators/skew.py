@@ -13,19 +13,23 @@ HOT_KEYS_LISTED = 1_000
 BROADCAST_BYTES = 32 * 2**20
 
 _FIELD_BYTES = 16
+_SAMPLED_PER_HOT_KEY = 1_000
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of the heaviest keys, or None if no key is heavy.
 
-    It takes one counting pass over the key columns. Only hashes of the ``HOT_KEYS_LISTED``
-    heaviest keys are fetched; every other key holds less than a thousandth of the rows.
+    Keys are weighed on a sample, which only decides how rows are routed and never which are kept.
+    Only hashes of the ``HOT_KEYS_LISTED`` heaviest keys are fetched; every other key holds less
+    than a thousandth of the rows.
     """
     key_hash = F.xxhash64(*keys)
+    share = min(_SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS, 1.0)
     heaviest = (
-        rows.groupBy(key_hash.alias("key_hash"))
+        rows.sample(share, seed=0)
+        .groupBy(key_hash.alias("key_hash"))
         .count()
-        .where(F.col("count") > HOT_KEY_ROWS)
+        .where(F.col("count") > HOT_KEY_ROWS * share)
         .orderBy(F.desc("count"))
         .take(HOT_KEYS_LISTED)
     )
@@ -59,12 +63,36 @@ def lookup(
 
     The dimension is computed once for the measurement and once for the join.
     """
-    row_bytes = sum(_field_bytes(field) for field in dimension.schema)
-    if (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
 
 
+def left_join_many(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which keys repeat, and may be hot, on either side.
+
+    A fact that is copied to many tasks cannot be outer-joined there. It need not be: a key that is
+    hot among the partners has a match, so those keys get an inner join with the sides swapped.
+    """
+    if fits_broadcast(partners):
+        return facts.join(F.broadcast(partners), list(keys), "left")
+    is_hot = hot_key_test(partners, keys)
+    if is_hot is None:
+        return salted_join(facts, partners, keys, "left")
+    hot_partners = partners.where(is_hot)
+    # At most HOT_KEYS_LISTED keys.
+    others = facts.join(F.broadcast(hot_partners.select(*keys).distinct()), list(keys), "left_anti")
+    return salted_join(others, partners.where(~is_hot), keys, "left").unionByName(
+        salted_join(hot_partners, facts.where(is_hot), keys, "inner")
+    )
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, texts and arrays included, measure at most ``BROADCAST_BYTES``."""
+    row_bytes = sum(_field_bytes(field) for field in rows.schema)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def _field_bytes(field: StructField) -> Column:
     value, variable = F.col(field.name), F.lit(0)
     if isinstance(field.dataType, StringType):

@@ -12,14 +12,14 @@ from reelmill.functions.text import (
     title_year,
 )
 from reelmill.operators.ranking import latest_per_key, top_per_group
-from reelmill.operators.skew import lookup
+from reelmill.operators.skew import left_join_many
 
 
 def with_average_rating(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every basics line with each rating line of its key, or with a null rating if it has none."""
     described = basics.select("tconst", "primaryTitle", "startYear", "genres")
     rated = ratings.select("tconst", "averageRating").dropna(subset="tconst")
-    return lookup(described, rated, ["tconst"])
+    return left_join_many(described, rated, ["tconst"])
 
 
 def link_catalog(catalog: DataFrame, basics: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -3,3 +3,22 @@
 They run the operators and jobs with the service's standard settings. A query that has to write
 tables puts them in a new folder below the session's checkpoint folder and leaves the data alone.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmill.plans import analytics, catalog, interactions, operations, serving, streams, training
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's modules."""
+    return {
+        name: query
+        for module in (catalog, interactions, streams, operations, training, serving, analytics)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.jobs.maintenance import summarize_days
 from reelmill.operators import cowatch, engagement, reach, trends
 from reelmill.operators.catalog import with_titles
-from reelmill.operators.ratings import current_ratings
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import REVIEWS, TOPICS
-from reelmill.sources.exports import RATINGS
 from reelmill.sources.scratch import new_folder
 
 
@@ -45,8 +43,7 @@ def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watches, likes, reviews and the star rating in one row per user and movie."""
     data = DataFolder(spark, data_dir)
-    stars = current_ratings(data.export(RATINGS))
-    return engagement.feedback_matrix(*map(data.valid, TOPICS), stars)
+    return engagement.feedback_matrix(*map(data.valid, TOPICS), data.ratings())
 
 
 def watch_like_review_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def catalog_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_title_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog entry's match in the title register by name and year, with its rating."""
     data = DataFolder(spark, data_dir)
-    return titles.link_catalog(data.catalog(), data.export(TITLE_BASICS), data.export(TITLE_RATINGS))
+    register = data.export(TITLE_BASICS), data.export(TITLE_RATINGS)
+    return titles.link_catalog(data.catalog(), *register)
 
 
 def top_titles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +76,5 @@ def ratings_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, mean, median and spread of each movie's current star ratings."""
     data = DataFolder(spark, data_dir)
-    statistics = ratings.movie_statistics(ratings.current_ratings(data.export(RATINGS)))
+    statistics = ratings.movie_statistics(data.ratings())
     return data.catalog().select("movie_id", "title").join(statistics, "movie_id", "right")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.model import FactorModel
 from reelmill.operators.catalog import build_catalog
 from reelmill.operators.events import decode_messages, timed_events, valid_events
+from reelmill.operators.ratings import current_ratings, typed_ratings
 from reelmill.schemas import REQUEST_SCHEMA, TOPICS, WATCHES, Topic
-from reelmill.sources.exports import MOVIES, Export, read_export
+from reelmill.sources.exports import MOVIES, RATINGS, Export, read_export
 from reelmill.sources.messages import MessageFolder
 from reelmill.sources.models import load_model
 from reelmill.sources.tables import read_table, table_path
@@ -65,6 +66,10 @@ class DataFolder:
         """One entry per movie id."""
         return build_catalog(self.export(MOVIES))
 
+    def ratings(self) -> DataFrame:
+        """Each user's current star rating of a movie."""
+        return current_ratings(typed_ratings(self.export(RATINGS)))
+
     def model(self) -> FactorModel:
         """The saved model."""
         return load_model(self.spark, self.root)

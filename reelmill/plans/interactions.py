@@ -30,7 +30,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_users_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five users who watch most."""
-    return interactions.most_active_users(DataFolder(spark, data_dir).valid())
+    totals = interactions.user_totals(DataFolder(spark, data_dir).valid())
+    return interactions.most_active_users(totals)
 
 
 def known_users(spark: SparkSession, data_dir: str) -> DataFrame:

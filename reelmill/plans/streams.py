@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import WATCHES
-from reelmill.sources import files
-from reelmill.sources.scratch import new_folder
 from reelmill.streaming import (
     attribution,
     dedup,
@@ -21,13 +19,7 @@ from reelmill.streaming import (
     sessions,
     trending,
 )
-from reelmill.streaming.runner import StreamOutput, supervise
-
-
-def new_output(spark: SparkSession, interval: str | None = None) -> StreamOutput:
-    """Empty tables and progress in the shared folder, by default for a run that drains and ends."""
-    folder = new_folder(spark, "stream")
-    return StreamOutput(files.child(folder, "tables"), files.child(folder, "progress"), interval)
+from reelmill.streaming.runner import new_output, supervise
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from reelmill.jobs import chain, training
 from reelmill.operators import als, evaluation
 from reelmill.operators.events import valid_events
-from reelmill.operators.frames import union_all
-from reelmill.operators.interactions import watch_counts
+from reelmill.operators.interactions import margins, watch_counts
 from reelmill.operators.least_squares import fold_in_users
-from reelmill.operators.ratings import current_ratings
 from reelmill.plans.inputs import DataFolder
-from reelmill.sources.exports import MOVIES, RATINGS
+from reelmill.sources.exports import MOVIES
 from reelmill.sources.scratch import checkpoint, new_folder
 
 
@@ -32,19 +30,12 @@ def events_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and movie vectors of a fit on all watches, each with its number of pairs."""
     ratings = checkpoint(training.watch_ratings(DataFolder(spark, data_dir).raw()))
-    sizes = union_all(
-        ratings.groupBy(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")).agg(
-            F.count("*").alias("n_interactions")
-        )
-        for side in ("user", "movie")
-    )
-    return sizes.join(als.fit(ratings).vectors(), ["side", "id"])
+    return margins(ratings).join(als.fit(ratings).vectors(), ["side", "id"])
 
 
 def model_fit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest star ratings beside those predicted from their earlier ones."""
-    ratings = current_ratings(DataFolder(spark, data_dir).export(RATINGS))
-    return training.predict_latest_ratings(ratings)
+    return training.predict_latest_ratings(DataFolder(spark, data_dir).ratings())
 
 
 def model_param_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.errors import InvalidInputError, MissingInputError
+from reelmill.schemas import TOPICS
 from reelmill.sources import files
 
 _READ_FAILURES = (PySparkException, Py4JJavaError)
@@ -20,6 +21,11 @@ def table_path(folder: str, name: str, table_format: str = "parquet") -> str:
     return files.child(folder, f"{name}.{table_format}")
 
 
+def event_tables(folder: str, table_format: str = "parquet") -> dict[str, str]:
+    """Where a folder of tables keeps the three event tables, by name."""
+    return {topic.table: table_path(folder, topic.table, table_format) for topic in TOPICS}
+
+
 def read_table(
     spark: SparkSession, path: str, schema: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmill.errors import InvalidInputError, StreamFailedError
 from reelmill.sources import files
+from reelmill.sources.scratch import new_folder
 from reelmill.sources.tables import read_table, table_path
 from reelmill.sources.versioned import TableSpec
 
@@ -21,6 +22,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_DEFAULTS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 BatchStep = Callable[[DataFrame, int], DataFrame]
@@ -100,6 +102,12 @@ class StreamOutput:
             return writer.option("checkpointLocation", progress).start()
 
 
+def new_output(spark: SparkSession, interval: str | None = None) -> StreamOutput:
+    """Empty tables and progress in the shared folder, by default for a run that drains and ends."""
+    folder = new_folder(spark, "stream")
+    return StreamOutput(files.child(folder, "tables"), files.child(folder, "progress"), interval)
+
+
 def unchanged(batch: DataFrame, version: int) -> DataFrame:
     """The step that commits a batch as it is."""
     return batch
