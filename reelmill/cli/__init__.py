@@ -22,8 +22,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"reelmill {options.command}")
-    spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
+    spark = SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(f"reelmill {options.command}")
+        .config("spark.ui.enabled", options.spark_ui)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
     try:
         result = options.run(spark, options)
         if result is not None and options.save:

@@ -42,6 +42,11 @@ def week_start(instant: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
+    """The instant that lies a whole number of seconds later."""
+    return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("bigint") * 1_000_000)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The seconds from one instant to another, with fractions; negative if they are reversed."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6

@@ -16,20 +16,19 @@ def taste_clusters(model: FactorModel, k: int = 8, seed: int = 42) -> DataFrame:
     A vector's length reflects how much a user watches rather than what, so it is scaled to 1, and
     all-zero vectors are left out. ``squared_distance`` is to the mean of the user's own cluster.
     """
+    rank = model.rank
     tastes = checkpoint(
         model.users.where(has_direction("features")).select(
-            F.col("id").alias("user_id"), unit_vector("features", model.rank).alias("taste")
+            F.col("id").alias("user_id"), unit_vector("features", rank).alias("taste")
         )
     )
-    if tastes.isEmpty():
-        assigned = tastes.withColumn("cluster_no", F.lit(0))
-    else:
+    # MLlib's k-means fails on fewer than two different points.
+    if tastes.agg(F.min("taste") != F.max("taste")).first()[0]:
         points = tastes.withColumn("features", array_to_vector("taste"))
         assigned = KMeans(k=k, seed=seed, predictionCol="cluster_no").fit(points).transform(points)
+    else:
+        assigned = tastes.withColumn("cluster_no", F.lit(0))
     # The fitted centers lag one step behind the final assignment, so the k means are taken anew.
-    mean = componentwise("avg", "taste", model.rank).alias("mean")
-    return assigned.join(F.broadcast(assigned.groupBy("cluster_no").agg(mean)), "cluster_no").select(
-        "user_id",
-        "cluster_no",
-        squared_distance("taste", "mean", model.rank).alias("squared_distance"),
-    )
+    means = assigned.groupBy("cluster_no").agg(componentwise("avg", "taste", rank).alias("mean"))
+    distance = squared_distance("taste", "mean", rank).alias("squared_distance")
+    return assigned.join(F.broadcast(means), "cluster_no").select("user_id", "cluster_no", distance)

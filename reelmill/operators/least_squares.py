@@ -183,15 +183,18 @@ def _normal_sums(
     if settings.implicit:
         weights, targets = settings.alpha * ratings, 1 + settings.alpha * ratings
     else:
-        weights, targets = 1.0, ratings
-    components = np.ascontiguousarray(partners.T)
-    weighted = components * weights
-    triangle = zip(*np.triu_indices(settings.rank))
-    return np.column_stack(
-        [np.bincount(owners, weighted[i] * components[j], n_owners) for i, j in triangle]
-        + [np.bincount(owners, component * targets, n_owners) for component in components]
-        + [np.bincount(owners, minlength=n_owners)]
-    )
+        weights, targets = np.ones_like(ratings), ratings
+    weighted = np.column_stack((partners * weights[:, None], targets))
+    counts = np.bincount(owners, minlength=n_owners)
+    by_owner, starts = np.argsort(owners), np.cumsum(counts) - counts
+    products = np.zeros((n_owners, settings.rank, settings.rank + 1))
+    # Owners with equally many ratings stack into one batched matrix product.
+    for count in np.unique(counts):
+        alike = np.flatnonzero(counts == count)
+        places = by_owner[starts[alike, None] + np.arange(count)]
+        products[alike] = partners[places].mT @ weighted[places]
+    rows, columns = np.triu_indices(settings.rank)
+    return np.column_stack((products[:, rows, columns], products[:, :, -1], counts))
 
 
 def _solve(sums: np.ndarray, settings: AlsSettings) -> np.ndarray:

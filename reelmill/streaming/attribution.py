@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.functions.times import HOUR_SECONDS, seconds_between, time_slot
+from reelmill.functions.times import HOUR_SECONDS, plus_seconds, seconds_between, time_slot
 from reelmill.operators.events import timed_events
 from reelmill.operators.interactions import PAIR
 from reelmill.operators.skew import salted_join
@@ -69,7 +69,7 @@ def read(spark: SparkSession, output: StreamOutput) -> DataFrame:
 def _timelines(events: DataFrame, max_delay_seconds: int) -> DataFrame:
     """The times per pair and period. A watch near a period's end is listed in the next one too."""
     time, is_watch = F.col("event_time"), F.col("topic") == WATCHES.name
-    matters_until = F.timestamp_add("SECOND", F.when(is_watch, max_delay_seconds).otherwise(0), time)
+    matters_until = F.when(is_watch, plus_seconds(time, max_delay_seconds)).otherwise(time)
     length = _DELAYS_PER_PERIOD * max_delay_seconds
     periods = F.sequence(time_slot(time, length), time_slot(matters_until, length))
     return (

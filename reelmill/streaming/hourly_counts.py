@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.functions.times import HOUR_SECONDS, seconds_between
+from reelmill.functions.times import DAY_SECONDS, HOUR_SECONDS, plus_seconds, seconds_between
 from reelmill.operators.events import timed_events
 from reelmill.schemas import WATCHES
 from reelmill.sources.messages import MessageSource
@@ -19,6 +19,10 @@ from reelmill.streaming.runner import StreamOutput
 TABLE = "hourly_watches"
 SCHEMA = "hour_start timestamp, movie_id bigint, watches bigint"
 
+# Spark's first watermark is 1970, which would make earlier dates late from the start. Windows are
+# therefore taken on a clock that runs 2,000 years ahead, as is the watermark in progress reports.
+_CLOCK_SHIFT = 730_485 * DAY_SECONDS
+
 
 def start(
     spark: SparkSession,
@@ -35,10 +39,12 @@ def start(
     counts = (
         timed_events(event_stream(spark, source, WATCHES))
         .where(seconds_between("kafka_timestamp", "event_time") <= max_seconds_ahead)
-        .withWatermark("event_time", wait)
-        .groupBy(F.window("event_time", "1 hour"), "movie_id")
+        .select("movie_id", plus_seconds("event_time", _CLOCK_SHIFT).alias("shifted_time"))
+        .withWatermark("shifted_time", wait)
+        .groupBy(F.window("shifted_time", "1 hour"), "movie_id")
         .agg(F.count("*").alias("watches"))
-        .select(F.col("window.start").alias("hour_start"), "movie_id", "watches")
+        .withColumn("hour_start", plus_seconds("window.start", -_CLOCK_SHIFT))
+        .select("hour_start", "movie_id", "watches")
     )
     return [output.append(counts, TABLE)]
 

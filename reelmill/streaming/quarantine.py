@@ -35,7 +35,10 @@ def start(spark: SparkSession, source: MessageSource, output: StreamOutput) -> l
     steps = {QUARANTINE: _rows_where(~is_good)}
     for topic, table in TYPED_TABLES.items():
         steps[table] = _rows_where(is_good & (F.col("topic") == topic.name))
-    return [output.commit(validate_messages(source.stream(spark, TOPICS)), steps)]
+    checked = validate_messages(source.stream(spark, TOPICS)).drop("is_object", "time_text")
+    # The batch is cached for its four readers, of which only the quarantine needs payloads.
+    slim = checked.withColumn("payload", F.when(~is_good, F.col("payload")))
+    return [output.commit(slim, steps)]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:

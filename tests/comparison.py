@@ -1,10 +1,15 @@
-"""Holding a Spark result against a DuckDB statement over the same data folder."""
+"""Looking at Spark results, and holding them against DuckDB on the same data folder."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from reelmill.plans.sql import over_cleaned_inputs
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -17,6 +22,29 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a ``SELECT`` over the cleaned inputs of a data folder."""
+    return connect(data_dir).sql(over_cleaned_inputs(sql)).fetchall()
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """A small result as tuples, sorted by all its columns with nulls first."""
+    rows = map(tuple, result.collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark prints for a result."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_result(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result is what the statement gives on the data folder."""
+    assert_same_table(result.toArrow(), connect(data_dir).sql(sql).to_arrow_table())
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any row order, with floats equal to twelve digits."""
     assert actual.column_names == expected.column_names
