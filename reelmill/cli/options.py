@@ -23,7 +23,7 @@ def location(flag: str, meaning: str, required: bool = True) -> OptionGroup:
 
 
 def positive(text: str) -> int:
-    """Read a number of rows."""
+    """Read a whole number of at least 1."""
     if int(text) < 1:
         raise ArgumentTypeError("must be at least 1")
     return int(text)
@@ -62,12 +62,18 @@ def stream_options(parser: ArgumentParser) -> None:
         add_option(parser)
     parser.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between commits")
     parser.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+    parser.add_argument("--partitions", type=positive, help="number of shuffle and state partitions")
 
 
 def stream_output(options: Namespace) -> StreamOutput:
     """The output that ``stream_options`` describe."""
-    interval = None if options.once else options.interval
-    return StreamOutput(options.output, options.progress, interval, options.format)
+    return StreamOutput(
+        options.output,
+        options.progress,
+        interval=None if options.once else options.interval,
+        table_format=options.format,
+        partitions=options.partitions,
+    )
 
 
 def fit_options(parser: ArgumentParser) -> None:

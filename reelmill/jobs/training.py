@@ -160,9 +160,8 @@ def retrain_and_publish(
         read_table(registry.spark, path, WATCHES.table_schema, table_format)
         for path in watch_tables
     )
-    model = warm_retrain(snapshot, registry.load(registry.current_version()))
-    if model.users.isEmpty():
+    if valid_events(snapshot).isEmpty():
         raise InvalidInputError("No valid watch to retrain on; the current model stays")
-    version = registry.publish(model)
+    version = registry.publish(warm_retrain(snapshot, registry.load(registry.current_version())))
     log.info("Published model version %d in %s", version, registry.folder)
     return version

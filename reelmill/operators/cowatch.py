@@ -67,11 +67,8 @@ def co_watch_neighbors(watches: DataFrame, n: int = 10, min_common: int = 2) ->
 
 def _partial_tiles(views: DataFrame, size: int) -> DataFrame:
     """Per tile and shard of users, the non-zero ``cells`` and their ``counts``, as bytes."""
-    tasks = task_count(views.sparkSession)
     baskets = checkpoint(
-        views.repartition(tasks, "user_id", "block")
-        .groupBy("user_id", "block", "shards")
-        .agg(F.collect_list("slot").alias("slots"))
+        views.groupBy("user_id", "block", "shards").agg(F.collect_list("slot").alias("slots"))
     )
     # Blocks fall in audience size, so the column block bounds the number of users in a tile.
     shard = F.pmod(F.xxhash64("user_id"), F.col("column_shards")).alias("shard")
@@ -91,7 +88,7 @@ def _partial_tiles(views: DataFrame, size: int) -> DataFrame:
         yield pa.record_batch([[value] for value in values], [*_TILE, "cells", "counts"])
 
     return (
-        contributions.repartition(4 * tasks, *_TILE, "shard")
+        contributions.repartition(4 * task_count(views.sparkSession), *_TILE, "shard")
         .groupBy(*_TILE, "shard")
         .applyInArrow(count, "row_block bigint, column_block bigint, cells binary, counts binary")
     )

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reelmill.functions.arrays import from_matrix, to_matrix, unpack_lists
 from reelmill.functions.vectors import componentwise
 from reelmill.model import AlsSettings, FactorModel
-from reelmill.operators.frames import task_count
 from reelmill.operators.skew import lookup
 from reelmill.sources.scratch import checkpoint
 
@@ -93,10 +92,7 @@ def _alternate_by_sweeps(
     # A user has at most one rating per movie, so no list is longer than SWEEP_MOVIES.
     rated = F.collect_list(F.struct("movie_id", "rating")).alias("rated")
     histories = checkpoint(
-        ratings.repartition(task_count(ratings.sparkSession), "user_id")
-        .groupBy("user_id")
-        .agg(rated)
-        .select("user_id", "rated.movie_id", "rated.rating")
+        ratings.groupBy("user_id").agg(rated).select("user_id", "rated.movie_id", "rated.rating")
     )
     for _ in range(settings.iterations):
         users, movies = _sweep(histories, movies, settings)

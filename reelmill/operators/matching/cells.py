@@ -21,7 +21,7 @@ from reelmill.operators.matching.layouts import DirectionTree, Layout, LengthBan
 from reelmill.operators.ranking import top_per_group
 from reelmill.sources.scratch import checkpoint
 
-LEAF_CANDIDATES = 8_192
+LEAF_CANDIDATES = 4_096
 BAND_CANDIDATES = 131_072
 UNIT_CANDIDATES = 262_144
 UNIT_QUERIES = 32_768
@@ -67,8 +67,9 @@ def cell_matches(
 def _without_surplus_copies(candidates: DataFrame, cosine: bool, rank: int, keep: int) -> DataFrame:
     """Of candidates that tie for every query, only the ``keep`` smallest ids can make any list."""
     likeness = unit_vector("features", rank) if cosine else F.col("features")
-    copies = top_per_group(candidates.withColumn("likeness", likeness), ["likeness"], ["id"], keep)
-    return copies.select("id", "features")
+    # Two hashes, 96 bits in all, stand for the vector, since sorting by an array is slow.
+    keyed = candidates.withColumns({"hash_a": F.xxhash64(likeness), "hash_b": F.hash(likeness)})
+    return top_per_group(keyed, ["hash_a", "hash_b"], ["id"], keep).select("id", "features")
 
 
 def _layout(candidates: DataFrame, cosine: bool, radius_share: float) -> Layout:

@@ -12,7 +12,10 @@ import pyarrow as pa
 
 from reelmill.functions.arrays import to_matrix, unpack_lists
 
-TILE_CANDIDATES = 1_024
+MATCH_SCHEMA = "id bigint, wanted bigint, match_id bigint, score double"
+
+# The scores of one step take 512 KB, so they stay in a core's own cache.
+TILE_CANDIDATES = 512
 TILE_QUERIES = 128
 NO_FLOOR = -np.finfo(np.float64).max
 
@@ -83,6 +86,7 @@ def best_matches(
         ceiling = probe_lengths * tile.reach
         slack = np.broadcast_to(ceiling * _RELATIVE_SLACK, floor.shape)
         active = np.flatnonzero(ceiling + slack >= floor)
+        active = active[_peaks(probes[active], tile) + slack[active] >= floor[active]]
         if not len(active):
             continue
         barred_places, barred_columns = _barred_cells(tile, active, barred_rows, barred_ids)
@@ -99,7 +103,20 @@ def best_matches(
             found.append(Matches(rows, tile.ids[columns], exact))
         if 2 * sum(len(part.rows) for part in found[1:]) >= len(found[0].rows):
             found = [_keep_best(found, wanted, floor)]
-    return _keep_best(found, wanted, floor)
+    return found[0] if len(found) == 1 else _keep_best(found, wanted, floor)
+
+
+def match_rows(queries: pa.Table, tiles: Iterable[Tile], cosine: bool) -> pa.Table:
+    """``best_matches`` as rows of ``MATCH_SCHEMA``, to be merged with those of other tasks."""
+    best = best_matches(queries, tiles, cosine)
+    owners = queries.select(["id", "wanted"]).take(best.rows)
+    return owners.append_column("match_id", [best.ids]).append_column("score", [best.scores])
+
+
+def _peaks(probes: np.ndarray, tile: Tile) -> np.ndarray:
+    """Each query's best score in the tile. Most tiles turn out to hold nothing for most queries."""
+    steps = np.split(probes, range(TILE_QUERIES, len(probes), TILE_QUERIES))
+    return np.concatenate([(step @ tile.probes).max(axis=1) for step in steps])
 
 
 def _barred_cells(
@@ -137,13 +154,3 @@ def _keep_best(parts: list[Matches], wanted: np.ndarray, floor: np.ndarray) -> M
     last, kept = ranks == wanted[rows], ranks <= wanted[rows]
     floor[rows[last]] = scores[last]
     return Matches(rows[kept], ids[kept], scores[kept])
-
-
-MATCH_SCHEMA = "id bigint, wanted bigint, match_id bigint, score double"
-
-
-def match_rows(queries: pa.Table, tiles: Iterable[Tile], cosine: bool) -> pa.Table:
-    """``best_matches`` as rows of ``MATCH_SCHEMA``, to be merged with those of other tasks."""
-    best = best_matches(queries, tiles, cosine)
-    owners = queries.select(["id", "wanted"]).take(best.rows)
-    return owners.append_column("match_id", [best.ids]).append_column("score", [best.scores])

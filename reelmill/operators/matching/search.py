@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import pack_lists, to_matrix
 from reelmill.functions.vectors import has_direction
-from reelmill.operators.frames import task_count
 from reelmill.operators.matching.cells import cell_matches
 from reelmill.operators.matching.kernel import (
     MATCH_SCHEMA,
@@ -23,6 +22,8 @@ from reelmill.sources.scratch import checkpoint
 
 # 12 MB of doubles at rank 10, which leaves room for a catalog of 100,000 titles.
 BROADCAST_VECTORS = 150_000
+# A scan for cosines cannot skip any pair. Beyond this many, laying out cells is the cheaper way.
+SCANNED_COSINES = 15_000_000_000
 
 _LIST_SCHEMA = "id bigint, matches array<struct<match_id: bigint, score: double>>"
 
@@ -100,7 +101,7 @@ def _scan_queries(
     table = candidates.toArrow()
     shared = spark.sparkContext.broadcast((table["id"].to_numpy(), to_matrix(table["features"])))
     if excluded is None:
-        queries = queries.repartition(task_count(spark), "id")
+        queries = queries.hint("rebalance", "id")
     else:
         # Only ids of candidates are collected, so no set outgrows the broadcast.
         candidate_ids = F.broadcast(candidates.select(F.col("id").alias("match_id")))
@@ -126,8 +127,7 @@ def _scan_queries(
 
 def _scan_candidates(queries: DataFrame, candidates: DataFrame, cosine: bool) -> DataFrame:
     """Broadcast queries that are known to be few, and find their best in each candidate task."""
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast(queries.toArrow())
+    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = (
@@ -137,7 +137,7 @@ def _scan_candidates(queries: DataFrame, candidates: DataFrame, cosine: bool) ->
         )
         yield from match_rows(shared.value, tiles, cosine).to_batches()
 
-    return candidates.repartition(task_count(spark), "id").mapInArrow(search, MATCH_SCHEMA)
+    return candidates.hint("rebalance", "id").mapInArrow(search, MATCH_SCHEMA)
 
 
 def _search_many(
@@ -152,7 +152,8 @@ def _search_many(
         return _search_past(queries, candidates, excluded, cosine, radius_share)
     queries = checkpoint(queries)
     count, deepest = queries.agg(F.count("*"), F.max("wanted")).first()
-    if count <= BROADCAST_VECTORS:
+    scan_is_costly = cosine and count * candidates.count() > SCANNED_COSINES
+    if count <= BROADCAST_VECTORS and not scan_is_costly:
         found = _scan_candidates(queries, candidates, cosine)
     else:
         found = cell_matches(queries, candidates, cosine, radius_share)

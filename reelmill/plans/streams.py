@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import WATCHES
+from reelmill.sources import files
 from reelmill.streaming import (
     attribution,
     dedup,
@@ -19,12 +20,14 @@ from reelmill.streaming import (
     sessions,
     trending,
 )
-from reelmill.streaming.runner import new_output, supervise
+from reelmill.streaming.runner import StreamOutput, new_output, supervise
+
+BACKLOG_BYTES_PER_PARTITION = 64 * 2**20
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watch, like and review message, routed to its table with both of its times."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(ingest.start(spark, data.backlog(), output))
     return ingest.read(spark, output).select(
         "topic", "user_id", "movie_id", "text", "time_text", "kafka_timestamp", "event_time"
@@ -33,35 +36,35 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message, typed, with whether it was accepted or why it is in quarantine."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(quarantine.start(spark, data.backlog(), output))
     return quarantine.read(spark, output)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid event once, without its resent copies."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(dedup.start(spark, data.backlog(), output))
     return dedup.read(spark, output)
 
 
 def stream_interactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix of the stored watches with the streamed ones merged in."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(interactions.start(spark, data.backlog(), output, data.path(WATCHES.table)))
     return interactions.read(spark, output)
 
 
 def stream_trending_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most watched movies of six-hour windows that advance hourly."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(trending.start(spark, data.backlog(), output))
     return trending.read(spark, output)
 
 
 def stream_closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final watch counts per movie for the hours that ended a day or more before the last event."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     # A dump's files are in no order of arrival. Taking them in one batch makes no watch late.
     supervise(hourly_counts.start(spark, replace(data.backlog(), max_batch_bytes=None), output))
     return hourly_counts.read(spark, output)
@@ -69,34 +72,42 @@ def stream_closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_watch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's viewing sessions, which a pause of more than 30 minutes ends."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(sessions.start(spark, data.backlog(), output))
     return sessions.read(spark, output)
 
 
 def stream_like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each like with the watch in the hour before that led to it, if there is one."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(attribution.start(spark, data.backlog(), output))
     return attribution.read(spark, output)
 
 
 def stream_score_watches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid watch with its movie's title and the saved model's prediction."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(scoring.start(spark, data.backlog(), output, data.model(), data.catalog()))
     return scoring.read(spark, output)
 
 
 def stream_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten most recently watched movies."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(recent.start(spark, data.backlog(), output))
     return recent.read(spark, output)
 
 
 def stream_recs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for each model user in the stream, renewed with each of their watches."""
-    data, output = DataFolder(spark, data_dir), new_output(spark)
+    data, output = _prepare(spark, data_dir)
     supervise(refresh.start(spark, data.backlog(), output, data.model(), data.path(WATCHES.table)))
     return refresh.read(spark, output)
+
+
+def _prepare(spark: SparkSession, data_dir: str) -> tuple[DataFolder, StreamOutput]:
+    """The data, and a new output with as many partitions as its backlog calls for."""
+    data = DataFolder(spark, data_dir)
+    needed = files.size_in_bytes(spark, data.backlog().path) // BACKLOG_BYTES_PER_PARTITION
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    return data, replace(new_output(spark), partitions=partitions)

@@ -18,9 +18,13 @@ DEFAULT_INTERVAL = "10 seconds"
 SNAPSHOT_GROWTH = 0.25
 
 _POLL_SECONDS = 0.05
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Unless the session says otherwise, state lives in RocksDB, off the heap, and only its changes
+# are uploaded after each batch.
 _STATE_DEFAULTS = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -35,12 +39,16 @@ class StreamOutput:
     ``tables`` and ``progress`` are folders on shared storage. With an ``interval`` of None the job
     takes what has arrived and stops. ``table_format`` applies to append-only tables. Every
     ``compact_every`` commits, a versioned table gets a snapshot if it has grown enough.
+
+    ``partitions`` replaces the session's number of shuffle partitions. A job with state keeps the
+    number of its first start for good, so choose it for the traffic to come.
     """
 
     tables: str
     progress: str
     interval: str | None = DEFAULT_INTERVAL
     table_format: str = "parquet"
+    partitions: int | None = None
     compact_every: int = 32
 
     def append(self, rows: DataFrame, name: str) -> StreamingQuery:
@@ -98,7 +106,10 @@ class StreamOutput:
         else:
             writer = writer.trigger(processingTime=self.interval)
         writer = writer.queryName(files.child(self.tables, name))
-        with _state_on_disk(spark):
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if self.partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _configured(spark, settings):
             return writer.option("checkpointLocation", progress).start()
 
 
@@ -143,6 +154,13 @@ def supervise(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lam
         stop_all(queries)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a standing query has processed everything that arrived before this call."""
+    # The first wait can be ended by a trigger that looked at the source just before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def stop_all(queries: Iterable[StreamingQuery]) -> None:
     """Stop the queries. A batch in flight is run again at the next start."""
     for query in queries:
@@ -150,13 +168,16 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started inside keep state in RocksDB, off the heap, unless the session chose."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the queries started inside, each of which takes a copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

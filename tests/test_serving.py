@@ -12,7 +12,7 @@ from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import WATCHES
 from reelmill.sources.models import ModelRegistry
 from reelmill.streaming import answers
-from reelmill.streaming.runner import new_output
+from reelmill.streaming.runner import catch_up, new_output
 from tests.comparison import rows_of, select
 from tests.made_up import HOT_USER
 
@@ -59,10 +59,10 @@ def test_each_request_is_answered_by_one_model_across_a_switch(spark, odd_dir, t
     asked.write.parquet(inbox)
     (service,) = answers.start(spark, inbox, output, registry, data.catalog())
     try:
-        service.processAllAvailable()
+        catch_up(service)
         retrain_and_publish(registry, [data.path(WATCHES.table)])
         asked.write.parquet(inbox, mode="append")
-        service.processAllAvailable()
+        catch_up(service)
     finally:
         service.stop()
     # The old model does not know user 1, and the new one does.

@@ -165,6 +165,17 @@ def test_tables_are_not_continued_without_their_progress(spark, broker, output):
     assert not spark.streams.active
 
 
+def test_state_settings_reach_the_query_but_not_the_session(spark, broker, output):
+    broker.send(0)
+    before = spark.conf.getAll
+    (query,) = trending.start(spark, broker.source, replace(output, partitions=2))
+    supervise([query])
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2
+    assert "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_an_absent_source_fails_clearly(spark, output, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         ingest.start(spark, MessageFolder(str(tmp_path / "nowhere")), output)
