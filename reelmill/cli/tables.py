@@ -72,10 +72,10 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     print("Nothing was missing" if version is None else f"Committed version {version}")
 
 
-def archive(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Add complete days of watch messages to the versioned archive, and list its versions."""
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Add complete days of watch messages to the versioned archive, one version per day."""
     table = maintenance.archive_by_day(MessageFolder(options.messages).read(spark), options.output)
-    return maintenance.describe_versions(table).orderBy("version")
+    print(f"The archive has {len(table.versions())} versions")
 
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:

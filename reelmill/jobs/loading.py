@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.operators import catalog, ratings, titles
 from reelmill.operators.monitoring import text_profile
@@ -67,25 +68,27 @@ def load_catalog(spark: SparkSession, export_path: str, output_folder: str) -> D
 
 
 def read_catalog(spark: SparkSession, location: str | None) -> DataFrame:
-    """The catalog, from the table that ``load_catalog`` wrote or straight from the movie export.
+    """The catalog, from the movie export, the ``movies`` table or the ``catalog`` table.
 
     Without a location the catalog is empty, so that every movie gets a stand-in title.
     """
     if location is None:
         return literal_table(spark, "movie_id bigint, title string")
     table = read_movies(spark, location)
-    if "line_no" in table.columns:
+    if "movieId" in table.columns:
         return catalog.build_catalog(table)
     require_columns(table, ["movie_id", "title"], f"catalog at {location}")
-    return table
+    return table.drop("line_no")
 
 
 def read_movies(spark: SparkSession, location: str) -> DataFrame:
-    """The movie export's numbered lines with their fields, or a loaded table as it is."""
+    """The movie export's lines with their fields, or a loaded table. ``line_no`` gives the order."""
     if not exports.is_table(location):
         return read_export(spark, location, exports.MOVIES)
     table = read_table(spark, location)
-    return split_fields(table, exports.MOVIES) if "line_text" in table.columns else table
+    if "line_text" in table.columns:
+        return split_fields(table, exports.MOVIES)
+    return table.withColumn("line_no", F.struct("_metadata.file_name", "_metadata.row_index"))
 
 
 def check_movies(spark: SparkSession, location: str) -> CatalogReport:
@@ -93,7 +96,8 @@ def check_movies(spark: SparkSession, location: str) -> CatalogReport:
     movies = read_movies(spark, location)
     require_columns(movies, ["movieId", "title"], f"movie table at {location}")
     columns = [name for name in movies.columns if name not in ("line_no", "line_text")]
-    return CatalogReport(columns, catalog.quality_figures(movies), catalog.preview(movies))
+    first_rows = catalog.preview(movies).select(columns)
+    return CatalogReport(columns, catalog.quality_figures(movies), first_rows)
 
 
 def validate_ratings(spark: SparkSession, export_path: str, output_folder: str) -> DataFrame:

@@ -52,9 +52,8 @@ def sample_titles(movies: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
 
 
 def preview(movies: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` rows: in export order if the lines are numbered, else as stored."""
-    ordered = movies.orderBy("line_no") if "line_no" in movies.columns else movies
-    return ordered.drop("line_text").limit(n)
+    """The first ``n`` lines, without their raw text."""
+    return movies.orderBy("line_no").drop("line_text").limit(n)
 
 
 def quality_figures(movies: DataFrame) -> DataFrame:

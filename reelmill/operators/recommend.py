@@ -69,7 +69,7 @@ def most_viewed_unseen(
     chart = viewers.select(
         F.col("movie_id").alias("id"), F.array(F.col("viewers").cast("double")).alias("features")
     )
-    return as_ranked_rows(recommendation_lists(alike, chart, n, seen)).drop("score")
+    return as_ranked_rows(recommendation_lists(alike, checkpoint(chart), n, seen)).drop("score")
 
 
 def recommend_with_fallback(model: FactorModel, watches: DataFrame, n: int = 10) -> DataFrame:

@@ -87,6 +87,11 @@ def left_join_many(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -
     )
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a dimension for broadcast if it measures small enough. For joins with a stream."""
+    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, texts and arrays included, measure at most ``BROADCAST_BYTES``."""
     row_bytes = sum(_field_bytes(field) for field in rows.schema)

@@ -22,7 +22,7 @@ from reelmill.streaming import (
 )
 from reelmill.streaming.runner import StreamOutput, new_output, supervise
 
-BACKLOG_BYTES_PER_PARTITION = 64 * 2**20
+BACKLOG_BYTES_PER_PARTITION = 2**30
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stores each event once, however often and however much later it is resent.
 
-The state holds one small row per event and never expires, because no lateness bound is assumed.
+The state holds one small row per event. It never expires unless the job is given a horizon.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,23 @@ UNIQUE_EVENTS = TableSpec(
     "kafka_timestamp timestamp",
 )
 
+_EVENT = ["topic", "user_id", "movie_id", "event_time"]
 
-def start(spark: SparkSession, source: MessageSource, output: StreamOutput) -> list[StreamingQuery]:
-    """Start appending the first sighting of each valid event."""
-    events = timed_events(event_stream(spark, source, *TOPICS))
-    return [output.commit(_first_sightings(events), {UNIQUE_EVENTS: unchanged})]
+
+def start(
+    spark: SparkSession, source: MessageSource, output: StreamOutput, horizon: str | None = None
+) -> list[StreamingQuery]:
+    """Start appending the first sighting of each valid event.
+
+    A ``horizon`` such as ``14 days`` bounds the state: an event is forgotten that long after it
+    arrived. Unlike event time, arrival time cannot be pushed ahead by a sender's wrong clock.
+    """
+    events = timed_events(event_stream(spark, source, *TOPICS)).select(*_EVENT, "kafka_timestamp")
+    if horizon is None:
+        new = _first_sightings(events)
+    else:
+        new = events.withWatermark("kafka_timestamp", horizon).dropDuplicatesWithinWatermark(_EVENT)
+    return [output.commit(new, {UNIQUE_EVENTS: unchanged})]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:
@@ -41,7 +53,7 @@ def _first_sightings(events: DataFrame) -> DataFrame:
     """
     return (
         events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("topic", "user_id", "movie_id", "event_time")
+        .groupBy(*_EVENT)
         .agg(
             F.min("kafka_timestamp").alias("kafka_timestamp"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),

@@ -19,6 +19,7 @@ from reelmill.operators.recommend import (
     recommendation_lists,
     vectors_of,
 )
+from reelmill.operators.skew import broadcast_if_small
 from reelmill.schemas import WATCHES
 from reelmill.sources.messages import MessageSource, stream_table
 from reelmill.sources.versioned import TableSpec
@@ -45,7 +46,7 @@ def start(
     live = event_stream(spark, source, WATCHES).withColumn("is_live", F.lit(True))
     watches = valid_events(stored.select(*PAIR, "is_live").union(live.select(*PAIR, "is_live")))
     # Collecting the model's own ids bounds each set by the number of model movies.
-    model_ids = model.movies.select(F.col("id").alias("movie_id"), "id")
+    model_ids = broadcast_if_small(model.movies.select(F.col("id").alias("movie_id"), "id"))
     viewers = (
         watches.join(model_ids, "movie_id", "left")
         .groupBy("user_id")

@@ -1,5 +1,7 @@
 """Adds the movie's title and the model's prediction to each watch as it arrives."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +10,7 @@ from reelmill.operators.catalog import display_title
 from reelmill.operators.evaluation import predict
 from reelmill.operators.events import valid_events
 from reelmill.operators.interactions import PAIR
+from reelmill.operators.skew import broadcast_if_small
 from reelmill.schemas import WATCHES
 from reelmill.sources.messages import MessageSource
 from reelmill.sources.scratch import checkpoint
@@ -29,9 +32,11 @@ def start(
     catalog: DataFrame,
 ) -> list[StreamingQuery]:
     """Start scoring valid watches. A restart picks up another model or catalog."""
-    titles = checkpoint(catalog.select("movie_id", "title"))
+    titles = broadcast_if_small(checkpoint(catalog.select("movie_id", "title")))
+    users, movies = broadcast_if_small(model.users), broadcast_if_small(model.movies)
+    watches = valid_events(event_stream(spark, source, WATCHES))
     scored = (
-        predict(valid_events(event_stream(spark, source, WATCHES)), model)
+        predict(watches, replace(model, users=users, movies=movies))
         .join(titles, "movie_id", "left")
         .withColumn("title", display_title())
         .select("partition_no", "offset_no", *PAIR, "event_time", "title", "prediction")

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .config("spark.sql.codegen.cache.maxEntries", 2_000)
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "America/St_Johns")

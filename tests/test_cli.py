@@ -47,7 +47,6 @@ def test_from_exports_and_messages_to_recommendations(spark, run, tmp_path):
         (f"check-user 7 --model {{data}} {WATCHES}", "watch_count"),
         ("validate-ratings --ratings {data}/rating_lines.parquet --output {work}", "superseded"),
         (f"backfill {WATCHES} {MESSAGES} --output {{work}}", "Committed version 1"),
-        (f"archive {MESSAGES} --output {{work}}", "2024-05-01"),
         (
             f"run-all --movies {{data}}/movie_lines.parquet {MESSAGES} --workspace {{work}}",
             "Kiln 3, The",
@@ -65,6 +64,7 @@ def test_commands_that_show_a_result(run, line, shown):
         "publish --tables {data} --messages {work}/out",
         "precompute --model {data} --output {work}/out",
         "--save {work}/out query catalog_ids --data {data}",
+        f"archive {MESSAGES} --output {{work}}/out",
         f"compact {WATCHES} --output {{work}}/out",
         f"stream-counts {MESSAGES} {ONCE} {WATCHES}",
         f"stream-scores {MESSAGES} {ONCE} --model {{data}}",

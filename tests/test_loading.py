@@ -69,8 +69,9 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
 def test_the_last_line_of_an_id_makes_its_catalog_entry(spark, exports, tmp_path):
     written = loading.load_catalog(spark, f"{exports}/movies.dat", str(tmp_path))
     assert rows_of(written) == [(10, '"Été: again ', []), (11, None, ["Drama"])]
-    for location in (f"{exports}/movies.dat", f"{tmp_path}/catalog.parquet"):
-        assert rows_of(loading.read_catalog(spark, location)) == rows_of(written)
+    loading.load_movies(spark, f"{exports}/movies.dat", str(tmp_path))
+    for source in ("exports/movies.dat", "movies.parquet", "catalog.parquet"):
+        assert rows_of(loading.read_catalog(spark, str(tmp_path / source))) == rows_of(written)
 
 
 def test_the_check_reports_on_the_loaded_table(spark, exports, tmp_path):

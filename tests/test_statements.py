@@ -30,21 +30,12 @@ def check(spark, name, data_dir):
     assert_result(named_queries()[name](spark, data_dir), statement(name), data_dir)
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_result_equals_the_statement(spark, request, name, data):
+    check(spark, name, request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_plans_for_huge_data(spark, odd_dir, as_if_huge, name):
+def test_so_does_that_of_the_plan_for_huge_data(spark, odd_dir, as_if_huge, name):
     check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)

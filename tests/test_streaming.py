@@ -208,6 +208,20 @@ def test_a_first_watch_from_before_1970_is_not_late(spark, broker, output):
     assert rows_of(closed) == [(last_hour_of_1969,)]
 
 
+def test_with_a_horizon_copies_are_recognized_only_within_it(spark, broker, output):
+    def run():
+        supervise(dedup.start(spark, broker.source, output, horizon="1 day"))
+        return rows_of(dedup.read(spark, output).select(minute_of("event_time")))
+
+    broker.send(0, 0)
+    assert run() == [(0,)]
+    broker.send(0, clock_ahead=timedelta(hours=-23))
+    broker.send(1, clock_ahead=timedelta(days=-5))
+    assert run() == [(0,), (1,)]
+    broker.send(0, 1, clock_ahead=timedelta(days=-5))
+    assert run() == [(0,), (0,), (1,)]
+
+
 def test_a_late_watch_unites_two_sessions(spark, broker, output):
     def run():
         supervise(sessions.start(spark, broker.source, output))
