@@ -62,7 +62,7 @@ def stream_options(parser: ArgumentParser) -> None:
         add_option(parser)
     parser.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between commits")
     parser.add_argument("--once", action="store_true", help="take what has arrived, then stop")
-    parser.add_argument("--partitions", type=positive, help="number of shuffle and state partitions")
+    parser.add_argument("--partitions", type=positive, help="shuffle and state partitions")
 
 
 def stream_output(options: Namespace) -> StreamOutput:

@@ -1,10 +1,13 @@
-"""Conversions between Arrow list columns and numpy arrays, for use inside tasks."""
+"""Arrow list columns as numpy arrays, and a little arithmetic on them, for use inside tasks."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+Batches = Iterator[pa.RecordBatch]
 
 
 def unpack_lists(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
@@ -34,3 +37,16 @@ def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each start and length, end to end."""
     shifts = starts - (np.cumsum(lengths) - lengths)
     return np.repeat(shifts, lengths) + np.arange(lengths.sum())
+
+
+def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each pair of rows, summed from the first component to the last."""
+    total = np.zeros(len(left))
+    for products in (left * right).T:
+        total += products
+    return total
+
+
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row."""
+    return np.sqrt(row_dots(vectors, vectors))

@@ -82,7 +82,7 @@ def read_catalog(spark: SparkSession, location: str | None) -> DataFrame:
 
 
 def read_movies(spark: SparkSession, location: str) -> DataFrame:
-    """The movie export's lines with their fields, or a loaded table. ``line_no`` gives the order."""
+    """The movie export's split lines or a loaded table, with ``line_no`` to order them by."""
     if not exports.is_table(location):
         return read_export(spark, location, exports.MOVIES)
     table = read_table(spark, location)

@@ -115,7 +115,7 @@ def describe_versions(archive: VersionedTable) -> DataFrame:
 
 
 def replay_events(tables: Mapping[Topic, DataFrame], destination: MessageSource) -> None:
-    """Publish every stored event to its topic again, so that the streaming jobs can reprocess it."""
+    """Publish every stored event to its topic again, for the streaming jobs to reprocess."""
     destination.publish(encode_events(tables))
 
 

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.ids import seeded_uniform
-from reelmill.model import AlsSettings, FactorModel
+from reelmill.model import AlsSettings, FactorModel, as_stored
 from reelmill.operators.evaluation import predict, prediction_error
 from reelmill.operators.interactions import PAIR, MatrixSize, margins, matrix_size
 from reelmill.operators.least_squares import alternate
-from reelmill.sources.models import as_stored
 from reelmill.sources.scratch import checkpoint
 
 MIN_BLOCK_RATINGS = 50_000

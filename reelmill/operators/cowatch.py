@@ -8,14 +8,13 @@ that watched everything nor a movie that everyone watched can overload a task.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.arrays import concatenated_ranges, unpack_lists
+from reelmill.functions.arrays import Batches, concatenated_ranges, unpack_lists
 from reelmill.operators.frames import task_count
 from reelmill.operators.interactions import distinct_pairs
 from reelmill.operators.ranking import number_rows, top_per_group
@@ -27,9 +26,9 @@ MAX_BLOCK_MOVIES = 4_096
 SHARD_VIEWS = 1_000_000
 
 _TILE = ["row_block", "column_block"]
-_NEIGHBOR_SCHEMA = "movie_id bigint, other_movie_id bigint, common_viewers bigint, similarity double"
-
-Batches = Iterator[pa.RecordBatch]
+_NEIGHBOR_SCHEMA = (
+    "movie_id bigint, other_movie_id bigint, common_viewers bigint, similarity double"
+)
 
 
 def co_watch_neighbors(watches: DataFrame, n: int = 10, min_common: int = 2) -> DataFrame:

@@ -7,7 +7,6 @@ only those sums are shuffled, so a movie that everyone watched costs as little a
 ``ratings`` has one row per pair: integer ``user_id`` and ``movie_id``, and a double ``rating``.
 """
 
-from collections.abc import Iterator
 from dataclasses import asdict
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.arrays import from_matrix, to_matrix, unpack_lists
+from reelmill.functions.arrays import Batches, from_matrix, to_matrix, unpack_lists
 from reelmill.functions.vectors import componentwise
 from reelmill.model import AlsSettings, FactorModel
 from reelmill.operators.skew import lookup
@@ -27,8 +26,6 @@ SWEEP_MOVIES = 150_000
 _VECTOR_SCHEMA = "id bigint, features array<double>"
 _SUMS_SCHEMA = "id bigint, sums array<double>"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def fold_in_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Vectors for the users whom the model lacks, from their ratings of the movies that it has."""

@@ -6,14 +6,13 @@ Crowded cells are split on both sides, so every unit of work has a bounded size.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelmill.functions.arrays import pack_lists, to_matrix
+from reelmill.functions.arrays import Batches, pack_lists, to_matrix
 from reelmill.functions.ids import seeded_uniform
 from reelmill.functions.vectors import unit_vector
 from reelmill.operators.matching.kernel import MATCH_SCHEMA, NO_FLOOR, make_tiles, match_rows
@@ -58,7 +57,7 @@ def cell_matches(
         .where(F.col("rank") == F.col("wanted"))
         .select("id", F.col("score").alias("floor"))
     )
-    floored = started.drop("floor").join(floors, "id", "left").fillna({"floor": float(NO_FLOOR)})
+    floored = started.drop("floor").join(floors, "id", "left").fillna({"floor": NO_FLOOR})
     routes = checkpoint(_route(floored, layout))
     visits = routes.withColumn("cell", F.explode("cells")).drop("cells")
     return first_matches.unionByName(_search_cells(visits, placed, cosine))
@@ -88,7 +87,7 @@ def _route(queries: DataFrame, layout: Layout) -> DataFrame:
     """Replace each query's first ``cell`` by the further ``cells`` that it has to visit."""
     columns = ["id", "features", "wanted", "barred", "floor"]
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), _ROUTING_ROWS):
                 part = batch.slice(start, _ROUTING_ROWS)
@@ -108,17 +107,17 @@ def _search_cells(visits: DataFrame, placed: DataFrame, cosine: bool) -> DataFra
     # One row per cell, so at most 2 ** MAX_DEPTH.
     grid = F.broadcast(checkpoint(lanes.join(shards, "cell")))
 
-    def spread(rows: DataFrame, own: str, other: str):
+    def spread(rows: DataFrame, own: str, other: str) -> GroupedData:
         one_of_own = F.pmod(F.xxhash64("id"), F.col(f"{own}s"))
         all_of_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
         units = rows.join(grid, "cell").select(
             *rows.columns, one_of_own.alias(own), all_of_other.alias(other)
         )
+        # A cogroup needs its two sides to have columns of their own, which renaming gives them.
         return units.toDF(*units.columns).groupBy("cell", "lane", "shard")
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        tiles = make_tiles(candidates["id"].to_numpy(), to_matrix(candidates["features"]), cosine)
-        return match_rows(queries, tiles, cosine)
+        return match_rows(queries, make_tiles(candidates, cosine), cosine)
 
     units = spread(visits, "lane", "shard").cogroup(spread(placed, "shard", "lane"))
     return units.applyInArrow(search, MATCH_SCHEMA)

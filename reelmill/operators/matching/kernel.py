@@ -10,20 +10,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelmill.functions.arrays import to_matrix, unpack_lists
+from reelmill.functions.arrays import lengths_of, row_dots, to_matrix, unpack_lists
 
 MATCH_SCHEMA = "id bigint, wanted bigint, match_id bigint, score double"
+NO_FLOOR = float(-np.finfo(np.float64).max)
 
 # The scores of one step take 512 KB, so they stay in a core's own cache.
 TILE_CANDIDATES = 512
 TILE_QUERIES = 128
-NO_FLOOR = -np.finfo(np.float64).max
 
+# Far more than the two ways of scoring can differ by, relative to the highest possible score.
 _RELATIVE_SLACK = 1e-12
 
 
 class Tile(NamedTuple):
-    """Candidates in id order. None scores above ``reach`` against a query of length 1."""
+    """Candidates in id order, with the matrix of ``probes`` that queries are multiplied by.
+
+    None of them scores above ``reach`` against a query of length 1.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -39,21 +43,9 @@ class Matches(NamedTuple):
     scores: np.ndarray
 
 
-def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The dot product of each pair of rows, summed from the first component to the last."""
-    total = np.zeros(len(left))
-    for products in (left * right).T:
-        total += products
-    return total
-
-
-def lengths_of(vectors: np.ndarray) -> np.ndarray:
-    """The Euclidean length of each row."""
-    return np.sqrt(row_dots(vectors, vectors))
-
-
-def make_tiles(ids: np.ndarray, vectors: np.ndarray, cosine: bool) -> Iterator[Tile]:
+def make_tiles(candidates: pa.RecordBatch | pa.Table, cosine: bool) -> Iterator[Tile]:
     """Cut candidates into tiles, longest vectors first, as these settle most dot product lists."""
+    ids, vectors = candidates["id"].to_numpy(), to_matrix(candidates["features"])
     lengths = lengths_of(vectors)
     longest_first = np.argsort(-lengths)
     for start in range(0, len(ids), TILE_CANDIDATES):
@@ -74,36 +66,10 @@ def best_matches(
     ``queries`` has ``features``, ``wanted`` (how many), ``barred`` (ids to pass over) and
     ``floor`` (a score below which nothing is of interest).
     """
-    vectors = to_matrix(queries["features"])
-    lengths = lengths_of(vectors)
-    probes, probe_lengths = (vectors / lengths[:, None], 1.0) if cosine else (vectors, lengths)
-    wanted, floor = queries["wanted"].to_numpy(), queries["floor"].to_numpy().copy()
-    n_barred, barred_ids = unpack_lists(queries["barred"])
-    barred_rows = np.repeat(np.arange(len(vectors)), n_barred)
-
-    found = [Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    lists = _Lists(queries, cosine)
     for tile in tiles:
-        ceiling = probe_lengths * tile.reach
-        slack = np.broadcast_to(ceiling * _RELATIVE_SLACK, floor.shape)
-        active = np.flatnonzero(ceiling + slack >= floor)
-        active = active[_peaks(probes[active], tile) + slack[active] >= floor[active]]
-        if not len(active):
-            continue
-        barred_places, barred_columns = _barred_cells(tile, active, barred_rows, barred_ids)
-        for start in range(0, len(active), TILE_QUERIES):
-            rows = active[start : start + TILE_QUERIES]
-            scores = probes[rows] @ tile.probes
-            own = slice(*np.searchsorted(barred_places, (start, start + TILE_QUERIES)))
-            scores[barred_places[own] - start, barred_columns[own]] = -np.inf
-            places, columns = _shortlist(scores, floor[rows], slack[rows], int(wanted[rows].max()))
-            rows, partners = rows[places], tile.vectors[columns]
-            exact = row_dots(vectors[rows], partners)
-            if cosine:
-                exact /= lengths[rows] * lengths_of(partners)
-            found.append(Matches(rows, tile.ids[columns], exact))
-        if 2 * sum(len(part.rows) for part in found[1:]) >= len(found[0].rows):
-            found = [_keep_best(found, wanted, floor)]
-    return found[0] if len(found) == 1 else _keep_best(found, wanted, floor)
+        lists.offer(tile)
+    return lists.merged()
 
 
 def match_rows(queries: pa.Table, tiles: Iterable[Tile], cosine: bool) -> pa.Table:
@@ -113,27 +79,81 @@ def match_rows(queries: pa.Table, tiles: Iterable[Tile], cosine: bool) -> pa.Tab
     return owners.append_column("match_id", [best.ids]).append_column("score", [best.scores])
 
 
+class _Lists:
+    """The best matches so far. A query's floor rises to the last score of its list once full."""
+
+    def __init__(self, queries: pa.RecordBatch | pa.Table, cosine: bool) -> None:
+        self.cosine = cosine
+        self.vectors = to_matrix(queries["features"])
+        self.lengths = lengths_of(self.vectors)
+        self.probes = self.vectors / self.lengths[:, None] if cosine else self.vectors
+        self.probe_lengths = lengths_of(self.probes)
+        self.wanted = queries["wanted"].to_numpy()
+        self.floor = queries["floor"].to_numpy().copy()
+        n_barred, self.barred_ids = unpack_lists(queries["barred"])
+        self.barred_rows = np.repeat(np.arange(len(queries)), n_barred)
+        self.best = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        self.unmerged: list[Matches] = []
+
+    def offer(self, tile: Tile) -> None:
+        """Take in the candidates of a tile that may belong on a list."""
+        ceiling = self.probe_lengths * tile.reach
+        slack = ceiling * _RELATIVE_SLACK
+        needed = self.floor - slack
+        active = np.flatnonzero(ceiling >= needed)
+        active = active[_peaks(self.probes[active], tile) >= needed[active]]
+        if not len(active):
+            return
+        barred_places, barred_columns = self._barred_cells(tile, active)
+        for start in range(0, len(active), TILE_QUERIES):
+            rows = active[start : start + TILE_QUERIES]
+            scores = self.probes[rows] @ tile.probes
+            own = slice(*np.searchsorted(barred_places, (start, start + TILE_QUERIES)))
+            scores[barred_places[own] - start, barred_columns[own]] = -np.inf
+            places, columns = _shortlist(scores, needed[rows], slack[rows], self.wanted[rows].max())
+            self.unmerged.append(self._scored(rows[places], tile, columns))
+        if 2 * sum(len(part.rows) for part in self.unmerged) >= len(self.best.rows):
+            self.merged()
+
+    def merged(self) -> Matches:
+        """Bring the lists and floors up to date, and return the lists."""
+        if self.unmerged:
+            rows, ids, scores = (np.concatenate(parts) for parts in zip(self.best, *self.unmerged))
+            order = np.lexsort((ids, -scores, rows))
+            rows, ids, scores = rows[order], ids[order], scores[order]
+            counts = np.bincount(rows, minlength=len(self.wanted))
+            ranks = np.arange(1, len(rows) + 1) - (np.cumsum(counts) - counts)[rows]
+            last, kept = ranks == self.wanted[rows], ranks <= self.wanted[rows]
+            self.floor[rows[last]] = scores[last]
+            self.best, self.unmerged = Matches(rows[kept], ids[kept], scores[kept]), []
+        return self.best
+
+    def _barred_cells(self, tile: Tile, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the barred pairs in play: the query's place among the active ones, and the column."""
+        places = np.searchsorted(active, self.barred_rows).clip(max=len(active) - 1)
+        columns = np.searchsorted(tile.ids, self.barred_ids).clip(max=len(tile.ids) - 1)
+        in_play = (active[places] == self.barred_rows) & (tile.ids[columns] == self.barred_ids)
+        return places[in_play], columns[in_play]
+
+    def _scored(self, rows: np.ndarray, tile: Tile, columns: np.ndarray) -> Matches:
+        partners = tile.vectors[columns]
+        scores = row_dots(self.vectors[rows], partners)
+        if self.cosine:
+            scores /= self.lengths[rows] * lengths_of(partners)
+        return Matches(rows, tile.ids[columns], scores)
+
+
 def _peaks(probes: np.ndarray, tile: Tile) -> np.ndarray:
     """Each query's best score in the tile. Most tiles turn out to hold nothing for most queries."""
     steps = np.split(probes, range(TILE_QUERIES, len(probes), TILE_QUERIES))
     return np.concatenate([(step @ tile.probes).max(axis=1) for step in steps])
 
 
-def _barred_cells(
-    tile: Tile, active: np.ndarray, rows: np.ndarray, ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For the barred pairs in play: the query's place among the active ones, and the column."""
-    places = np.searchsorted(active, rows).clip(max=len(active) - 1)
-    columns = np.searchsorted(tile.ids, ids).clip(max=len(tile.ids) - 1)
-    in_play = (active[places] == rows) & (tile.ids[columns] == ids)
-    return places[in_play], columns[in_play]
-
-
 def _shortlist(
-    scores: np.ndarray, floor: np.ndarray, slack: np.ndarray, depth: int
+    scores: np.ndarray, needed: np.ndarray, slack: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the scores that reach the floor and may be among their row's best."""
-    listed = scores >= (floor - slack)[:, None]
+    """Row and column of the scores that are high enough and may be among their row's best."""
+    listed = scores >= needed[:, None]
     affordable = 2 * depth * len(scores)
     if np.count_nonzero(listed) > affordable:
         last_best = np.partition(scores, -depth, axis=1)[:, [-depth]]
@@ -142,15 +162,3 @@ def _shortlist(
             tied = scores == last_best
             listed &= ~tied | (tied.cumsum(axis=1, dtype=np.int32) <= depth)
     return np.divmod(np.flatnonzero(listed), scores.shape[1])
-
-
-def _keep_best(parts: list[Matches], wanted: np.ndarray, floor: np.ndarray) -> Matches:
-    """Merge the parts into each query's best, and raise ``floor`` for the lists that are full."""
-    rows, ids, scores = (np.concatenate(arrays) for arrays in zip(*parts))
-    order = np.lexsort((ids, -scores, rows))
-    rows, ids, scores = rows[order], ids[order], scores[order]
-    counts = np.bincount(rows, minlength=len(wanted))
-    ranks = np.arange(1, len(rows) + 1) - (np.cumsum(counts) - counts)[rows]
-    last, kept = ranks == wanted[rows], ranks <= wanted[rows]
-    floor[rows[last]] = scores[last]
-    return Matches(rows[kept], ids[kept], scores[kept])

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelmill.operators.matching.kernel import lengths_of
+from reelmill.functions.arrays import lengths_of
 
 _SAFETY_MARGIN = 1e-9
 

@@ -1,13 +1,11 @@
 """Chooses and runs the plan for a top-matches search."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.arrays import pack_lists, to_matrix
+from reelmill.functions.arrays import Batches, pack_lists
 from reelmill.functions.vectors import has_direction
 from reelmill.operators.matching.cells import cell_matches
 from reelmill.operators.matching.kernel import (
@@ -20,7 +18,7 @@ from reelmill.operators.matching.kernel import (
 from reelmill.operators.ranking import top_per_group
 from reelmill.sources.scratch import checkpoint
 
-# 12 MB of doubles at rank 10, which leaves room for a catalog of 100,000 titles.
+# At most 20 MB at rank 10, which leaves room for a catalog of 100,000 titles.
 BROADCAST_VECTORS = 150_000
 # A scan for cosines cannot skip any pair. Beyond this many, laying out cells is the cheaper way.
 SCANNED_COSINES = 15_000_000_000
@@ -88,7 +86,7 @@ def _prepared(
         F.col("features").cast("array<double>"),
         F.col("wanted").cast("bigint"),
         barred.cast("array<bigint>").alias("barred"),
-        F.lit(float(NO_FLOOR)).alias("floor"),
+        F.lit(NO_FLOOR).alias("floor"),
     )
     return queries, candidates.select(F.col("id").cast("bigint"), "features")
 
@@ -97,9 +95,7 @@ def _scan_queries(
     queries: DataFrame, candidates: DataFrame, excluded: DataFrame | None, cosine: bool
 ) -> DataFrame:
     """Broadcast candidates that are known to be few, and finish each query where it lies."""
-    spark = queries.sparkSession
-    table = candidates.toArrow()
-    shared = spark.sparkContext.broadcast((table["id"].to_numpy(), to_matrix(table["features"])))
+    shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     if excluded is None:
         queries = queries.hint("rebalance", "id")
     else:
@@ -114,8 +110,8 @@ def _scan_queries(
         queries = queries.join(sets.hint("merge"), "id", "left")
         queries = queries.withColumn("barred", barred).drop("excluded")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = list(make_tiles(*shared.value, cosine))
+    def search(batches: Batches) -> Batches:
+        tiles = list(make_tiles(shared.value, cosine))
         for batch in batches:
             best = best_matches(batch, tiles, cosine)
             entries = pa.StructArray.from_arrays([best.ids, best.scores], ["match_id", "score"])
@@ -129,12 +125,8 @@ def _scan_candidates(queries: DataFrame, candidates: DataFrame, cosine: bool) ->
     """Broadcast queries that are known to be few, and find their best in each candidate task."""
     shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (
-            tile
-            for batch in batches
-            for tile in make_tiles(batch["id"].to_numpy(), to_matrix(batch["features"]), cosine)
-        )
+    def search(batches: Batches) -> Batches:
+        tiles = (tile for batch in batches for tile in make_tiles(batch, cosine))
         yield from match_rows(shared.value, tiles, cosine).to_batches()
 
     return candidates.hint("rebalance", "id").mapInArrow(search, MATCH_SCHEMA)

@@ -46,7 +46,7 @@ def rolling_viewers(summaries: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -
 
 
 def viewers_between(summaries: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """One row with the ``watches`` and estimated ``viewers`` of any range of days, ends included."""
+    """One row with the ``watches`` and estimated ``viewers`` of a range of days, ends included."""
     return summaries.where(F.col("event_day").between(first_day, last_day)).agg(
         F.coalesce(F.sum("watches"), F.lit(0)).alias("watches"),
         F.hll_sketch_estimate(F.hll_union_agg("viewers_sketch")).alias("viewers"),

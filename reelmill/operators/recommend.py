@@ -73,7 +73,7 @@ def most_viewed_unseen(
 
 
 def recommend_with_fallback(model: FactorModel, watches: DataFrame, n: int = 10) -> DataFrame:
-    """Unseen movies for every viewer, with ``source`` ``model`` or, if it lacks them, ``popular``."""
+    """Unseen movies for every viewer. ``source`` is ``model``, or ``popular`` for new users."""
     seen = checkpoint(distinct_pairs(watches))
     viewers = seen.groupBy("movie_id").agg(F.count("*").alias("viewers"))
     users = seen.select(F.col("user_id").alias("id")).distinct()
@@ -119,7 +119,7 @@ def similar_movies(model: FactorModel, n: int = 10) -> DataFrame:
 
 
 def similar_users(model: FactorModel, n: int = 5, radius_share: float = 1.0) -> DataFrame:
-    """Each user's ``n`` nearest other users by cosine; approximate if ``radius_share`` is below 1."""
+    """Each user's ``n`` nearest others by cosine; approximate if ``radius_share`` is below 1."""
     matches = top_matches(
         _wanting(model.users, n), model.users, neighbors=True, radius_share=radius_share
     )

@@ -47,7 +47,7 @@ def daily_risers(watches: DataFrame, n: int = 10, baseline_days: int = 7) -> Dat
 
 
 def weekly_genres(watches: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per week and genre: ``watches``, distinct ``viewers`` and the ``share`` of the week's watches.
+    """Per week and genre: ``watches``, distinct ``viewers`` and its ``share`` of the week.
 
     A watch counts for every genre of its movie. The week's total is found in the same pass, by
     counting each watch once more under its movie's first genre only.

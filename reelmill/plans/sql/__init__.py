@@ -13,8 +13,8 @@ _ID_PATTERN = r"'^[ \t\r\n]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\r\n]*$'"
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    names = (entry.name for entry in files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in names if name.endswith(".sql")} - {_SHARED})
+    names = (entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in names} - {_SHARED})
 
 
 def statement(query: str) -> str:

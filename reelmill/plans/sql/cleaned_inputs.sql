@@ -21,7 +21,9 @@ audiences AS (SELECT movie_id, count(*) AS viewers FROM pairs GROUP BY ALL),
 
 message_bodies AS (
     SELECT *,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS body
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+                THEN payload
+           END AS body
     FROM topic_messages
     WHERE topic IN ('movie-stream', 'movie-likes', 'movie-reviews')
 ),

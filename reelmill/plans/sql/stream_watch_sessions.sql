@@ -1,7 +1,8 @@
 WITH
 paused AS (
     SELECT *,
-           epoch(event_time) - lag(epoch(event_time)) OVER (PARTITION BY user_id ORDER BY event_time)
+           epoch(event_time)
+               - lag(epoch(event_time)) OVER (PARTITION BY user_id ORDER BY event_time)
                AS pause_seconds
     FROM timed_new_watches
 ),

@@ -4,11 +4,10 @@ import json
 from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from reelmill.errors import InvalidInputError, MissingInputError
-from reelmill.model import FactorModel
+from reelmill.model import FactorModel, as_stored
 from reelmill.schemas import FACTOR_SCHEMA
 from reelmill.sources import files
 from reelmill.sources.scratch import checkpoint
@@ -53,11 +52,6 @@ def load_model(spark: SparkSession, location: str) -> FactorModel:
     return registry.load(registry.current_version())
 
 
-def as_stored(factors: DataFrame) -> DataFrame:
-    """A factor table with the column types that saved models have."""
-    return factors.select(F.col("id").cast("bigint"), F.col("features").cast("array<float>"))
-
-
 @dataclass(frozen=True)
 class ModelRegistry:
     """Numbered models in one folder, of which the highest published one is current.

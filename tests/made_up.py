@@ -223,9 +223,10 @@ def _factors(random: Random, ids: list[int]) -> list[tuple]:
 
 
 def _requests(random: Random) -> list[tuple]:
+    kinds = ["movies_for_user", "users_for_movie", "similar_users"] * 5 + ["other"]
     requests = []
     for request_id in range(150):
-        kind = random.choice(["movies_for_user", "users_for_movie", "similar_users"] * 5 + ["other"])
+        kind = random.choice(kinds)
         user = _pick(random, [*USERS, None, 999, 2**40], HOT_USER)
         movie = _pick(random, [*MOVIES, None, 77], HOT_MOVIE)
         ids = (None, movie) if kind == "users_for_movie" else (user, None)

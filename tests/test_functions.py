@@ -41,7 +41,8 @@ PAYLOADS = {
     '{"a": "1", "b": "2", "a": "3", "b": null}': ["3", None],
     '{"A": "1"}': [None, None],
     **dict.fromkeys([None, "", " ", "null", "5", '"a"', "[]", '[{"a": "1"}]', "{'a': '1'}"]),
-    **dict.fromkeys(['{"a": "1", "b": "2"', '{"a": "1"} x', '{"a": "1"},{"a": "2"}', '{"a": "1"}]']),
+    **dict.fromkeys(['{"a": "1", "b": "2"', '{"a": "1"} x', '{"a": "1"},{"a": "2"}']),
+    **dict.fromkeys(['{"a": "1"}]', '{"a": "1"}{"a": "2"}']),
     **dict.fromkeys(['{"a": 07}', '{"a": NaN}', '{"a": "1",}', '{"a": "1", "b": "\n"}']),
 }
 
@@ -129,6 +130,6 @@ def test_dot_products_are_taken_in_double_precision(spark):
 
 
 def test_seeded_numbers_are_even_and_depend_on_the_seed(spark):
-    first, second = seeded_uniform(1, "id"), seeded_uniform(2, "id")
-    figures = spark.range(20_000).agg(F.min(first), F.max(first), F.avg(first), F.corr(first, second))
+    one, other = seeded_uniform(1, "id"), seeded_uniform(2, "id")
+    figures = spark.range(20_000).agg(F.min(one), F.max(one), F.avg(one), F.corr(one, other))
     assert tuple(figures.first()) == pytest.approx((0, 1, 0.5, 0), abs=0.02)

@@ -19,7 +19,7 @@ from tests.comparison import rows_of
 
 WRITE_FAILURE = (PySparkException, Py4JJavaError)
 LOG = TableSpec("log", "key string, n bigint")
-TOTALS = TableSpec("totals", LOG.schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+TOTALS = TableSpec("totals", LOG.schema, lambda rows: rows.groupBy("key").sum().toDF("key", "n"))
 
 
 def entries(spark, *rows):

@@ -69,7 +69,9 @@ def test_warm_retraining_equals_the_dense_iterations(spark, odd_dir, any_size):
 
 
 def test_new_users_get_their_exact_best_vectors(spark, odd_dir, any_size):
-    new = "new_watches ANTI JOIN model_users USING (user_id) SEMI JOIN model_movies USING (movie_id)"
+    new = """
+        new_watches ANTI JOIN model_users USING (user_id) SEMI JOIN model_movies USING (movie_id)
+    """
     counts, saved = Counts.of(odd_dir, new), dict(select(odd_dir, "FROM item_factors"))
     unwatched = sorted(saved.keys() - counts.movies)
     expected = dense_als.solve(
