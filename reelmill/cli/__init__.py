@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 from reelmill.cli import models, streams, tables
 from reelmill.errors import JobError
 
-_INTERRUPTED = 130
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -37,8 +35,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except JobError as failure:
         print(f"reelmill: {failure}", file=sys.stderr)
         return 1
-    except KeyboardInterrupt:
-        return _INTERRUPTED
     return 0
 
 

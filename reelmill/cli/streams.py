@@ -33,7 +33,7 @@ from reelmill.streaming import (
     sessions,
     trending,
 )
-from reelmill.streaming.runner import supervise
+from reelmill.streaming.runner import serve
 
 _JOBS_ON_MESSAGES_ALONE = {
     "ingest": ingest.start,
@@ -50,30 +50,30 @@ _JOBS_ON_MESSAGES_ALONE = {
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the streaming jobs that need nothing but messages."""
     start = _JOBS_ON_MESSAGES_ALONE[options.job]
-    supervise(start(spark, broker(options), stream_output(options)))
+    serve(start(spark, broker(options), stream_output(options)))
 
 
 def stream_counts(spark: SparkSession, options: Namespace) -> None:
     """Merge streamed watches into the stored counts per user and movie."""
-    supervise(interactions.start(spark, broker(options), stream_output(options), options.watches))
+    serve(interactions.start(spark, broker(options), stream_output(options), options.watches))
 
 
 def stream_scores(spark: SparkSession, options: Namespace) -> None:
     """Add the title and the model's prediction to each streamed watch."""
     model, catalog = load_model(spark, options.model), read_catalog(spark, options.catalog)
-    supervise(scoring.start(spark, broker(options), stream_output(options), model, catalog))
+    serve(scoring.start(spark, broker(options), stream_output(options), model, catalog))
 
 
 def stream_refresh(spark: SparkSession, options: Namespace) -> None:
     """Renew a user's list of unseen movies whenever they watch something."""
     model, output = load_model(spark, options.model), stream_output(options)
-    supervise(refresh.start(spark, broker(options), output, model, options.watches, options.top_n))
+    serve(refresh.start(spark, broker(options), output, model, options.watches, options.top_n))
 
 
 def stream_answers(spark: SparkSession, options: Namespace) -> None:
     """Answer arriving request files from whichever model of a registry is current."""
     registry, catalog = ModelRegistry(spark, options.registry), read_catalog(spark, options.catalog)
-    supervise(answers.start(spark, options.requests, stream_output(options), registry, catalog))
+    serve(answers.start(spark, options.requests, stream_output(options), registry, catalog))
 
 
 COMMANDS = {

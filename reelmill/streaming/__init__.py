@@ -1,6 +1,6 @@
 """Structured Streaming jobs over event messages.
 
 Each module has a ``start`` function that takes a message source and a ``StreamOutput`` and returns
-its running queries. Hand those to ``runner.supervise``. Starting a job again with the same output
-resumes it, and no message is lost or stored twice.
+its running queries. Hand those to ``runner.supervise`` or ``runner.serve``. Starting a job again
+with the same output resumes it, and no message is lost or stored twice.
 """

@@ -1,5 +1,6 @@
 """Starting, watching and stopping the queries of a streaming job."""
 
+import signal
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -154,6 +155,21 @@ def supervise(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lam
         stop_all(queries)
 
 
+def serve(queries: Sequence[StreamingQuery]) -> None:
+    """``supervise`` from the main thread, and stop cleanly when the process is told to end."""
+    # An exception raised by the handler would break whichever call into the JVM it interrupts.
+    received = []
+    earlier = {
+        kind: signal.signal(kind, lambda number, frame: received.append(number))
+        for kind in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        supervise(queries, until=lambda: bool(received))
+    finally:
+        for kind, handler in earlier.items():
+            signal.signal(kind, handler)
+
+
 def catch_up(query: StreamingQuery) -> None:
     """Wait until a standing query has processed everything that arrived before this call."""
     # The first wait can be ended by a trigger that looked at the source just before the call.

@@ -1,10 +1,12 @@
 """The streaming jobs over several batches, restarts and crashes. All messages are made up."""
 
 import json
+import signal
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
+from threading import Timer
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +31,7 @@ from reelmill.streaming import (
     sessions,
     trending,
 )
-from reelmill.streaming.runner import StreamOutput, supervise
+from reelmill.streaming.runner import StreamOutput, serve, supervise
 from tests import made_up
 from tests.comparison import assert_result, connect, rows_of
 
@@ -146,6 +148,16 @@ def test_a_standing_service_begins_at_the_newest_offsets(spark, broker, output):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("kind", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_a_service_cleanly(spark, broker, output, kind):
+    handler = signal.getsignal(kind)
+    queries = ingest.start(spark, broker.source, replace(output, interval="1 hour"))
+    Timer(1, signal.raise_signal, [kind]).start()
+    serve(queries)
+    assert not spark.streams.active
+    assert signal.getsignal(kind) == handler
+
+
 def test_a_failure_in_one_table_stops_all_and_is_reported(spark, broker, output):
     broker.send(0)
     standing = replace(output, interval="1 hour")
