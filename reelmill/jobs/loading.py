@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators import catalog, ratings, titles
+from reelmill.operators.frames import side_by_side
 from reelmill.operators.monitoring import text_profile
 from reelmill.sources import exports, files
 from reelmill.sources.exports import read_export, split_fields
@@ -31,13 +32,12 @@ def load_all(spark: SparkSession, input_folder: str, output_folder: str) -> Data
     for export, path in paths.items():
         files.require(spark, path, f"{export.file_name} export")
     register = paths[exports.TITLE_BASICS], paths[exports.TITLE_RATINGS]
-    return text_profile(
-        {
-            "ratings": load_ratings(spark, paths[exports.RATINGS], output_folder),
-            "movies": load_movies(spark, paths[exports.MOVIES], output_folder),
-            "titles": load_titles(spark, *register, output_folder),
-        }
-    )
+    loads = {
+        "ratings": lambda: load_ratings(spark, paths[exports.RATINGS], output_folder),
+        "movies": lambda: load_movies(spark, paths[exports.MOVIES], output_folder),
+        "titles": lambda: load_titles(spark, *register, output_folder),
+    }
+    return text_profile(dict(zip(loads, side_by_side(spark, loads.values()), strict=True)))
 
 
 def load_ratings(spark: SparkSession, export_path: str, output_folder: str) -> DataFrame:

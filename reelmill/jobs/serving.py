@@ -72,7 +72,7 @@ class Recommender:
         size = interactions.matrix_size(sides)
         totals = sides.where("side = 'user'").select(F.col("id").alias("user_id"), "total_watches")
         active = checkpoint(interactions.most_active_users(totals, n_users))
-        vectors = recommend.vectors_of(self.model, F.broadcast(active))
+        vectors = recommend.vectors_of(self.model, active)
         lists = recommend.recommendation_lists(vectors, self.model.movies, n_movies)
         return active.join(recommend.as_text(lists), "user_id", "left").select(
             F.col("rank").alias("activity_rank"),

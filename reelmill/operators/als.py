@@ -2,10 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.ids import seeded_uniform
 from reelmill.model import AlsSettings, FactorModel, as_stored
 from reelmill.operators.evaluation import predict, prediction_error
+from reelmill.operators.frames import side_by_side
 from reelmill.operators.interactions import PAIR, MatrixSize, margins, matrix_size
 from reelmill.operators.least_squares import alternate
 from reelmill.sources.scratch import checkpoint
@@ -61,10 +61,7 @@ def try_settings(
         error = prediction_error(predict(validation, model), "rating").first()
         return Trial(settings, model, error.n_predicted, error.rmse)
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        in_session = inheritable_thread_target(training.sparkSession)
-        pending = [pool.submit(in_session(run), settings) for settings in candidates]
-        return [trial.result() for trial in pending]
+    return side_by_side(training.sparkSession, (partial(run, c) for c in candidates), parallelism)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:

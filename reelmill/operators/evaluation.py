@@ -16,24 +16,29 @@ from reelmill.operators.recommend import (
     most_viewed_unseen,
     recommend_movies,
     recommendation_lists,
+    vectors_of,
 )
 from reelmill.operators.skew import lookup
 from reelmill.sources.scratch import checkpoint
 
 
 def predict(pairs: DataFrame, model: FactorModel) -> DataFrame:
-    """Add each row's ``prediction``, null if the model lacks its user or its movie.
+    """Add each pair's ``prediction``, null if the model lacks its user or its movie.
 
-    Both joins are with plain tables, a shape in which Spark broadcasts a side that it measures as
-    small and otherwise splits the partitions of a hot key. It works on streams too.
+    With one row per pair, no user has more rows than there are movies. Only a movie can be hot.
     """
-    users = model.users.select(F.col("id").alias("user_id"), F.col("features").alias("_user"))
-    movies = model.movies.select(F.col("id").alias("movie_id"), F.col("features").alias("_movie"))
-    return (
-        pairs.join(users, "user_id", "left")
-        .join(movies, "movie_id", "left")
-        .select(*pairs.columns, dot("_user", "_movie", model.rank).alias("prediction"))
-    )
+    with_users = pairs.join(_keyed(model.users, "user"), "user_id", "left")
+    return _with_prediction(with_users, model).select(*pairs.columns, "prediction")
+
+
+def predict_events(events: DataFrame, model: FactorModel) -> DataFrame:
+    """``predict`` for a batch of events, which holds few of the model's users but may repeat one.
+
+    The events are read several times: pass a cached batch or a table.
+    """
+    users = checkpoint(_keyed(vectors_of(model, events), "user"))
+    with_users = lookup(events, users, ["user_id"])
+    return _with_prediction(with_users, model).select(*events.columns, "prediction")
 
 
 def prediction_error(predictions: DataFrame, label: str = "watch_count") -> DataFrame:
@@ -113,3 +118,12 @@ def catalog_exposure(model: FactorModel, watches: DataFrame, n: int = 10) -> Dat
         .fillna(0, ["n_lists", "viewers"])
         .select("movie_id", "n_lists", user_share, "best_rank", "viewers")
     )
+
+
+def _keyed(factors: DataFrame, side: str) -> DataFrame:
+    return factors.select(F.col("id").alias(f"{side}_id"), F.col("features").alias(f"_{side}"))
+
+
+def _with_prediction(with_users: DataFrame, model: FactorModel) -> DataFrame:
+    with_both = lookup(with_users, _keyed(model.movies, "movie"), ["movie_id"])
+    return with_both.withColumn("prediction", dot("_user", "_movie", model.rank))

@@ -1,11 +1,16 @@
 """Small conveniences shared by the operators."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Result = TypeVar("Result")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null in its rows."""
@@ -27,3 +32,13 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a stage whose cost lies in computing rather than in bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = 4
+) -> list[Result]:
+    """Run independent steps together, so that each uses the cores that the others leave idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        # A wrapper holds one copy of the caller's job properties, so each step needs its own.
+        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in pending]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import Batches, pack_lists
 from reelmill.functions.vectors import has_direction
+from reelmill.operators.frames import task_count
 from reelmill.operators.matching.cells import cell_matches
 from reelmill.operators.matching.kernel import (
     MATCH_SCHEMA,
@@ -97,7 +98,7 @@ def _scan_queries(
     """Broadcast candidates that are known to be few, and finish each query where it lies."""
     shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
     if excluded is None:
-        queries = queries.hint("rebalance", "id")
+        queries = _spread(queries, cosine)
     else:
         # Only ids of candidates are collected, so no set outgrows the broadcast.
         candidate_ids = F.broadcast(candidates.select(F.col("id").alias("match_id")))
@@ -129,7 +130,14 @@ def _scan_candidates(queries: DataFrame, candidates: DataFrame, cosine: bool) ->
         tiles = (tile for batch in batches for tile in make_tiles(batch, cosine))
         yield from match_rows(shared.value, tiles, cosine).to_batches()
 
-    return candidates.hint("rebalance", "id").mapInArrow(search, MATCH_SCHEMA)
+    return _spread(candidates, cosine).mapInArrow(search, MATCH_SCHEMA)
+
+
+def _spread(vectors: DataFrame, cosine: bool) -> DataFrame:
+    """Deal vectors out to tasks. A scan for cosines costs far more than their bytes suggest."""
+    if cosine:
+        return vectors.repartition(task_count(vectors.sparkSession), "id")
+    return vectors.hint("rebalance", "id")
 
 
 def _search_many(

@@ -12,6 +12,7 @@ from reelmill.model import FactorModel
 from reelmill.operators.interactions import distinct_pairs
 from reelmill.operators.matching import top_match_lists, top_matches, unpack_matches
 from reelmill.operators.ranking import top_rows
+from reelmill.operators.skew import broadcast_if_small
 from reelmill.sources.scratch import checkpoint
 
 ENTRIES_TYPE = "array<struct<movie_id: bigint, score: double>>"
@@ -55,7 +56,8 @@ def recommend_movies(model: FactorModel, n: int = 10, seen: DataFrame | None = N
 
 def vectors_of(model: FactorModel, users: DataFrame) -> DataFrame:
     """The model's vectors for a table of ``user_id``. Unknown users give none, repeats give one."""
-    return model.users.join(users.select(F.col("user_id").alias("id")), "id", "left_semi")
+    ids = users.select(F.col("user_id").alias("id")).distinct()
+    return model.users.join(broadcast_if_small(ids), "id", "left_semi")
 
 
 def most_viewed_unseen(

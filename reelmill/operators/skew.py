@@ -88,7 +88,7 @@ def left_join_many(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark a dimension for broadcast if it measures small enough. For joins with a stream."""
+    """Mark a dimension for broadcast if it measures small enough, for joins that need no salt."""
     return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
 
 

@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmill.operators.skew import broadcast_if_small
 from reelmill.schemas import LINE_SCHEMA
 from reelmill.sources import files
+from reelmill.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def read_export(spark: SparkSession, path: str, export: Export, numbered: bool =
 
     The path is a UTF-8 text file, a folder of such files in name order or, if it ends in
     ``.parquet``, an archived table of ``line_no`` and ``line_text``. Numbering the lines of text
-    files takes one more scan, so jobs that ignore line order pass ``numbered=False``.
+    files takes a checkpoint, so jobs that ignore line order pass ``numbered=False``.
     """
     files.require(spark, path, f"{export.file_name} export")
     if is_table(path):
@@ -107,12 +109,14 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
+    # Splits depend on the cluster's size at the time, so both readers below must share one scan.
+    placed = checkpoint(placed)
     lines_so_far = F.sum("n_lines").over(Window.orderBy("file", "split"))
     shifts = (
         placed.groupBy("file", "split")
         .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
         .select("file", "split", (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    return placed.join(shifts, ["file", "split"]).select(
+    return placed.join(broadcast_if_small(shifts), ["file", "split"]).select(
         (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )

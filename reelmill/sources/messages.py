@@ -10,10 +10,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.operators.skew import broadcast_if_small
 from reelmill.schemas import MESSAGE_SCHEMA, Topic
 from reelmill.sources import files
+from reelmill.sources.scratch import checkpoint
 from reelmill.sources.versioned import TableSpec
 
+_LOG = ["topic", "partition_no"]
 _LOG_ENDS = TableSpec("start_offsets", "topic string, partition_no int, next_offset bigint")
 _ROW_IN_PARTITION = 2**33 - 1
 
@@ -77,7 +80,7 @@ class MessageFolder:
         if self.start_marks is None:
             return messages
         return (
-            messages.join(self.subscribe(spark), ["topic", "partition_no"], "left")
+            messages.join(broadcast_if_small(self.subscribe(spark)), _LOG, "left")
             .where(F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset")))
             .drop("next_offset")
         )
@@ -100,14 +103,14 @@ class MessageFolder:
         )
         if files.exists(spark, self.path):
             placed = (
-                placed.join(self._log_ends(spark), ["topic", "partition_no"], "left")
+                placed.join(broadcast_if_small(checkpoint(self._log_ends(spark))), _LOG, "left")
                 .withColumn("offset_no", F.col("offset_no") + F.coalesce("next_offset", F.lit(0)))
                 .drop("next_offset")
             )
         placed.write.mode("append").parquet(self.path)
 
     def _log_ends(self, spark: SparkSession) -> DataFrame:
-        partitions = self.read(spark).groupBy("topic", "partition_no")
+        partitions = self.read(spark).groupBy(*_LOG)
         return partitions.agg((F.max("offset_no") + 1).alias("next_offset"))
 
 

@@ -1,6 +1,7 @@
 """Plain tables. A folder of tables holds each one under ``<name>.<format>``."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmill.errors import InvalidInputError, MissingInputError
+from reelmill.operators.frames import side_by_side
 from reelmill.schemas import TOPICS
 from reelmill.sources import files
 
@@ -69,13 +71,14 @@ def inventory(
     The status is ``available``, ``missing`` or ``unreadable``. Each table is counted by a job of
     its own, so that a damaged file marks that table alone.
     """
-    findings = []
-    for name, path in locations.items():
+
+    def check(name: str) -> tuple[str, str, int | None]:
         try:
-            status, n_rows = "available", read_table(spark, path, None, table_format).count()
+            return name, "available", read_table(spark, locations[name], None, table_format).count()
         except MissingInputError:
-            status, n_rows = "missing", None
+            return name, "missing", None
         except (InvalidInputError, *_READ_FAILURES):
-            status, n_rows = "unreadable", None
-        findings.append((name, status, n_rows))
+            return name, "unreadable", None
+
+    findings = side_by_side(spark, (partial(check, name) for name in locations))
     return literal_table(spark, "name string, status string, n_rows bigint", findings)

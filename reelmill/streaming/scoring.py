@@ -1,26 +1,28 @@
-"""Adds the movie's title and the model's prediction to each watch as it arrives."""
+"""Adds the movie's title and the model's prediction to each watch as it arrives.
 
-from dataclasses import replace
+A stream-static join would shuffle all user vectors for every batch and send a shared account's
+watches to one task. Joining batch by batch lets each join be chosen by what the batch holds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.model import FactorModel
-from reelmill.operators.catalog import display_title
-from reelmill.operators.evaluation import predict
+from reelmill.operators.catalog import with_titles
+from reelmill.operators.evaluation import predict_events
 from reelmill.operators.events import valid_events
 from reelmill.operators.interactions import PAIR
-from reelmill.operators.skew import broadcast_if_small
 from reelmill.schemas import WATCHES
 from reelmill.sources.messages import MessageSource
 from reelmill.sources.scratch import checkpoint
+from reelmill.sources.versioned import TableSpec
 from reelmill.streaming.inputs import event_stream
 from reelmill.streaming.runner import StreamOutput
 
-TABLE = "scored_watches"
-SCHEMA = (
+SCORED_WATCHES = TableSpec(
+    "scored_watches",
     "partition_no int, offset_no bigint, user_id bigint, movie_id bigint, event_time timestamp, "
-    "title string, prediction double"
+    "title string, prediction double",
 )
 
 
@@ -32,18 +34,16 @@ def start(
     catalog: DataFrame,
 ) -> list[StreamingQuery]:
     """Start scoring valid watches. A restart picks up another model or catalog."""
-    titles = broadcast_if_small(checkpoint(catalog.select("movie_id", "title")))
-    users, movies = broadcast_if_small(model.users), broadcast_if_small(model.movies)
+    titles = checkpoint(catalog.select("movie_id", "title"))
+
+    def score(batch: DataFrame, version: int) -> DataFrame:
+        return with_titles(predict_events(batch, model), titles)
+
     watches = valid_events(event_stream(spark, source, WATCHES))
-    scored = (
-        predict(watches, replace(model, users=users, movies=movies))
-        .join(titles, "movie_id", "left")
-        .withColumn("title", display_title())
-        .select("partition_no", "offset_no", *PAIR, "event_time", "title", "prediction")
-    )
-    return [output.append(scored, TABLE)]
+    watches = watches.select("partition_no", "offset_no", *PAIR, "event_time")
+    return [output.commit(watches, {SCORED_WATCHES: score})]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:
     """The scored watches. The prediction is null where the model lacks the user or the movie."""
-    return output.read(spark, TABLE, SCHEMA)
+    return SCORED_WATCHES.open(spark, output.tables).read()

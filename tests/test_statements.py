@@ -12,12 +12,15 @@ SIZE_DEPENDENT = [
     "co_watch_neighbors",
     "genre_trends_weekly",
     "model_coverage_daily",
+    "model_predict_pairs",
     "ranking_metrics",
     "recs_all_users",
     "recs_cold_start_fallback",
     "serve_similar_users",
     "serve_user_recommendations",
     "stream_like_attribution",
+    "stream_recs_refresh",
+    "stream_score_watches",
     "trending_daily",
     "user_engagement",
     "user_history",
