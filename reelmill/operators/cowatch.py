@@ -3,19 +3,24 @@
 The common viewers of all pairs are the product of the user-by-movie matrix with its transpose,
 which is computed here in tiles. Movies are numbered by audience size and cut into blocks, and a
 user's movies in one block form a *basket*. A tile, a pair of blocks, is summed in a dense array
-from the baskets of the users who touch both. Busy tiles are split by user. So neither an account
-that watched everything nor a movie that everyone watched can overload a task.
+from the baskets of the users who touch both, and only its best cells leave the task.
+
+A tile with more views than cells is summed in shards of users instead, and the shards are added up
+in strips of a few movies. So neither an account that watched everything nor a movie that everyone
+watched can overload a task.
 """
 
 import math
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import Batches, concatenated_ranges, unpack_lists
-from reelmill.operators.frames import task_count
+from reelmill.operators.frames import task_count, union_all
 from reelmill.operators.interactions import distinct_pairs
 from reelmill.operators.ranking import number_rows, top_per_group
 from reelmill.operators.skew import lookup
@@ -23,18 +28,56 @@ from reelmill.sources.scratch import checkpoint
 
 MIN_BLOCK_MOVIES = 1_024
 MAX_BLOCK_MOVIES = 4_096
-SHARD_VIEWS = 1_000_000
+STRIP_MOVIES = 32
 
 _TILE = ["row_block", "column_block"]
+_STRIP = [*_TILE, "transposed", "first_slot"]
+_NEIGHBOR = ["movie_id", "other_movie_id", "common_viewers", "similarity"]
+_STRIP_SCHEMA = (
+    "row_block bigint, column_block bigint, transposed boolean, first_slot bigint, counts binary"
+)
 _NEIGHBOR_SCHEMA = (
     "movie_id bigint, other_movie_id bigint, common_viewers bigint, similarity double"
 )
 
+Key = tuple[pa.Scalar, ...]
+
+
+class _Movies(NamedTuple):
+    """The movies along one side of a tile."""
+
+    ids: np.ndarray
+    viewers: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Selection:
+    """Which cells of a tile are kept."""
+
+    n: int
+    min_common: int
+
+    def best_of_rows(self, counts: np.ndarray, rows: _Movies, columns: _Movies) -> Batches:
+        """The ``n`` best columns of each row."""
+        found = []
+        for slot in np.flatnonzero(counts.max(axis=1) >= self.min_common):
+            row, movie_id, viewers = counts[slot], rows.ids[slot], rows.viewers[slot]
+            others = np.flatnonzero(row >= self.min_common)
+            others = others[columns.ids[others] != movie_id]
+            ids, common = columns.ids[others], row[others].astype(np.int64)
+            similarity = common / (viewers + columns.viewers[others] - common)
+            last_best = np.partition(similarity, -self.n)[-self.n] if len(ids) > self.n else 0.0
+            best = np.flatnonzero(similarity >= last_best)
+            best = best[np.lexsort((ids[best], -similarity[best]))[: self.n]]
+            found.append((np.full(len(best), movie_id), ids[best], common[best], similarity[best]))
+        if found:
+            yield pa.record_batch([np.concatenate(parts) for parts in zip(*found)], _NEIGHBOR)
+
 
 def co_watch_neighbors(watches: DataFrame, n: int = 10, min_common: int = 2) -> DataFrame:
     """Each movie's ``n`` best neighbors by viewers of both over viewers of either.
 
-    Pairs with fewer than ``min_common`` common viewers do not count as neighbors.
+    Neighbors need at least ``min_common`` common viewers, and always at least one.
     """
     pairs = checkpoint(distinct_pairs(watches))
     audiences = checkpoint(
@@ -43,86 +86,123 @@ def co_watch_neighbors(watches: DataFrame, n: int = 10, min_common: int = 2) ->
         .where(F.col("viewers") >= min_common)
     )
     size = min(max(math.ceil(audiences.count() / 8), MIN_BLOCK_MOVIES), MAX_BLOCK_MOVIES)
-    place = F.col("number") - 1
-    movies = checkpoint(
-        number_rows(audiences, [], [F.desc("viewers"), "movie_id"], "number").select(
-            "movie_id",
-            "viewers",
-            F.floor(place / size).alias("block"),
-            (place % size).cast("smallint").alias("slot"),
-        )
-    )
-    members = F.sort_array(F.collect_list(F.struct("slot", "movie_id", "viewers")))
-    blocks = movies.groupBy("block").agg(
-        members["movie_id"].alias("ids"),
-        members["viewers"].alias("viewers"),
-        F.ceil(F.sum("viewers") / SHARD_VIEWS).alias("shards"),
-    )
-    places = movies.join(blocks.select("block", "shards"), "block").drop("viewers")
-    tiles = _partial_tiles(lookup(pairs, places, ["movie_id"], "inner"), size)
-    found = _tile_neighbors(tiles, blocks.drop("shards"), size, n, min_common)
+    blocks = checkpoint(_blocks(audiences, size))
+    tiles, baskets = _tiles(blocks), _paired_baskets(pairs, blocks)
+    selection, is_split = _Selection(n, max(min_common, 1)), F.col("shards") > 1
+    found = _from_whole_tiles(tiles.where(~is_split), baskets.where(~is_split), size, selection)
+    if not blocks.where(is_split).isEmpty():
+        more = _from_split_tiles(tiles.where(is_split), baskets.where(is_split), size, selection)
+        found = found.unionByName(more)
     return top_per_group(found, ["movie_id"], [F.desc("similarity"), "other_movie_id"], n)
 
 
-def _partial_tiles(views: DataFrame, size: int) -> DataFrame:
-    """Per tile and shard of users, the non-zero ``cells`` and their ``counts``, as bytes."""
-    baskets = checkpoint(
-        views.groupBy("user_id", "block", "shards").agg(F.collect_list("slot").alias("slots"))
-    )
-    # Blocks fall in audience size, so the column block bounds the number of users in a tile.
-    shard = F.pmod(F.xxhash64("user_id"), F.col("column_shards")).alias("shard")
-    contributions = (
-        _prefixed(baskets, "row", "user_id")
-        .join(_prefixed(baskets, "column", "user_id"), "user_id")
-        .where(F.col("row_block") <= F.col("column_block"))
-        .select(*_TILE, shard, "row_slots", "column_slots")
+def _blocks(audiences: DataFrame, size: int) -> DataFrame:
+    """One row per ``block`` with its ``movies`` in order, and how many ``shards`` it calls for."""
+    numbered = number_rows(audiences, [], [F.desc("viewers"), "movie_id"], "number")
+    shards = F.least(F.ceil(F.sum("viewers") / size**2), F.lit(task_count(audiences.sparkSession)))
+    return numbered.groupBy(F.floor((F.col("number") - 1) / size).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("movie_id", "viewers"))).alias("movies"),
+        shards.alias("shards"),
     )
 
-    def count(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        tile = np.zeros((size, size), np.uint32)
-        for batch in batches:
-            _add_baskets(tile, batch)
-        cells = np.flatnonzero(tile).astype(np.uint32)
-        values = (key[0].as_py(), key[1].as_py(), cells.tobytes(), tile.ravel()[cells].tobytes())
-        yield pa.record_batch([[value] for value in values], [*_TILE, "cells", "counts"])
 
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """One row per tile on or above the diagonal, with the movies of both sides.
+
+    Blocks fall in audience size, so the column block bounds a tile's users and sets its shards.
+    """
+    rows = blocks.select(F.col("block").alias("row_block"), F.col("movies").alias("row_movies"))
     return (
-        contributions.repartition(4 * task_count(views.sparkSession), *_TILE, "shard")
-        .groupBy(*_TILE, "shard")
-        .applyInArrow(count, "row_block bigint, column_block bigint, cells binary, counts binary")
+        blocks.withColumnsRenamed({"block": "column_block", "movies": "column_movies"})
+        .withColumn("row_block", F.explode(F.sequence(F.lit(0), "column_block")))
+        .join(rows, "row_block")
     )
 
 
-def _tile_neighbors(
-    partial_tiles: DataFrame, blocks: DataFrame, size: int, n: int, min_common: int
+def _paired_baskets(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per user and tile that they touch, with their movies as slots of its two blocks."""
+    places = blocks.select(
+        "block", "shards", F.posexplode("movies.movie_id").alias("slot", "movie_id")
+    )
+    baskets = checkpoint(
+        lookup(pairs, places, ["movie_id"], "inner")
+        .groupBy("user_id", "block", "shards")
+        .agg(F.collect_list(F.col("slot").cast("smallint")))
+    )
+    rows = baskets.drop("shards").toDF("user_id", "row_block", "row_slots")
+    columns = baskets.toDF("user_id", "column_block", "shards", "column_slots")
+    return rows.join(columns, "user_id").where(F.col("row_block") <= F.col("column_block"))
+
+
+def _from_whole_tiles(
+    tiles: DataFrame, baskets: DataFrame, size: int, selection: _Selection
 ) -> DataFrame:
-    """Add up each tile's shards, and keep the best of every row and of every column."""
+    """Sum each tile in one task, and keep the best of every row and of every column."""
 
-    def pick(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        tile = np.zeros(size * size, np.uint32)
+    def finish(key: Key, batches: Batches) -> Batches:
+        counts, sides = np.zeros((size, size), np.uint32), None
         for batch in batches:
-            for cells, counts in zip(batch["cells"].to_pylist(), batch["counts"].to_pylist()):
-                tile[np.frombuffer(cells, np.uint32)] += np.frombuffer(counts, np.uint32)
-        rows, columns = (
-            [batch[f"{side}_{name}"][0].values.to_numpy() for name in ("ids", "viewers")]
-            for side in ("row", "column")
-        )
-        tile = tile.reshape(size, size)
-        if key[0] == key[1]:
-            np.fill_diagonal(tile, 0)
-        else:
-            yield _best_of_rows(tile.T, columns, rows, n, min_common)
-        yield _best_of_rows(tile, rows, columns, n, min_common)
+            _add_baskets(counts, batch)
+            sides = sides or _sides(batch)
+        yield from selection.best_of_rows(counts, *sides)
+        if key[0] != key[1]:
+            yield from selection.best_of_rows(counts.T, *reversed(sides))
 
-    return (
-        partial_tiles.join(_prefixed(blocks, "row"), "row_block")
-        .join(_prefixed(blocks, "column"), "column_block")
-        .groupBy(*_TILE)
-        .applyInArrow(pick, _NEIGHBOR_SCHEMA)
+    inputs = union_all([tiles, baskets]).drop("user_id", "shards")
+    return _in_many_tasks(inputs, _TILE).applyInArrow(finish, _NEIGHBOR_SCHEMA)
+
+
+def _from_split_tiles(
+    tiles: DataFrame, baskets: DataFrame, size: int, selection: _Selection
+) -> DataFrame:
+    """Sum each tile in shards of users, then add up and finish its rows and columns in strips."""
+    first_slots = list(range(0, size, STRIP_MOVIES))
+
+    def sum_shard(key: Key, batches: Batches) -> Batches:
+        counts = np.zeros((size, size), np.uint32)
+        for batch in batches:
+            _add_baskets(counts, batch)
+        for transposed in {False, key[0] != key[1]}:
+            strips = np.split(counts.T if transposed else counts, first_slots[1:])
+            for first_slot, strip in zip(first_slots, strips):
+                row = (key[0].as_py(), key[1].as_py(), transposed, first_slot, strip.tobytes())
+                yield pa.record_batch([[value] for value in row], [*_STRIP, "counts"])
+
+    def finish(key: Key, batches: Batches) -> Batches:
+        transposed, first_slot = key[2].as_py(), key[3].as_py()
+        counts, sides = np.zeros((min(STRIP_MOVIES, size - first_slot), size), np.uint32), None
+        for batch in batches:
+            for strip in batch["counts"].drop_null():
+                counts += np.frombuffer(strip.as_buffer(), np.uint32).reshape(counts.shape)
+            sides = sides or _sides(batch)
+        own, others = reversed(sides) if transposed else sides
+        in_strip = _Movies(own.ids[first_slot:], own.viewers[first_slot:])
+        yield from selection.best_of_rows(counts, in_strip, others)
+
+    shard = F.pmod(F.xxhash64("user_id"), F.col("shards")).alias("shard")
+    sharded = baskets.select(*_TILE, shard, "row_slots", "column_slots")
+    sums = _in_many_tasks(sharded, [*_TILE, "shard"]).applyInArrow(sum_shard, _STRIP_SCHEMA)
+    strips = tiles.withColumn("transposed", F.explode(F.lit([False, True]))).withColumn(
+        "first_slot", F.explode(F.lit(first_slots))
     )
+    return union_all([strips, sums]).groupBy(*_STRIP).applyInArrow(finish, _NEIGHBOR_SCHEMA)
+
+
+def _in_many_tasks(rows: DataFrame, keys: list[str]) -> GroupedData:
+    """Tiles cost far more than their input weighs, so their tasks must not be coalesced."""
+    return rows.repartition(4 * task_count(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _sides(batch: pa.RecordBatch) -> list[_Movies]:
+    """The row movies and the column movies, if the tile's own row is in the batch."""
+    return [
+        _Movies(*(field.to_numpy() for field in movies.values.flatten()))
+        for side in ("row_movies", "column_movies")
+        for movies in batch[side].drop_null()
+    ]
 
 
-def _add_baskets(tile: np.ndarray, batch: pa.RecordBatch) -> None:
+def _add_baskets(counts: np.ndarray, batch: pa.RecordBatch) -> None:
     """To each movie's row of the tile, add the column baskets of that movie's viewers."""
     row_sizes, row_slots = unpack_lists(batch["row_slots"])
     column_sizes, column_slots = unpack_lists(batch["column_slots"])
@@ -132,28 +212,4 @@ def _add_baskets(tile: np.ndarray, batch: pa.RecordBatch) -> None:
     slots, firsts = np.unique(row_slots[by_slot], return_index=True)
     for slot, viewers in zip(slots, np.split(users, firsts[1:])):
         also_seen = column_slots[concatenated_ranges(column_starts[viewers], column_sizes[viewers])]
-        tile[slot] += np.bincount(also_seen, minlength=len(tile)).astype(np.uint32)
-
-
-def _best_of_rows(
-    tile: np.ndarray, rows: list[np.ndarray], columns: list[np.ndarray], n: int, min_common: int
-) -> pa.RecordBatch:
-    """The ``n`` best columns of each row. ``rows`` and ``columns`` hold movie ids and viewers."""
-    column_ids, column_viewers = columns
-    found = []
-    for counts, movie_id, viewers in zip(tile, *rows):
-        others = np.flatnonzero(counts >= min_common)
-        common = counts[others].astype(np.int64)
-        similarity = common / (viewers + column_viewers[others] - common)
-        last_best = np.partition(similarity, -n)[-n] if len(others) > n else 0.0
-        best = np.flatnonzero(similarity >= last_best)
-        best = best[np.lexsort((column_ids[others[best]], -similarity[best]))[:n]]
-        found.append(
-            (np.full(len(best), movie_id), column_ids[others[best]], common[best], similarity[best])
-        )
-    names = ["movie_id", "other_movie_id", "common_viewers", "similarity"]
-    return pa.record_batch([np.concatenate(parts) for parts in zip(*found)], names)
-
-
-def _prefixed(rows: DataFrame, prefix: str, *kept: str) -> DataFrame:
-    return rows.toDF(*(name if name in kept else f"{prefix}_{name}" for name in rows.columns))
+        counts[slot] += np.bincount(also_seen, minlength=len(counts)).astype(np.uint32)

@@ -10,7 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelmill.functions.arrays import lengths_of, row_dots, to_matrix, unpack_lists
+from reelmill.functions.arrays import (
+    concatenated_ranges,
+    lengths_of,
+    row_dots,
+    to_matrix,
+    unpack_lists,
+)
 
 MATCH_SCHEMA = "id bigint, wanted bigint, match_id bigint, score double"
 NO_FLOOR = float(-np.finfo(np.float64).max)
@@ -90,8 +96,8 @@ class _Lists:
         self.probe_lengths = lengths_of(self.probes)
         self.wanted = queries["wanted"].to_numpy()
         self.floor = queries["floor"].to_numpy().copy()
-        n_barred, self.barred_ids = unpack_lists(queries["barred"])
-        self.barred_rows = np.repeat(np.arange(len(queries)), n_barred)
+        self.n_barred, self.barred_ids = unpack_lists(queries["barred"])
+        self.barred_starts = np.cumsum(self.n_barred) - self.n_barred
         self.best = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         self.unmerged: list[Matches] = []
 
@@ -102,14 +108,10 @@ class _Lists:
         needed = self.floor - slack
         active = np.flatnonzero(ceiling >= needed)
         active = active[_peaks(self.probes[active], tile) >= needed[active]]
-        if not len(active):
-            return
-        barred_places, barred_columns = self._barred_cells(tile, active)
         for start in range(0, len(active), TILE_QUERIES):
             rows = active[start : start + TILE_QUERIES]
             scores = self.probes[rows] @ tile.probes
-            own = slice(*np.searchsorted(barred_places, (start, start + TILE_QUERIES)))
-            scores[barred_places[own] - start, barred_columns[own]] = -np.inf
+            scores[self._barred_cells(rows, tile)] = -np.inf
             places, columns = _shortlist(scores, needed[rows], slack[rows], self.wanted[rows].max())
             self.unmerged.append(self._scored(rows[places], tile, columns))
         if 2 * sum(len(part.rows) for part in self.unmerged) >= len(self.best.rows):
@@ -128,12 +130,13 @@ class _Lists:
             self.best, self.unmerged = Matches(rows[kept], ids[kept], scores[kept]), []
         return self.best
 
-    def _barred_cells(self, tile: Tile, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the barred pairs in play: the query's place among the active ones, and the column."""
-        places = np.searchsorted(active, self.barred_rows).clip(max=len(active) - 1)
-        columns = np.searchsorted(tile.ids, self.barred_ids).clip(max=len(tile.ids) - 1)
-        in_play = (active[places] == self.barred_rows) & (tile.ids[columns] == self.barred_ids)
-        return places[in_play], columns[in_play]
+    def _barred_cells(self, rows: np.ndarray, tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+        """Where the barred pairs lie in the scores of these queries against the tile."""
+        counts = self.n_barred[rows]
+        ids = self.barred_ids[concatenated_ranges(self.barred_starts[rows], counts)]
+        columns = np.searchsorted(tile.ids, ids).clip(max=len(tile.ids) - 1)
+        in_tile = tile.ids[columns] == ids
+        return np.repeat(np.arange(len(rows)), counts)[in_tile], columns[in_tile]
 
     def _scored(self, rows: np.ndarray, tile: Tile, columns: np.ndarray) -> Matches:
         partners = tile.vectors[columns]

@@ -31,7 +31,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, store them in the shared folder and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = files.qualified(spark, shared_folder(spark))
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()

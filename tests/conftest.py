@@ -67,7 +67,7 @@ def as_if_huge(monkeypatch) -> None:
             "UNIT_CANDIDATES": 5,
             "UNIT_QUERIES": 16,
         },
-        cowatch: {"MIN_BLOCK_MOVIES": 7, "MAX_BLOCK_MOVIES": 7, "SHARD_VIEWS": 40},
+        cowatch: {"MIN_BLOCK_MOVIES": 7, "MAX_BLOCK_MOVIES": 7, "STRIP_MOVIES": 3},
         als: {"MAX_BLOCK_RATINGS": 10},
         least_squares: {"SWEEP_MOVIES": 5},
     }

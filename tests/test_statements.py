@@ -42,3 +42,11 @@ def test_result_equals_the_statement(spark, request, name, data):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_so_does_that_of_the_plan_for_huge_data(spark, odd_dir, as_if_huge, name):
     check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    sorted(named_queries().keys() - {*stated_queries(), "recommender_train", "model_param_search"}),
+)
+def test_the_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert named_queries()[name](spark, empty_dir).collect() == []

@@ -141,7 +141,8 @@ def test_a_registry_switches_only_to_completely_written_models(spark, tmp_path):
     assert rows_of(load_model(spark, str(tmp_path)).vectors()) == rows_of(new.vectors())
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
+def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
     assert checkpoint(spark.range(3)).count() == 3
