@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import hot_key_test
-from reelmill.sources.scratch import checkpoint
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import hot_key_test
 
 Order = Sequence[Column | str]
 

@@ -8,8 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.common import files
 from reelmill.errors import JobError
-from reelmill.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from reelmill.operators.frames import task_count
+from reelmill.common.frames import task_count
 
 HOT_KEY_ROWS = 250_000
 HOT_KEYS_LISTED = 1_000

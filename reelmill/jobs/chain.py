@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.common import files
+from reelmill.common.scratch import checkpoint
 from reelmill.functions.text import UNKNOWN_TITLE
 from reelmill.jobs.loading import load_catalog
 from reelmill.jobs.training import watch_ratings
@@ -10,10 +12,8 @@ from reelmill.operators import als
 from reelmill.operators.catalog import with_titles
 from reelmill.operators.recommend import recommend_movies
 from reelmill.schemas import WATCHES
-from reelmill.sources import files
 from reelmill.sources.messages import MessageSource
 from reelmill.sources.models import save_model
-from reelmill.sources.scratch import checkpoint
 from reelmill.streaming import ingest
 from reelmill.streaming.runner import StreamOutput, supervise
 

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.common import files
+from reelmill.common.frames import side_by_side
+from reelmill.common.scratch import checkpoint
 from reelmill.operators import catalog, ratings, titles
-from reelmill.operators.frames import side_by_side
 from reelmill.operators.monitoring import text_profile
-from reelmill.sources import exports, files
+from reelmill.sources import exports
 from reelmill.sources.exports import read_export, split_fields
-from reelmill.sources.scratch import checkpoint
 from reelmill.sources.tables import literal_table, read_table, require_columns, write_table
 
 

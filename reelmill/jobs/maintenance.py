@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import union_all
+from reelmill.common.scratch import checkpoint, new_folder
 from reelmill.functions.times import utc_day, week_start
 from reelmill.operators.events import decode_messages, encode_events, timed_events, typed_events
-from reelmill.operators.frames import union_all
 from reelmill.operators.interactions import PAIR
 from reelmill.operators.reach import daily_summaries
 from reelmill.schemas import WATCHES, Topic
 from reelmill.sources.messages import MessageSource
-from reelmill.sources.scratch import checkpoint, new_folder
 from reelmill.sources.tables import literal_table, write_table
 from reelmill.sources.versioned import TableSpec, VersionedTable
 

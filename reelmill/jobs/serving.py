@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.common.scratch import checkpoint
 from reelmill.jobs.loading import read_catalog
 from reelmill.operators import interactions, recommend, requests
 from reelmill.operators.catalog import with_titles
 from reelmill.operators.events import valid_events
 from reelmill.schemas import REQUEST_SCHEMA
 from reelmill.sources.models import load_model
-from reelmill.sources.scratch import checkpoint
 from reelmill.sources.tables import literal_table, read_table, write_table
 
 

@@ -8,17 +8,17 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import union_all
+from reelmill.common.scratch import checkpoint
 from reelmill.errors import InvalidInputError, MissingInputError
 from reelmill.model import AlsSettings, FactorModel
 from reelmill.operators import als, interactions
 from reelmill.operators.evaluation import highest_predictions, predict, prediction_error
 from reelmill.operators.events import valid_events
-from reelmill.operators.frames import union_all
 from reelmill.operators.least_squares import alternate
 from reelmill.operators.ratings import hold_out_latest
 from reelmill.schemas import WATCHES
 from reelmill.sources.models import ModelRegistry, save_model
-from reelmill.sources.scratch import checkpoint
 from reelmill.sources.tables import event_tables, inventory, literal_table, read_table
 
 SEARCH_RANKS = (5, 10, 20)

@@ -9,13 +9,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import side_by_side
+from reelmill.common.scratch import checkpoint
 from reelmill.functions.ids import seeded_uniform
 from reelmill.model import AlsSettings, FactorModel, as_stored
 from reelmill.operators.evaluation import predict, prediction_error
-from reelmill.operators.frames import side_by_side
 from reelmill.operators.interactions import PAIR, MatrixSize, margins, matrix_size
 from reelmill.operators.least_squares import alternate
-from reelmill.sources.scratch import checkpoint
 
 MIN_BLOCK_RATINGS = 50_000
 MAX_BLOCK_RATINGS = 5_000_000

@@ -7,11 +7,11 @@ The ``catalog`` has one entry per integer ``movie_id``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import union_all
+from reelmill.common.ranking import latest_per_key
+from reelmill.common.skew import lookup
 from reelmill.functions.ids import parse_id, seeded_uniform
 from reelmill.functions.text import distinct_pieces, movie_label
-from reelmill.operators.frames import union_all
-from reelmill.operators.ranking import latest_per_key
-from reelmill.operators.skew import lookup
 
 
 def build_catalog(movies: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.scratch import checkpoint
 from reelmill.functions.vectors import componentwise, has_direction, squared_distance, unit_vector
 from reelmill.model import FactorModel
-from reelmill.sources.scratch import checkpoint
 
 
 def taste_clusters(model: FactorModel, k: int = 8, seed: int = 42) -> DataFrame:

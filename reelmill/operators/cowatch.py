@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import task_count, union_all
+from reelmill.common.ranking import number_rows, top_per_group
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import lookup
 from reelmill.functions.arrays import Batches, concatenated_ranges, unpack_lists
-from reelmill.operators.frames import task_count, union_all
 from reelmill.operators.interactions import distinct_pairs
-from reelmill.operators.ranking import number_rows, top_per_group
-from reelmill.operators.skew import lookup
-from reelmill.sources.scratch import checkpoint
 
 MIN_BLOCK_MOVIES = 1_024
 MAX_BLOCK_MOVIES = 4_096

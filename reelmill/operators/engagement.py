@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import union_all, with_computed
+from reelmill.common.ranking import top_per_group
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import lookup, salted_join
 from reelmill.functions.ids import parse_id
 from reelmill.functions.text import distinct_words
 from reelmill.functions.times import utc_day
 from reelmill.operators.catalog import display_title
-from reelmill.operators.frames import union_all, with_computed
 from reelmill.operators.interactions import PAIR
-from reelmill.operators.ranking import top_per_group
-from reelmill.operators.skew import lookup, salted_join
-from reelmill.sources.scratch import checkpoint
 
 _KINDS = ("watches", "likes", "reviews")
 

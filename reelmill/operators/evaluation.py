@@ -6,11 +6,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import union_all
+from reelmill.common.ranking import top_rows
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import lookup
 from reelmill.functions.vectors import dot
 from reelmill.model import FactorModel
-from reelmill.operators.frames import union_all
 from reelmill.operators.interactions import PAIR, distinct_pairs, movie_viewers
-from reelmill.operators.ranking import top_rows
 from reelmill.operators.recommend import (
     as_ranked_rows,
     most_viewed_unseen,
@@ -18,8 +20,6 @@ from reelmill.operators.recommend import (
     recommendation_lists,
     vectors_of,
 )
-from reelmill.operators.skew import lookup
-from reelmill.sources.scratch import checkpoint
 
 
 def predict(pairs: DataFrame, model: FactorModel) -> DataFrame:

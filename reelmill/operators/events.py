@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import union_all, with_computed
 from reelmill.functions.ids import parse_id
 from reelmill.functions.payloads import decode_payload, encode_payload
 from reelmill.functions.times import format_time, parse_time
-from reelmill.operators.frames import union_all, with_computed
 from reelmill.schemas import TOPICS, Topic
 
 

@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.ranking import number_rows, top_per_group, top_rows
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import lookup
 from reelmill.functions.ids import parse_id, seeded_uniform
 from reelmill.operators.events import typed_events
-from reelmill.operators.ranking import number_rows, top_per_group, top_rows
-from reelmill.operators.skew import lookup
-from reelmill.sources.scratch import checkpoint
 
 PAIR = ["user_id", "movie_id"]
 MIN_USEFUL_PAIRS = 10

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import lookup
 from reelmill.functions.arrays import Batches, from_matrix, to_matrix, unpack_lists
 from reelmill.functions.vectors import componentwise
 from reelmill.model import AlsSettings, FactorModel
-from reelmill.operators.skew import lookup
-from reelmill.sources.scratch import checkpoint
 
 # A task keeps a sum per movie when it sweeps: about 80 MB for this many movies at rank 10.
 SWEEP_MOVIES = 150_000

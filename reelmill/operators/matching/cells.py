@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reelmill.common.ranking import top_per_group
+from reelmill.common.scratch import checkpoint
 from reelmill.functions.arrays import Batches, pack_lists, to_matrix
 from reelmill.functions.ids import seeded_uniform
 from reelmill.functions.vectors import unit_vector
 from reelmill.operators.matching.kernel import MATCH_SCHEMA, NO_FLOOR, make_tiles, match_rows
 from reelmill.operators.matching.layouts import DirectionTree, Layout, LengthBands
-from reelmill.operators.ranking import top_per_group
-from reelmill.sources.scratch import checkpoint
 
 LEAF_CANDIDATES = 4_096
 BAND_CANDIDATES = 131_072

@@ -5,9 +5,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import task_count
+from reelmill.common.ranking import top_per_group
+from reelmill.common.scratch import checkpoint
 from reelmill.functions.arrays import Batches, pack_lists
 from reelmill.functions.vectors import has_direction
-from reelmill.operators.frames import task_count
 from reelmill.operators.matching.cells import cell_matches
 from reelmill.operators.matching.kernel import (
     MATCH_SCHEMA,
@@ -16,8 +18,6 @@ from reelmill.operators.matching.kernel import (
     make_tiles,
     match_rows,
 )
-from reelmill.operators.ranking import top_per_group
-from reelmill.sources.scratch import checkpoint
 
 # At most 20 MB at rank 10, which leaves room for a catalog of 100,000 titles.
 BROADCAST_VECTORS = 150_000

@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import union_all
+from reelmill.common.skew import lookup
 from reelmill.functions.ids import parse_id
 from reelmill.functions.times import HOUR_SECONDS, seconds_between, utc_day
 from reelmill.model import FactorModel
-from reelmill.operators.frames import union_all
-from reelmill.operators.skew import lookup
 
 LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 

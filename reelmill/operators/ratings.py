@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import with_computed
+from reelmill.common.ranking import latest_per_key, number_rows
+from reelmill.common.skew import salted_join
 from reelmill.functions.ids import parse_id
 from reelmill.functions.text import parse_decimal, parse_digits
-from reelmill.operators.frames import with_computed
 from reelmill.operators.interactions import PAIR
-from reelmill.operators.ranking import latest_per_key, number_rows
-from reelmill.operators.skew import salted_join
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 

@@ -7,13 +7,13 @@ integer ``user_id`` and ``movie_id``, in which repeats do not matter.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.ranking import top_rows
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import broadcast_if_small
 from reelmill.functions.text import movie_label, two_decimals
 from reelmill.model import FactorModel
 from reelmill.operators.interactions import distinct_pairs
 from reelmill.operators.matching import top_match_lists, top_matches, unpack_matches
-from reelmill.operators.ranking import top_rows
-from reelmill.operators.skew import broadcast_if_small
-from reelmill.sources.scratch import checkpoint
 
 ENTRIES_TYPE = "array<struct<movie_id: bigint, score: double>>"
 

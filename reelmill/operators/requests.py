@@ -7,11 +7,11 @@ that list. A request for a null or unknown id, or for fewer than one row, gets n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.skew import salted_join
 from reelmill.functions.text import UNKNOWN_TITLE
 from reelmill.model import FactorModel
 from reelmill.operators.catalog import with_titles
 from reelmill.operators.matching import top_matches
-from reelmill.operators.skew import salted_join
 
 MOVIES_FOR_USER = "movies_for_user"
 USERS_FOR_MOVIE = "users_for_movie"

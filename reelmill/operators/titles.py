@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.ranking import latest_per_key, top_per_group
+from reelmill.common.skew import left_join_many
 from reelmill.functions.text import (
     ascii_lower,
     distinct_pieces,
@@ -11,8 +13,6 @@ from reelmill.functions.text import (
     title_name,
     title_year,
 )
-from reelmill.operators.ranking import latest_per_key, top_per_group
-from reelmill.operators.skew import left_join_many
 
 
 def with_average_rating(basics: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.common.ranking import top_per_group
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import lookup
 from reelmill.functions.times import utc_day, week_start
-from reelmill.operators.ranking import top_per_group
-from reelmill.operators.skew import lookup
-from reelmill.sources.scratch import checkpoint
 
 NO_GENRE = "(none)"
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.common.scratch import new_folder
 from reelmill.jobs.maintenance import summarize_days
 from reelmill.operators import cowatch, engagement, reach, trends
 from reelmill.operators.catalog import with_titles
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import REVIEWS, TOPICS
-from reelmill.sources.scratch import new_folder
 
 
 def trending_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.common.scratch import new_folder
 from reelmill.jobs import loading
 from reelmill.operators import catalog, ratings, titles
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import TOPICS
 from reelmill.sources.exports import MOVIES, RATINGS, TITLE_BASICS, TITLE_RATINGS
-from reelmill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 

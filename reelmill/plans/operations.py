@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.common.scratch import new_folder
 from reelmill.jobs import maintenance
 from reelmill.operators import monitoring
 from reelmill.operators.events import decode_messages, valid_events
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import TOPICS
 from reelmill.sources.messages import MessageFolder
-from reelmill.sources.scratch import new_folder
 
 
 def ingest_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

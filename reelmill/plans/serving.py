@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.common.scratch import new_folder
 from reelmill.jobs.serving import Recommender
 from reelmill.operators import recommend
 from reelmill.operators.clusters import taste_clusters
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import WATCHES
 from reelmill.sources.exports import MOVIES
-from reelmill.sources.scratch import new_folder
 
 
 def serve_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

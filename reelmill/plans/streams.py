@@ -4,9 +4,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.common import files
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import WATCHES
-from reelmill.sources import files
 from reelmill.streaming import (
     attribution,
     dedup,

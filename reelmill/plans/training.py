@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.common.scratch import checkpoint, new_folder
 from reelmill.jobs import chain, training
 from reelmill.operators import als, evaluation
 from reelmill.operators.events import valid_events
@@ -10,7 +11,6 @@ from reelmill.operators.interactions import margins, watch_counts
 from reelmill.operators.least_squares import fold_in_users
 from reelmill.plans.inputs import DataFolder
 from reelmill.sources.exports import MOVIES
-from reelmill.sources.scratch import checkpoint, new_folder
 
 
 def recommender_train(spark: SparkSession, data_dir: str) -> DataFrame:

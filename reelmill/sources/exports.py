@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.skew import broadcast_if_small
+from reelmill.common import files
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import broadcast_if_small
 from reelmill.schemas import LINE_SCHEMA
-from reelmill.sources import files
-from reelmill.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,11 @@ from dataclasses import dataclass, replace
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
 
+from reelmill.common import files
+from reelmill.common.scratch import checkpoint
 from reelmill.errors import InvalidInputError, MissingInputError
 from reelmill.model import FactorModel, as_stored
 from reelmill.schemas import FACTOR_SCHEMA
-from reelmill.sources import files
-from reelmill.sources.scratch import checkpoint
 from reelmill.sources.tables import read_table, table_path, write_table
 
 _USERS = "user_factors"

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmill.common import files
+from reelmill.common.frames import side_by_side
 from reelmill.errors import InvalidInputError, MissingInputError
-from reelmill.operators.frames import side_by_side
 from reelmill.schemas import TOPICS
-from reelmill.sources import files
 
 _READ_FAILURES = (PySparkException, Py4JJavaError)
 

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmill.common import files
 from reelmill.errors import MissingInputError
-from reelmill.sources import files
 from reelmill.sources.tables import literal_table
 
 _COMMIT = "commit"

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.common.scratch import checkpoint
 from reelmill.operators.requests import movies_for_users
 from reelmill.schemas import REQUEST_SCHEMA
 from reelmill.sources.messages import stream_table
 from reelmill.sources.models import ModelRegistry
-from reelmill.sources.scratch import checkpoint
 from reelmill.sources.versioned import TableSpec
 from reelmill.streaming.runner import StreamOutput
 

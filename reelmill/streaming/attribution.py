@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.common.skew import salted_join
 from reelmill.functions.times import HOUR_SECONDS, plus_seconds, seconds_between, time_slot
 from reelmill.operators.events import timed_events
 from reelmill.operators.interactions import PAIR
-from reelmill.operators.skew import salted_join
 from reelmill.schemas import LIKES, WATCHES
 from reelmill.sources.messages import MessageSource
 from reelmill.sources.versioned import TableSpec

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.operators.frames import union_all
+from reelmill.common.frames import union_all
 from reelmill.schemas import TOPICS, Topic
 from reelmill.sources.messages import MessageSource
 from reelmill.streaming.inputs import event_stream

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.common.frames import union_all
 from reelmill.operators.events import validate_messages
-from reelmill.operators.frames import union_all
 from reelmill.schemas import TOPICS
 from reelmill.sources.messages import MessageSource
 from reelmill.sources.versioned import TableSpec

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.common.ranking import latest_per_key
+from reelmill.common.skew import broadcast_if_small
 from reelmill.model import FactorModel
 from reelmill.operators.events import valid_events
 from reelmill.operators.interactions import PAIR
-from reelmill.operators.ranking import latest_per_key
 from reelmill.operators.recommend import (
     ENTRIES_TYPE,
     as_ranked_rows,
     recommendation_lists,
     vectors_of,
 )
-from reelmill.operators.skew import broadcast_if_small
 from reelmill.schemas import WATCHES
 from reelmill.sources.messages import MessageSource, stream_table
 from reelmill.sources.versioned import TableSpec

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelmill.common import files
+from reelmill.common.scratch import new_folder
 from reelmill.errors import InvalidInputError, StreamFailedError
-from reelmill.sources import files
-from reelmill.sources.scratch import new_folder
 from reelmill.sources.tables import read_table, table_path
 from reelmill.sources.versioned import TableSpec
 

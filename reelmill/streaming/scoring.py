@@ -7,6 +7,7 @@ watches to one task. Joining batch by batch lets each join be chosen by what the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.common.scratch import checkpoint
 from reelmill.model import FactorModel
 from reelmill.operators.catalog import with_titles
 from reelmill.operators.evaluation import predict_events
@@ -14,7 +15,6 @@ from reelmill.operators.events import valid_events
 from reelmill.operators.interactions import PAIR
 from reelmill.schemas import WATCHES
 from reelmill.sources.messages import MessageSource
-from reelmill.sources.scratch import checkpoint
 from reelmill.sources.versioned import TableSpec
 from reelmill.streaming.inputs import event_stream
 from reelmill.streaming.runner import StreamOutput

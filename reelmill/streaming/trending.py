@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.common.ranking import top_per_group
 from reelmill.operators.events import timed_events
-from reelmill.operators.ranking import top_per_group
 from reelmill.schemas import WATCHES
 from reelmill.sources.messages import MessageSource
 from reelmill.sources.versioned import TableSpec

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmill.operators import als, cowatch, least_squares, skew
+from reelmill.common import skew
+from reelmill.operators import als, cowatch, least_squares
 from reelmill.operators.matching import cells, search
 from tests import made_up
 

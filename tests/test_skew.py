@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelmill.operators import skew
-from reelmill.operators.ranking import number_rows
+from reelmill.common import skew
+from reelmill.common.ranking import number_rows
 from reelmill.sources.tables import literal_table
 from tests.comparison import physical_plan, rows_of
 

@@ -8,11 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from reelmill.common.scratch import checkpoint, new_folder
 from reelmill.errors import InvalidInputError, JobError, MissingInputError
 from reelmill.model import FactorModel
 from reelmill.schemas import FACTOR_SCHEMA
 from reelmill.sources.models import ModelRegistry, load_model, save_model
-from reelmill.sources.scratch import checkpoint, new_folder
 from reelmill.sources.tables import inventory, literal_table
 from reelmill.sources.versioned import TableSpec
 from tests.comparison import rows_of
