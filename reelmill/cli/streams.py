@@ -1,6 +1,7 @@
 """Commands that run a streaming job until it fails, is interrupted or, with --once, is done."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ from reelmill.cli.options import (
     stream_options,
     stream_output,
 )
+from reelmill.errors import JobError
 from reelmill.jobs.loading import read_catalog
 from reelmill.sources.models import ModelRegistry, load_model
 from reelmill.streaming import (
@@ -45,11 +47,16 @@ _JOBS_ON_MESSAGES_ALONE = {
     "attribution": attribution.start,
     "recent": recent.start,
 }
+_JOBS_WITH_A_HORIZON = ("dedup", "attribution")
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the streaming jobs that need nothing but messages."""
     start = _JOBS_ON_MESSAGES_ALONE[options.job]
+    if options.job in _JOBS_WITH_A_HORIZON:
+        start = partial(start, horizon=options.horizon)
+    elif options.horizon:
+        raise JobError(f"Only {' and '.join(_JOBS_WITH_A_HORIZON)} take a horizon")
     serve(start(spark, broker(options), stream_output(options)))
 
 
@@ -77,7 +84,12 @@ def stream_answers(spark: SparkSession, options: Namespace) -> None:
 
 
 COMMANDS = {
-    stream: [option("job", choices=_JOBS_ON_MESSAGES_ALONE), broker_options, stream_options],
+    stream: [
+        option("job", choices=_JOBS_ON_MESSAGES_ALONE),
+        broker_options,
+        stream_options,
+        option("--horizon", help="how long dedup or attribution keep state, such as '14 days'"),
+    ],
     stream_counts: [broker_options, stream_options, WATCH_TABLE],
     stream_scores: [broker_options, stream_options, MODEL, CATALOG],
     stream_refresh: [broker_options, stream_options, MODEL, WATCH_TABLE, TOP_N],

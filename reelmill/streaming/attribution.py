@@ -19,7 +19,7 @@ from reelmill.operators.interactions import PAIR
 from reelmill.schemas import LIKES, WATCHES
 from reelmill.sources.messages import MessageSource
 from reelmill.sources.versioned import TableSpec
-from reelmill.streaming.inputs import event_stream
+from reelmill.streaming.inputs import event_stream, without_fast_clocks
 from reelmill.streaming.runner import StreamOutput, start_together
 
 LIKES_TABLE = "like_messages"
@@ -42,8 +42,13 @@ def start(
     source: MessageSource,
     output: StreamOutput,
     max_delay_seconds: int = HOUR_SECONDS,
+    horizon: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start one query that logs the likes and one that keeps their matches."""
+    """Start one query that logs the likes and one that keeps their matches.
+
+    A ``horizon`` such as ``14 days`` bounds the state: periods that far behind the newest are
+    closed. Likes that come later still, or are dated in the future, are logged but not matched.
+    """
 
     def queries() -> Iterator[StreamingQuery]:
         likes = timed_events(event_stream(spark, source, LIKES))
@@ -51,7 +56,7 @@ def start(
         yield output.append(likes.select("partition_no", "offset_no", *_LIKE), LIKES_TABLE)
         events = timed_events(event_stream(spark, source, WATCHES, LIKES))
         yield output.commit(
-            _timelines(events, max_delay_seconds),
+            _timelines(events, max_delay_seconds, horizon),
             {MATCHES: lambda changed, version: _match(changed, max_delay_seconds)},
         )
 
@@ -66,15 +71,18 @@ def read(spark: SparkSession, output: StreamOutput) -> DataFrame:
     return matched.select(*likes.columns, "watched_at", delay)
 
 
-def _timelines(events: DataFrame, max_delay_seconds: int) -> DataFrame:
+def _timelines(events: DataFrame, max_delay_seconds: int, horizon: str | None) -> DataFrame:
     """The times per pair and period. A watch near a period's end is listed in the next one too."""
     time, is_watch = F.col("event_time"), F.col("topic") == WATCHES.name
     matters_until = F.when(is_watch, plus_seconds(time, max_delay_seconds)).otherwise(time)
     length = _DELAYS_PER_PERIOD * max_delay_seconds
     periods = F.sequence(time_slot(time, length), time_slot(matters_until, length))
+    listed = events.withColumn("period", F.explode(periods))
+    listed = listed.withColumn("period", F.timestamp_seconds(F.col("period") * length))
+    if horizon is not None:
+        listed = without_fast_clocks(listed).withWatermark("period", horizon)
     return (
-        events.withColumn("period", F.explode(periods))
-        .groupBy(*PAIR, "period")
+        listed.groupBy(*PAIR, "period")
         .agg(
             F.collect_set(F.when(is_watch, time)).alias("watch_times"),
             F.collect_set(F.when(~is_watch, time)).alias("like_times"),

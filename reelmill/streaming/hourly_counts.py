@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.functions.times import DAY_SECONDS, HOUR_SECONDS, plus_seconds, seconds_between
+from reelmill.functions.times import DAY_SECONDS, HOUR_SECONDS, plus_seconds
 from reelmill.operators.events import timed_events
 from reelmill.schemas import WATCHES
 from reelmill.sources.messages import MessageSource
-from reelmill.streaming.inputs import event_stream
+from reelmill.streaming.inputs import event_stream, without_fast_clocks
 from reelmill.streaming.runner import StreamOutput
 
 TABLE = "hourly_watches"
@@ -37,8 +37,7 @@ def start(
     sender with a wrong clock would otherwise close every hour for good.
     """
     counts = (
-        timed_events(event_stream(spark, source, WATCHES))
-        .where(seconds_between("kafka_timestamp", "event_time") <= max_seconds_ahead)
+        without_fast_clocks(timed_events(event_stream(spark, source, WATCHES)), max_seconds_ahead)
         .select("movie_id", plus_seconds("event_time", _CLOCK_SHIFT).alias("shifted_time"))
         .withWatermark("shifted_time", wait)
         .groupBy(F.window("shifted_time", "1 hour"), "movie_id")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.functions.times import HOUR_SECONDS, seconds_between
 from reelmill.operators.events import decode_messages
 from reelmill.schemas import Topic
 from reelmill.sources.messages import MessageSource
@@ -10,3 +11,8 @@ from reelmill.sources.messages import MessageSource
 def event_stream(spark: SparkSession, source: MessageSource, *topics: Topic) -> DataFrame:
     """Subscribe to just these topics and decode their payloads."""
     return decode_messages(source.stream(spark, topics), topics)
+
+
+def without_fast_clocks(events: DataFrame, max_seconds_ahead: int = HOUR_SECONDS) -> DataFrame:
+    """Leave out events dated well after their arrival. One would push a watermark on for good."""
+    return events.where(seconds_between("kafka_timestamp", "event_time") <= max_seconds_ahead)

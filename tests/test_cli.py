@@ -66,6 +66,7 @@ def test_commands_that_show_a_result(run, line, shown):
         "--save {work}/out query catalog_ids --data {data}",
         f"archive {MESSAGES} --output {{work}}/out",
         f"compact {WATCHES} --output {{work}}/out",
+        f"stream dedup {MESSAGES} {ONCE} --horizon '14 days'",
         f"stream-counts {MESSAGES} {ONCE} {WATCHES}",
         f"stream-scores {MESSAGES} {ONCE} --model {{data}}",
         f"stream-refresh {MESSAGES} {ONCE} --model {{data}} {WATCHES}",
@@ -89,6 +90,10 @@ def test_a_job_error_is_one_line_and_a_failing_status(run):
     assert run("popular --model {work}", status=1).startswith("reelmill: No saved model at")
 
 
+def test_a_horizon_is_refused_where_it_would_have_no_effect(run):
+    assert "Only dedup" in run(f"stream recent {MESSAGES} {ONCE} --horizon '1 day'", status=1)
+
+
 def test_empty_lists_are_refused(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["popular", "--model", "anywhere", "-n", "0"])

@@ -92,6 +92,10 @@ def lose_last_commit(output):
             record.unlink(missing_ok=True)
 
 
+def state_rows(spark, output, table):
+    return spark.read.load(f"{output.progress}/{table}", "statestore").count()
+
+
 def minute_of(column):
     return (F.unix_seconds(column) - NOON.timestamp()) / 60
 
@@ -198,8 +202,7 @@ def test_hours_close_once_and_leave_no_state(spark, broker, output):
         (query,) = hourly_counts.start(spark, broker.source, output)
         supervise([query])
         closed = hourly_counts.read(spark, output).select(minute_of("hour_start"), "watches")
-        state = spark.read.load(f"{output.progress}/{hourly_counts.TABLE}", "statestore")
-        return rows_of(closed), state.count()
+        return rows_of(closed), state_rows(spark, output, hourly_counts.TABLE)
 
     day = 24 * 60
     broker.send(0, 60, day + 59)
@@ -259,6 +262,21 @@ def test_a_watch_that_arrives_after_its_like_still_matches(spark, broker, output
     assert run() == [(10, 0), (10.5, 30)]
 
 
+def test_a_horizon_closes_old_periods_but_keeps_their_likes(spark, broker, output):
+    def run():
+        supervise(attribution.start(spark, broker.source, output, horizon="1 day"))
+        matched = attribution.read(spark, output).select(minute_of("liked_at"), "delay_seconds")
+        return rows_of(matched), state_rows(spark, output, attribution.MATCHES.name)
+
+    week = 7 * 24 * 60
+    broker.send(0, week)
+    broker.send(1, topic=LIKES)
+    broker.send(99 * week, clock_ahead=timedelta(weeks=99))
+    assert run() == ([(1, 60)], 1)
+    broker.send(2, week + 2, topic=LIKES)
+    assert run() == ([(1, 60), (2, None), (week + 2, 120)], 1)
+
+
 def test_kafka_is_read_from_the_newest_offsets_and_past_expired_messages():
     assert KafkaBroker("broker.invalid:9092").reader_options([WATCHES, LIKES]) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
