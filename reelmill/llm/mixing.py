@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.common.skew import lookup
-from reelmill.llm.frames import annotate, document_key, store
+from reelmill.llm.frames import annotate, document_key, store, unused_name
 from reelmill.llm.text import WORD, indices, whole_text
 
 LEVELS = ("domain", "lang", "source")
@@ -66,32 +66,26 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     Documents without tokens, such as null and empty texts, are never used. Repeated rows all count
     and are used together. The choice depends on the rows and the seed, not on their partitioning.
     """
-    if tokens is None:
-        tokens = F.regexp_count(whole_text(), F.lit(WORD))
-    domain = _look_up(recipe.domains, "source", recipe.default_domain)
-    leaf = F.struct(domain.alias("domain"), "lang", "source")
-    key = document_key(F.to_json(leaf))
-    lengths = store(
-        docs.select(key, leaf.alias("leaf"), tokens.cast("bigint").alias("n_tokens"))
-        .groupBy("key", "leaf")
-        .agg(F.max("n_tokens").alias("n_tokens"), F.sum("n_tokens").alias("tokens")),
-        "document_lengths",
-    ).where(F.col("tokens") > 0)
-    leaves = lengths.groupBy("leaf").agg(F.sum("tokens").alias("supply"), F.count("*").alias("n"))
-    budgets = store(allocate(leaves.select("*", "leaf.*"), recipe).drop(*LEVELS), "leaf_budgets")
-    uses = _uses(lookup(lengths, budgets, ["leaf"], "inner"), recipe.seed)
     return annotate(
         docs,
-        uses.select("key", "leaf.domain", "n_tokens", "uses"),
+        _plan(docs, recipe, tokens),
         lambda found: {
             "domain": found["domain"],
             "n_tokens": found["n_tokens"],
             "epoch": indices(found["uses"]),
         },
-        key,
+        _key(recipe),
     ).withColumn("epoch", F.explode("epoch"))
 
 
+def select(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+    """The rows of ``mix`` with no column added or changed."""
+    epoch = unused_name()
+    plan = _plan(docs, recipe, tokens)
+    planned = annotate(docs, plan, lambda found: {epoch: indices(found["uses"])}, _key(recipe))
+    return planned.withColumn(epoch, F.explode(epoch)).drop(epoch)
+
+
 def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``budget`` to one row per ``domain``, ``lang`` and ``source`` with its token ``supply``."""
     weights = {
@@ -109,6 +103,31 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     return nodes.select(*leaves.columns, F.round("budget").cast("bigint").alias("budget"))
 
 
+def _leaf(recipe: Recipe) -> Column:
+    domain = _look_up(recipe.domains, "source", recipe.default_domain)
+    return F.struct(domain.alias("domain"), "lang", "source").alias("leaf")
+
+
+def _key(recipe: Recipe) -> Column:
+    return document_key(F.to_json(_leaf(recipe)))
+
+
+def _plan(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
+    """How often each document is used, worked out from the lengths alone."""
+    if tokens is None:
+        tokens = F.regexp_count(whole_text(), F.lit(WORD))
+    lengths = store(
+        docs.select(_key(recipe), _leaf(recipe), tokens.cast("bigint").alias("n_tokens"))
+        .groupBy("key", "leaf")
+        .agg(F.max("n_tokens").alias("n_tokens"), F.sum("n_tokens").alias("tokens")),
+        "document_lengths",
+    ).where(F.col("tokens") > 0)
+    leaves = lengths.groupBy("leaf").agg(F.sum("tokens").alias("supply"), F.count("*").alias("n"))
+    budgets = store(allocate(leaves.select("*", "leaf.*"), recipe).drop(*LEVELS), "leaf_budgets")
+    uses = _uses(lookup(lengths, budgets, ["leaf"], "inner"), recipe.seed)
+    return uses.select("key", "leaf.domain", "n_tokens", "uses")
+
+
 def _look_up(values: Mapping, name: str, default: object) -> Column:
     if not values:
         return F.lit(default)

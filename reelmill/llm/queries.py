@@ -4,15 +4,32 @@ Results are compact reports: where an operator returns texts, spans or token ids
 their counts and digests, by which two runs can be compared.
 """
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm import credentials, exact_dedup, licenses, line_dedup, mixing, quality
+from reelmill.errors import MissingInputError
+from reelmill.llm import (
+    credentials,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    toxicity,
+)
 from reelmill.llm.text import ascii_lower, whole_text
 from reelmill.sources.tables import read_table, table_path
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+SEQUENCE_TOKENS = 4096
+
 # The crawl (src0, and any source not named here) is held to a quarter in favour of curated sources.
 TRAINING_MIX = mixing.Recipe(
     domains={
@@ -31,6 +48,36 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "documents"))
 
 
+def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """``packing.pack`` with the production tokenizer, and a checksum of each piece's ``ids``.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer_folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_folder:
+        raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    tokenizer = os.path.join(tokenizer_folder, TOKENIZER_FILE)
+    pieces = packing.pack(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return training_pieces(documents(spark, folder)).drop("ids")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the pattern kinds, and all spans."""
+    found = F.col("personal_data")
+    certain = F.filter(found, lambda span: span["kind"].isin(*pii.PATTERN_KINDS))
+    tagger = pii.fit_tagger(pii.seed_examples(spark))
+    tagged = pii.find_personal_data(documents(spark, folder), tagger)
+    return tagged.select("doc_id", *_span_report(pii.PATTERN_KINDS, certain, found))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether it is good enough to keep."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -46,6 +93,13 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 85% of their runs of three words."""
+    similarity = near_dedup.Similarity(shingle_words=3, percent=85)
+    marked = near_dedup.mark_near_copies(documents(spark, folder), similarity)
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names outright (``base``), and all that it matches."""
     found = F.col("licenses")
@@ -68,6 +122,19 @@ def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.select("doc_id", "epoch", "domain", "lang", "source", "n_tokens")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the ids are held out for judging it."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, table_path(folder, "labels")).where(~held_out)
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, which of its exact copies stays, and the digest of their common text."""
     digest = F.sha2(ascii_lower(whole_text()), 256)
