@@ -74,7 +74,7 @@ def train_recommender(
 
     counts = interactions.watch_counts(valid_events(watches))
     pairs = checkpoint(interactions.split_pairs(counts, train_share, settings.seed))
-    n_users, n_movies, n_pairs, _ = interactions.matrix_size(interactions.margins(pairs))
+    n_users, n_movies, n_pairs = interactions.matrix_size(interactions.margins(pairs))
     log.info("%d pairs of %d users and %d movies", n_pairs, n_users, n_movies)
     if n_pairs == 0:
         raise InvalidInputError("No watch has a valid user id and a valid movie id")
@@ -82,8 +82,8 @@ def train_recommender(
         log.warning("Only %d pairs: too few for a useful model", n_pairs)
 
     model = save_model(als.fit(als.as_ratings(pairs.where("is_train")), settings), model_location)
-    predictions = predict(pairs, model)
-    tested = checkpoint(predictions.where(~F.col("is_train")))
+    predictions = checkpoint(predict(pairs, model))
+    tested = predictions.where(~F.col("is_train"))
     n_test, n_predicted, rmse = prediction_error(tested).first()
     best = highest_predictions(tested).collect()
     n_train = n_pairs - n_test
@@ -145,7 +145,7 @@ def warm_retrain(
     That takes fewer iterations than a random start and keeps the new vectors comparable.
     """
     settings = replace(model.fit_settings(), iterations=iterations)
-    return alternate(watch_ratings(raw_watches), model.movies, settings)
+    return alternate(checkpoint(watch_ratings(raw_watches)), model.movies, settings)
 
 
 def retrain_and_publish(
@@ -156,10 +156,23 @@ def retrain_and_publish(
     Ingestion may go on appending to the tables and serving may go on reading the registry: the
     snapshot is taken once, and the switch is a single marker file. Returns the new version.
     """
-    snapshot = union_all(
-        read_table(registry.spark, path, WATCHES.table_schema, table_format)
-        for path in watch_tables
+    return publish_retrained(registry, take_snapshot(registry.spark, watch_tables, table_format))
+
+
+def take_snapshot(
+    spark: SparkSession, watch_tables: Sequence[str], table_format: str = "parquet"
+) -> DataFrame:
+    """The ids of the watches that the tables hold now. What is appended later is not in it."""
+    return checkpoint(
+        union_all(
+            read_table(spark, path, WATCHES.table_schema, table_format).select(*interactions.PAIR)
+            for path in watch_tables
+        )
     )
+
+
+def publish_retrained(registry: ModelRegistry, snapshot: DataFrame) -> int:
+    """Retrain the current model on a snapshot of watches, and return the new current version."""
     if valid_events(snapshot).isEmpty():
         raise InvalidInputError("No valid watch to retrain on; the current model stays")
     version = registry.publish(warm_retrain(snapshot, registry.load(registry.current_version())))

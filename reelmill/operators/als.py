@@ -2,24 +2,20 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.common.frames import side_by_side
 from reelmill.common.scratch import checkpoint
 from reelmill.functions.ids import seeded_uniform
-from reelmill.model import AlsSettings, FactorModel, as_stored
+from reelmill.model import AlsSettings, FactorModel
 from reelmill.operators.evaluation import predict, prediction_error
-from reelmill.operators.interactions import PAIR, MatrixSize, margins, matrix_size
+from reelmill.operators.interactions import PAIR
 from reelmill.operators.least_squares import alternate
 
-MIN_BLOCK_RATINGS = 50_000
-MAX_BLOCK_RATINGS = 5_000_000
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -39,11 +35,11 @@ def as_ratings(pairs: DataFrame, label: str = "watch_count") -> DataFrame:
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit a model with a vector for every rated user and movie. No ratings give an empty model.
 
-    MLlib does the work, in blocks sized from the data. It keeps all ratings of a user or movie in
-    one block, so when one of them alone overfills a block, the same loss is minimized by partial
-    sums instead. The ratings are read several times: pass a table or a checkpoint.
+    A movie's starting vector follows from its id and the seed, so the same ratings give the same
+    model, up to rounding, whatever their number and partitioning.
     """
-    return _fit_measured(ratings, settings, matrix_size(margins(ratings)))
+    ratings = checkpoint(ratings)
+    return alternate(ratings, _random_movies(ratings, settings), settings)
 
 
 def try_settings(
@@ -54,10 +50,9 @@ def try_settings(
 ) -> list[Trial]:
     """Fit each candidate on the training ratings and score it on the validation ratings."""
     training, validation = checkpoint(training), checkpoint(validation)
-    size = matrix_size(margins(training))
 
     def run(settings: AlsSettings) -> Trial:
-        model = _fit_measured(training, settings, size)
+        model = alternate(training, _random_movies(training, settings), settings)
         error = prediction_error(predict(validation, model), "rating").first()
         return Trial(settings, model, error.n_predicted, error.rmse)
 
@@ -70,40 +65,6 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
     return min(scored, key=lambda trial: trial.rmse, default=None)
 
 
-def _fit_measured(ratings: DataFrame, settings: AlsSettings, size: MatrixSize) -> FactorModel:
-    if size.n_interactions == 0:
-        empty = as_stored(ratings.select(F.col("user_id").alias("id"), F.array().alias("features")))
-        return FactorModel(empty, empty, asdict(settings))
-    if size.heaviest > MAX_BLOCK_RATINGS:
-        fitted = alternate(ratings, _random_movies(ratings, settings), settings)
-        users, movies = fitted.users, fitted.movies
-    else:
-        fitted = _estimator(ratings, settings, size.n_interactions).fit(ratings)
-        users, movies = fitted.userFactors, fitted.itemFactors
-    users, movies = checkpoint(as_stored(users)), checkpoint(as_stored(movies))
-    return FactorModel(users, movies, asdict(settings))
-
-
-def _estimator(ratings: DataFrame, settings: AlsSettings, n_ratings: int) -> ALS:
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(
-        min(cores, math.ceil(n_ratings / MIN_BLOCK_RATINGS)),
-        math.ceil(n_ratings / MAX_BLOCK_RATINGS),
-    )
-    return ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        alpha=settings.alpha,
-        implicitPrefs=settings.implicit,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_id",
-        itemCol="movie_id",
-    )
-
-
 def _random_movies(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
     components = (
         (seeded_uniform(settings.seed, "id", F.lit(place)) - 0.5) * math.sqrt(12 / settings.rank)

@@ -20,12 +20,11 @@ MIN_USEFUL_PAIRS = 10
 
 
 class MatrixSize(NamedTuple):
-    """The extent of a matrix. ``heaviest`` is the most pairs that one user or one movie has."""
+    """The extent of a matrix."""
 
     n_users: int
     n_movies: int
     n_interactions: int
-    heaviest: int
 
 
 def watch_counts(watches: DataFrame) -> DataFrame:
@@ -57,9 +56,7 @@ def margins(pairs: DataFrame, *figures: Column) -> DataFrame:
 def matrix_size(sides: DataFrame) -> MatrixSize:
     """Measure a matrix by its ``margins``."""
     is_user, n_pairs = F.col("side") == "user", F.col("n_interactions")
-    figures = sides.agg(
-        F.count_if(is_user), F.count_if(~is_user), F.sum(F.when(is_user, n_pairs)), F.max(n_pairs)
-    )
+    figures = sides.agg(F.count_if(is_user), F.count_if(~is_user), F.sum(F.when(is_user, n_pairs)))
     return MatrixSize(*(figure or 0 for figure in figures.first()))
 
 
@@ -132,7 +129,7 @@ def viewing_history(raw_watches: DataFrame, users: DataFrame) -> DataFrame:
     id_texts = users.select(F.col("user_id").cast("string")).dropna().distinct()
     rows = raw_watches.select("user_id", "movie_id", "watch_time", "event_time")
     rows = lookup(rows, id_texts, ["user_id"], "left_semi")
-    rows = rows.withColumn("user_id", F.col("user_id").try_cast("bigint"))
+    rows = checkpoint(rows.withColumn("user_id", F.col("user_id").try_cast("bigint")))
     numbered = number_rows(rows, ["user_id"], ["event_time", "movie_id", "watch_time"], "position")
     return numbered.select("user_id", "position", "movie_id", "watch_time", "event_time")
 

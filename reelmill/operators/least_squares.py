@@ -1,4 +1,4 @@
-"""Exact least-squares updates of factor vectors, for what MLlib's ALS cannot do.
+"""Exact least-squares updates of factor vectors, which every fit and update is made of.
 
 MLlib cannot start from given vectors or add a user to a fitted model, and it gathers all ratings
 of a movie in one task. Here each task sums the normal equations of the ratings that it holds, and
@@ -7,6 +7,7 @@ only those sums are shuffled, so a movie that everyone watched costs as little a
 ``ratings`` has one row per pair: integer ``user_id`` and ``movie_id``, and a double ``rating``.
 """
 
+import math
 from dataclasses import asdict
 
 import numpy as np
@@ -22,6 +23,8 @@ from reelmill.model import AlsSettings, FactorModel
 
 # A task keeps a sum per movie when it sweeps: about 80 MB for this many movies at rank 10.
 SWEEP_MOVIES = 150_000
+# After a sweep, this many movies are solved together.
+LANE_MOVIES = 4_096
 
 _VECTOR_SCHEMA = "id bigint, features array<double>"
 _SUMS_SCHEMA = "id bigint, sums array<double>"
@@ -38,9 +41,9 @@ def alternate(ratings: DataFrame, start: DataFrame, settings: AlsSettings) -> Fa
     """Fit a model in double precision, beginning at the movie vectors in ``start``.
 
     Each iteration solves all users, then all movies. Only users and movies with a rating take
-    part, and a movie that ``start`` lacks begins at zero.
+    part, and a movie that ``start`` lacks begins at zero. The ratings are read several times: pass
+    a table or a checkpoint. The two plans below do the same arithmetic.
     """
-    ratings = checkpoint(ratings)
     zeros = F.array_repeat(F.lit(0.0), settings.rank)
     movies = checkpoint(
         ratings.select(F.col("movie_id").alias("id"))
@@ -91,18 +94,22 @@ def _alternate_by_sweeps(
     histories = checkpoint(
         ratings.groupBy("user_id").agg(rated).select("user_id", "rated.movie_id", "rated.rating")
     )
+    table = movies.toArrow()
     for _ in range(settings.iterations):
-        users, movies = _sweep(histories, movies, settings)
-    return users, movies
+        users, table = _sweep(histories, table.sort_by("id"), settings)
+    return users, ratings.sparkSession.createDataFrame(table, _VECTOR_SCHEMA)
 
 
 def _sweep(
-    histories: DataFrame, movies: DataFrame, settings: AlsSettings
-) -> tuple[DataFrame, DataFrame]:
+    histories: DataFrame, movies: pa.Table, settings: AlsSettings
+) -> tuple[DataFrame, pa.Table]:
     """One iteration in one pass: each task solves its users and sums up for all the movies."""
-    table = movies.toArrow().sort_by("id")
     context = histories.sparkSession.sparkContext
-    shared = context.broadcast((table["id"].to_numpy(), to_matrix(table["features"])))
+    shared = context.broadcast((movies["id"].to_numpy(), to_matrix(movies["features"])))
+    # Sums have a slot per movie, and then one per lane for what all users add to every movie.
+    n_movies = len(movies)
+    lanes = np.arange(math.ceil(n_movies / LANE_MOVIES))
+    lane_of = np.append(np.arange(n_movies) // LANE_MOVIES, lanes).astype(np.int32)
 
     def solved_users(batches: Batches):
         movie_ids, movie_vectors = shared.value
@@ -120,20 +127,33 @@ def _sweep(
             yield pa.record_batch([ids, from_matrix(vectors)], ["id", "features"])
 
     def movie_sums(batches: Batches) -> Batches:
-        movie_ids, _ = shared.value
-        sums = np.zeros((len(movie_ids), _width(settings)))
+        sums = np.zeros((len(lane_of), _width(settings)))
         for _, vectors, owners, slots, values in solved_users(batches):
-            sums += _normal_sums(slots, len(movie_ids), values, vectors[owners], settings)
-            sums += _gram(vectors, settings)
-        yield pa.record_batch([movie_ids, from_matrix(sums)], ["id", "sums"])
-
-    new_movies = _solve_sums(histories.mapInArrow(movie_sums, _SUMS_SCHEMA), 0.0, settings)
-    return histories.mapInArrow(user_vectors, _VECTOR_SCHEMA), new_movies
+            rated = np.bincount(slots, minlength=len(lane_of)) > 0
+            places = np.cumsum(rated)[slots] - 1
+            sums[rated] += _normal_sums(places, rated.sum(), values, vectors[owners], settings)
+            sums[n_movies:] += _gram(vectors, settings)
+        used = np.flatnonzero(sums.any(axis=1))
+        columns = [lane_of[used], used, from_matrix(sums[used])]
+        yield pa.record_batch(columns, ["lane", "slot", "sums"])
+
+    def movie_vectors(batches: Batches) -> Batches:
+        sums = np.zeros((len(lane_of), _width(settings)))
+        for batch in batches:
+            np.add.at(sums, batch["slot"].to_numpy(), to_matrix(batch["sums"]))
+        slots = np.flatnonzero(sums[:, -1])
+        vectors = _solve(sums[slots] + sums[n_movies + lane_of[slots]], settings)
+        yield pa.record_batch([shared.value[0][slots], from_matrix(vectors)], ["id", "features"])
+
+    new_movies = (
+        histories.mapInArrow(movie_sums, "lane int, slot bigint, sums array<double>")
+        .repartition(len(lanes), "lane")
+        .mapInArrow(movie_vectors, _VECTOR_SCHEMA)
+    )
+    return histories.mapInArrow(user_vectors, _VECTOR_SCHEMA), new_movies.toArrow()
 
 
-def _solve_sums(
-    partial_sums: DataFrame, gram: np.ndarray | float, settings: AlsSettings
-) -> DataFrame:
+def _solve_sums(partial_sums: DataFrame, gram: np.ndarray, settings: AlsSettings) -> DataFrame:
     def solve(batches: Batches) -> Batches:
         for batch in batches:
             vectors = _solve(to_matrix(batch["sums"]) + gram, settings)

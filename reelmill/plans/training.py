@@ -30,7 +30,9 @@ def events_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and movie vectors of a fit on all watches, each with its number of pairs."""
     ratings = checkpoint(training.watch_ratings(DataFolder(spark, data_dir).raw()))
-    return margins(ratings).join(als.fit(ratings).vectors(), ["side", "id"])
+    vectors = als.fit(ratings).vectors()
+    stored = vectors.withColumn("features", vectors["features"].cast("array<float>"))
+    return margins(ratings).join(stored, ["side", "id"])
 
 
 def model_fit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

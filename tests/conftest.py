@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelmill.common import skew
-from reelmill.operators import als, cowatch, least_squares
+from reelmill.operators import cowatch, least_squares
 from reelmill.operators.matching import cells, search
 from tests import made_up
 
@@ -35,13 +35,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample of the service's tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A sample with enough users for a model to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -69,9 +69,14 @@ def as_if_huge(monkeypatch) -> None:
             "UNIT_QUERIES": 16,
         },
         cowatch: {"MIN_BLOCK_MOVIES": 7, "MAX_BLOCK_MOVIES": 7, "STRIP_MOVIES": 3},
-        als: {"MAX_BLOCK_RATINGS": 10},
         least_squares: {"SWEEP_MOVIES": 5},
     }
     for module, values in limits.items():
         for name, value in values.items():
             monkeypatch.setattr(module, name, value)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

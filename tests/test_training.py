@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from reelmill.errors import InvalidInputError, MissingInputError
 from reelmill.jobs import training
 from reelmill.model import AlsSettings
+from reelmill.operators import als, least_squares
+from reelmill.operators.evaluation import predict
 from reelmill.operators.interactions import split_pairs
 from reelmill.operators.least_squares import solve_side
 from reelmill.plans import training as queries
@@ -197,3 +199,19 @@ def test_the_whole_chain_recommends_better_than_a_chart(spark, larger_sample_dir
     assert all(title == (titles.get(movie) or "Unknown Title") for _, _, movie, title, _ in listed)
     chart_hits = sum(n for _, n in Counter(movie for _, movie in watched).most_common(10))
     assert sum((user, movie) in watched for user, _, movie, *_ in listed) >= 1.5 * chart_hits
+
+
+def test_the_same_ratings_give_the_same_model_under_every_plan(
+    spark, odd_dir, request, monkeypatch
+):
+    ratings = training.watch_ratings(DataFolder(spark, odd_dir).raw())
+
+    def predictions(n_partitions):
+        model = als.fit(ratings.repartition(n_partitions), AlsSettings(rank=3, iterations=3))
+        return [row[-1] for row in rows_of(predict(ratings, model))]
+
+    usual = predictions(1)
+    monkeypatch.setattr(least_squares, "LANE_MOVIES", 4)
+    assert predictions(3) == pytest.approx(usual, abs=1e-9)
+    request.getfixturevalue("as_if_huge")
+    assert predictions(5) == pytest.approx(usual, abs=1e-9)
