@@ -1,5 +1,7 @@
 """Chooses and runs the plan for a top-matches search."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,10 @@ from reelmill.operators.matching.kernel import (
 BROADCAST_VECTORS = 150_000
 # A scan for cosines cannot skip any pair. Beyond this many, laying out cells is the cheaper way.
 SCANNED_COSINES = 15_000_000_000
+# A scan gets a task for every so many pairs until all cores are busy, and then by the upper bound.
+MIN_TASK_PAIRS = 4_000_000
+MAX_TASK_PAIRS = 2_000_000_000
+MAX_TASK_VECTORS = 1_000_000
 
 _LIST_SCHEMA = "id bigint, matches array<struct<match_id: bigint, score: double>>"
 
@@ -41,13 +47,13 @@ def top_matches(
     ``wanted``. ``excluded`` holds pairs of ``id`` and ``match_id`` to pass over.
 
     The score is the dot product. With ``neighbors`` it is the cosine instead, nothing matches its
-    own id, and all-zero vectors take no part. A ``radius_share`` below 1 then lets a large search
-    skip the cells least likely to hold a neighbor; the scores stay exact.
+    own id, and all-zero vectors take no part. With a ``radius_share`` below 1 the search goes by
+    cells at any size, and skips those least likely to hold a neighbor; the scores stay exact.
     """
     queries, candidates = _prepared(queries, candidates, neighbors)
-    if candidates.count() <= BROADCAST_VECTORS:
+    if excluded is not None and radius_share == 1 and candidates.count() <= BROADCAST_VECTORS:
         return unpack_matches(_scan_queries(queries, candidates, excluded, neighbors))
-    return _search_many(queries, candidates, excluded, neighbors, radius_share)
+    return _search(queries, candidates, excluded, neighbors, radius_share)
 
 
 def top_match_lists(
@@ -56,10 +62,11 @@ def top_match_lists(
     """``top_matches`` by dot product as one row per query, with a possibly empty ``matches``."""
     queries, candidates = _prepared(queries, candidates, neighbors=False)
     if candidates.count() <= BROADCAST_VECTORS:
-        return _scan_queries(queries, candidates, excluded, cosine=False)
+        balanced = queries.hint("rebalance", "id") if excluded is None else queries
+        return _scan_queries(balanced, candidates, excluded, cosine=False)
     ranked = F.sort_array(F.collect_list(F.struct("rank", "match_id", "score")))
     lists = (
-        _search_many(queries, candidates, excluded, cosine=False, radius_share=1.0)
+        _search(queries, candidates, excluded, cosine=False, radius_share=1.0)
         .groupBy("id")
         .agg(F.transform(ranked, lambda match: match.dropFields("rank")).alias("matches"))
     )
@@ -97,9 +104,7 @@ def _scan_queries(
 ) -> DataFrame:
     """Broadcast candidates that are known to be few, and finish each query where it lies."""
     shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
-    if excluded is None:
-        queries = _spread(queries, cosine)
-    else:
+    if excluded is not None:
         # Only ids of candidates are collected, so no set outgrows the broadcast.
         candidate_ids = F.broadcast(candidates.select(F.col("id").alias("match_id")))
         sets = (
@@ -130,34 +135,43 @@ def _scan_candidates(queries: DataFrame, candidates: DataFrame, cosine: bool) ->
         tiles = (tile for batch in batches for tile in make_tiles(batch, cosine))
         yield from match_rows(shared.value, tiles, cosine).to_batches()
 
-    return _spread(candidates, cosine).mapInArrow(search, MATCH_SCHEMA)
+    return candidates.mapInArrow(search, MATCH_SCHEMA)
 
 
-def _spread(vectors: DataFrame, cosine: bool) -> DataFrame:
-    """Deal vectors out to tasks. A scan for cosines costs far more than their bytes suggest."""
-    if cosine:
-        return vectors.repartition(task_count(vectors.sparkSession), "id")
-    return vectors.hint("rebalance", "id")
+def _spread(vectors: DataFrame, n_vectors: int, n_partners: int) -> DataFrame:
+    """Deal vectors out to tasks by the pairs to score, which their bytes say nothing about."""
+    pairs = n_vectors * n_partners
+    busy = min(pairs / MIN_TASK_PAIRS, task_count(vectors.sparkSession))
+    tasks = max(1, busy, pairs / MAX_TASK_PAIRS, n_vectors / MAX_TASK_VECTORS)
+    return vectors.repartition(math.ceil(tasks), "id")
 
 
-def _search_many(
+def _search(
     queries: DataFrame,
     candidates: DataFrame,
     excluded: DataFrame | None,
     cosine: bool,
     radius_share: float,
 ) -> DataFrame:
-    """Search candidates that are too many to broadcast."""
+    """Measure both sides. An exact search broadcasts the smaller one if it is small enough."""
     if excluded is not None:
         return _search_past(queries, candidates, excluded, cosine, radius_share)
     queries = checkpoint(queries)
-    count, deepest = queries.agg(F.count("*"), F.max("wanted")).first()
-    scan_is_costly = cosine and count * candidates.count() > SCANNED_COSINES
-    if count <= BROADCAST_VECTORS and not scan_is_costly:
-        found = _scan_candidates(queries, candidates, cosine)
-    else:
-        found = cell_matches(queries, candidates, cosine, radius_share)
-    return _ranked(found, deepest)
+    n_queries, deepest = queries.agg(F.count("*"), F.max("wanted")).first()
+    n_candidates = candidates.count()
+    pairs = n_queries * n_candidates
+    needs_cells = (
+        radius_share < 1
+        or min(n_queries, n_candidates) > BROADCAST_VECTORS
+        or (cosine and pairs > SCANNED_COSINES)
+    )
+    if pairs and needs_cells:
+        return _ranked(cell_matches(queries, candidates, cosine, radius_share), deepest)
+    if n_candidates <= n_queries:
+        spread = _spread(queries, n_queries, n_candidates)
+        return unpack_matches(_scan_queries(spread, candidates, None, cosine))
+    spread = _spread(candidates, n_candidates, n_queries)
+    return _ranked(_scan_candidates(queries, spread, cosine), deepest)
 
 
 def _search_past(
@@ -176,7 +190,7 @@ def _search_past(
         .drop("count")
     )
     allowed = (
-        _search_many(deeper, candidates, None, cosine, radius_share)
+        _search(deeper, candidates, None, cosine, radius_share)
         .drop("rank")
         .join(excluded, ["id", "match_id"], "left_anti")
         .join(queries.select("id", "wanted"), "id")

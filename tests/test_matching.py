@@ -8,6 +8,7 @@ from reelmill.model import FactorModel
 from reelmill.operators import recommend
 from reelmill.operators.matching import cells, kernel, search, top_matches
 from reelmill.plans import serving
+from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import FACTOR_SCHEMA
 from reelmill.sources.tables import literal_table
 from tests.comparison import rows_of, select
@@ -102,3 +103,19 @@ def test_a_list_needs_at_least_one_entry(spark):
     vectors = factors(spark, odd_vectors(3, seed=5))
     with pytest.raises(ValueError, match="at least one"):
         recommend.recommend_movies(FactorModel(vectors, vectors), n=0)
+
+
+def test_the_approximate_query_has_one_method_at_every_size(spark, larger_sample_dir, monkeypatch):
+    monkeypatch.setattr(cells, "LEAF_CANDIDATES", 24)
+    found = rows_of(serving.similar_users_all_approx(spark, larger_sample_dir))
+    exact = rows_of(recommend.similar_users(DataFolder(spark, larger_sample_dir).model()))
+    lowest = {user: similarity for user, _, _, similarity in exact}
+    hits = sum(similarity >= lowest[user] - 1e-6 for user, _, _, similarity in found)
+    assert 0.9 * len(exact) <= hits < len(exact)
+    monkeypatch.setattr(search, "BROADCAST_VECTORS", 0)
+    monkeypatch.setattr(search, "SCANNED_COSINES", 0)
+    assert rows_of(serving.similar_users_all_approx(spark, larger_sample_dir)) == found
+
+
+def test_an_empty_model_has_no_approximate_neighbors(spark, empty_dir):
+    assert rows_of(serving.similar_users_all_approx(spark, empty_dir)) == []

@@ -1,13 +1,16 @@
 """What the physical plans must look like for the queries to hold up on large data."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from reelmill.operators.events import timed_events
+from reelmill.operators.matching import search
+from reelmill.operators.recommend import movie_audiences
 from reelmill.plans import named_queries
 from reelmill.plans.inputs import DataFolder
-from tests.comparison import physical_plan
+from tests.comparison import physical_plan, rows_of
 
 
 def steps_of(result):
@@ -42,3 +45,20 @@ def test_the_topic_filter_reaches_the_scan_and_values_are_parsed_once(spark, odd
 def test_scoring_makes_no_row_per_pair(spark, odd_dir, name):
     steps = steps_of(named_queries()[name](spark, odd_dir))
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(steps)
+
+
+def test_audiences_broadcast_the_movies_and_score_the_users_in_several_tasks(
+    spark, larger_sample_dir, monkeypatch
+):
+    model = DataFolder(spark, larger_sample_dir).model()
+    model = replace(model, movies=model.movies.orderBy("id").limit(20))
+    in_one_task = rows_of(movie_audiences(model).drop("score"))
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda rows: sent.append(len(rows)) or broadcast(rows)
+    )
+    monkeypatch.setattr(search, "MIN_TASK_PAIRS", 1_000)
+    audiences = movie_audiences(model)
+    assert sent == [20]
+    assert re.search(r"hashpartitioning\(id#\w+, 4\), REPARTITION_BY_NUM", physical_plan(audiences))
+    assert rows_of(audiences.drop("score")) == in_one_task
