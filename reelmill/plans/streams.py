@@ -65,8 +65,7 @@ def stream_trending_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final watch counts per movie for the hours that ended a day or more before the last event."""
     data, output = _prepare(spark, data_dir)
-    # A dump's files are in no order of arrival. Taking them in one batch makes no watch late.
-    supervise(hourly_counts.start(spark, replace(data.backlog(), max_batch_bytes=None), output))
+    supervise(hourly_counts.start(spark, data.backlog(), output))
     return hourly_counts.read(spark, output)
 
 
@@ -100,14 +99,15 @@ def stream_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_recs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for each model user in the stream, renewed with each of their watches."""
-    data, output = _prepare(spark, data_dir)
+    data, output = _prepare(spark, data_dir, WATCHES.table)
     supervise(refresh.start(spark, data.backlog(), output, data.model(), data.path(WATCHES.table)))
     return refresh.read(spark, output)
 
 
-def _prepare(spark: SparkSession, data_dir: str) -> tuple[DataFolder, StreamOutput]:
-    """The data, and a new output with as many partitions as its backlog calls for."""
+def _prepare(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataFolder, StreamOutput]:
+    """The data, and a new output with partitions enough for its backlog and the given tables."""
     data = DataFolder(spark, data_dir)
-    needed = files.size_in_bytes(spark, data.backlog().path) // BACKLOG_BYTES_PER_PARTITION
+    streamed = [data.backlog().path, *map(data.path, tables)]
+    needed = sum(files.size_in_bytes(spark, path) for path in streamed) // BACKLOG_BYTES_PER_PARTITION
     partitions = max(needed, spark.sparkContext.defaultParallelism)
     return data, replace(new_output(spark), partitions=partitions)

@@ -75,7 +75,8 @@ class MessageFolder:
 
     def stream(self, spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
         """The messages of the topics, as a stream."""
-        messages = stream_table(spark, self.path, MESSAGE_SCHEMA, self.max_batch_bytes)
+        limit = self.max_batch_bytes
+        messages = stream_table(spark, self.path, MESSAGE_SCHEMA, limit, files_expire=True)
         messages = messages.where(F.col("topic").isin([topic.name for topic in topics]))
         if self.start_marks is None:
             return messages
@@ -129,14 +130,21 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    max_batch_bytes: int | None = None,
+    files_expire: bool = False,
 ) -> DataFrame:
-    """The rows of a Parquet table as a stream: those it holds now, then those of new files."""
+    """The rows of a Parquet table as a stream: those it holds now, then those of new files.
+
+    A file that vanishes between being listed and being read is an error, unless ``files_expire``.
+    """
     files.require(spark, path, "table")
     if files.is_file(spark, path):
         # The file source accepts a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", True)
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", files_expire)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)

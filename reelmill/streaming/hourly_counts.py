@@ -1,24 +1,34 @@
 """Appends final hourly watch counts per movie, once each, with bounded state.
 
 An hour closes when the newest event is ``wait`` past its end. Its counts are then written and its
-state is dropped, and watches that still come for it are ignored. The source has to deliver
-batches in order of arrival, as a broker does.
+state is dropped, and watches that still come for it are ignored.
+
+That is fair only if batches come in order of arrival. A broker's do, but a folder's files are in no
+order. Whatever a folder has gained is therefore sorted into the days on which it arrived, and these
+are counted one after the other.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.functions.times import DAY_SECONDS, HOUR_SECONDS, plus_seconds
+from reelmill.common import files
+from reelmill.functions.times import DAY_SECONDS, HOUR_SECONDS, plus_seconds, utc_day
 from reelmill.operators.events import timed_events
 from reelmill.schemas import WATCHES
-from reelmill.sources.messages import MessageSource
+from reelmill.sources.messages import MessageFolder, MessageSource
+from reelmill.sources.tables import table_path
 from reelmill.streaming.inputs import event_stream, without_fast_clocks
-from reelmill.streaming.runner import StreamOutput
+from reelmill.streaming.runner import StreamOutput, supervise
 
 TABLE = "hourly_watches"
 SCHEMA = "hour_start timestamp, movie_id bigint, watches bigint"
 
+_ARRIVALS = "hourly_watch_arrivals"
+_ARRIVAL_SCHEMA = "movie_id bigint, event_time timestamp, watches bigint"
+
 # Spark's first watermark is 1970, which would make earlier dates late from the start. Windows are
 # therefore taken on a clock that runs 2,000 years ahead, as is the watermark in progress reports.
 _CLOCK_SHIFT = 730_485 * DAY_SECONDS
@@ -36,18 +46,66 @@ def start(
     Watches dated more than ``max_seconds_ahead`` after their arrival are left out first, since one
     sender with a wrong clock would otherwise close every hour for good.
     """
+    is_folder = isinstance(source, MessageFolder)
+    if is_folder:
+        # Sorting keeps no state, so it can take any number of files at once.
+        source = replace(source, max_batch_bytes=None)
+    events = timed_events(event_stream(spark, source, WATCHES))
+    watches = without_fast_clocks(events, max_seconds_ahead).withColumn("watches", F.lit(1))
+    return [(_count_day_by_day if is_folder else _count)(watches, output, wait)]
+
+
+def read(spark: SparkSession, output: StreamOutput) -> DataFrame:
+    """The counts of all closed hours."""
+    return output.read(spark, TABLE, SCHEMA)
+
+
+def _count(watches: DataFrame, output: StreamOutput, wait: str) -> StreamingQuery:
     counts = (
-        without_fast_clocks(timed_events(event_stream(spark, source, WATCHES)), max_seconds_ahead)
-        .select("movie_id", plus_seconds("event_time", _CLOCK_SHIFT).alias("shifted_time"))
+        watches.withColumn("shifted_time", plus_seconds("event_time", _CLOCK_SHIFT))
         .withWatermark("shifted_time", wait)
         .groupBy(F.window("shifted_time", "1 hour"), "movie_id")
-        .agg(F.count("*").alias("watches"))
+        .agg(F.sum("watches").alias("watches"))
         .withColumn("hour_start", plus_seconds("window.start", -_CLOCK_SHIFT))
         .select("hour_start", "movie_id", "watches")
     )
-    return [output.append(counts, TABLE)]
+    return output.append(counts, TABLE)
 
 
-def read(spark: SparkSession, output: StreamOutput) -> DataFrame:
-    """The counts of all closed hours."""
-    return output.read(spark, TABLE, SCHEMA)
+def _count_day_by_day(watches: DataFrame, output: StreamOutput, wait: str) -> StreamingQuery:
+    """Stage each day of arrival as a slice, and let the counting stream take it before the next."""
+    spark, staged = watches.sparkSession, table_path(output.tables, _ARRIVALS)
+
+    def count_staged() -> None:
+        reader = spark.readStream.schema(_ARRIVAL_SCHEMA)
+        slices = reader.parquet(files.child(staged, "*"))
+        supervise([_count(slices, replace(output, interval=None), wait)])
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        arrivals = _tallied(batch).sortWithinPartitions("day").persist()
+        try:
+            days = sorted(row.day for row in arrivals.select("day").distinct().collect())
+            paths = {day: files.child(staged, f"{batch_no}-{day}") for day in days}
+            # After a crash, the stream must not run before a half-written slice is replaced.
+            due = [day for day in days if not files.exists(spark, f"{paths[day]}/_staged")]
+            for day in due:
+                of_day = arrivals.where(F.col("day") == day).hint("rebalance")
+                of_day.write.parquet(paths[day], mode="overwrite")
+                files.write_text(spark, f"{paths[day]}/_staged", "")
+                count_staged()
+            if not due:
+                count_staged()
+        finally:
+            arrivals.unpersist()
+
+    return output.for_each_batch(watches, _ARRIVALS, handle)
+
+
+def _tallied(watches: DataFrame) -> DataFrame:
+    """One row per day of arrival, hour and movie. Its newest time moves the watermark as all would."""
+    hour = F.floor(F.unix_seconds("event_time") / HOUR_SECONDS).alias("hour")
+    return (
+        watches.groupBy(utc_day("kafka_timestamp").alias("day"), hour, "movie_id")
+        .agg(F.max("event_time").alias("event_time"), F.sum("watches").alias("watches"))
+        .drop("hour")
+    )

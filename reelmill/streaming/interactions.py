@@ -35,7 +35,7 @@ def start(
     INTERACTIONS.open(spark, output.tables).commit(_counts(stored), version=0)
     watches = valid_events(event_stream(spark, source, WATCHES)).select(*PAIR, "event_time")
     steps = {INTERACTIONS: lambda batch, version: _counts(batch)}
-    return [output.commit(watches, steps, first_version=1)]
+    return [output.commit(watches, steps, first_version=1, has_state=False)]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:

@@ -38,7 +38,7 @@ def start(spark: SparkSession, source: MessageSource, output: StreamOutput) -> l
     checked = validate_messages(source.stream(spark, TOPICS)).drop("is_object", "time_text")
     # The batch is cached for its four readers, of which only the quarantine needs payloads.
     slim = checked.withColumn("payload", F.when(~is_good, F.col("payload")))
-    return [output.commit(slim, steps)]
+    return [output.commit(slim, steps, has_state=False)]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:

@@ -33,7 +33,8 @@ def start(spark: SparkSession, source: MessageSource, output: StreamOutput) -> l
     """Start updating the lists."""
     watches = timed_events(event_stream(spark, source, WATCHES))
     sightings = watches.select(*PAIR, F.col("event_time").alias("last_watched"))
-    return [output.commit(sightings, {RECENT_MOVIES: lambda batch, version: _lists(batch)})]
+    steps = {RECENT_MOVIES: lambda batch, version: _lists(batch)}
+    return [output.commit(sightings, steps, has_state=False)]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:

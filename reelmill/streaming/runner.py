@@ -65,12 +65,17 @@ class StreamOutput:
         return read_table(spark, path, schema, self.table_format)
 
     def commit(
-        self, rows: DataFrame, steps: Mapping[TableSpec, BatchStep], first_version: int = 0
+        self,
+        rows: DataFrame,
+        steps: Mapping[TableSpec, BatchStep],
+        first_version: int = 0,
+        has_state: bool = True,
     ) -> StreamingQuery:
         """Turn each micro-batch into one commit of each versioned table.
 
         A step gets the batch and the version number, and returns what to commit. The version
-        follows from the batch's number, so a replayed batch finds its commits done.
+        follows from the batch's number, so a replayed batch finds its commits done. A stream that
+        keeps no state may say so with ``has_state``, which saves a pass over every batch.
         """
         tables = [(spec.open(rows.sparkSession, self.tables), step) for spec, step in steps.items()]
 
@@ -80,7 +85,8 @@ class StreamOutput:
             try:
                 # Stateful operators save their state only when every partition is read, and
                 # that must happen even if all the commits are already there.
-                batch.count()
+                if has_state:
+                    batch.count()
                 for table, step in tables:
                     if not table.has_version(version):
                         table.commit(step(batch, version), version)
@@ -93,6 +99,17 @@ class StreamOutput:
         has_content = any(table.has_version(first_version) for table, _ in tables)
         return self._start(rows.sparkSession, writer, next(iter(steps)).name, has_content)
 
+    def for_each_batch(
+        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Give each micro-batch and its number to ``handle``, which writes the table ``name``.
+
+        After a crash the last batch comes again under the same number.
+        """
+        has_content = bool(files.list_names(rows.sparkSession, table_path(self.tables, name)))
+        writer = rows.writeStream.foreachBatch(handle)
+        return self._start(rows.sparkSession, writer, name, has_content)
+
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, name: str, has_content: bool
     ) -> StreamingQuery:

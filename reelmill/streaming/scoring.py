@@ -41,7 +41,7 @@ def start(
 
     watches = valid_events(event_stream(spark, source, WATCHES))
     watches = watches.select("partition_no", "offset_no", *PAIR, "event_time")
-    return [output.commit(watches, {SCORED_WATCHES: score})]
+    return [output.commit(watches, {SCORED_WATCHES: score}, has_state=False)]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:

@@ -26,7 +26,8 @@ SESSION_MOVIES = TableSpec(
 def start(spark: SparkSession, source: MessageSource, output: StreamOutput) -> list[StreamingQuery]:
     """Start building sessions."""
     pieces = watches_as_pieces(timed_events(event_stream(spark, source, WATCHES)))
-    return [output.commit(pieces, {SESSION_MOVIES: lambda batch, version: merge_pieces(batch)})]
+    steps = {SESSION_MOVIES: lambda batch, version: merge_pieces(batch)}
+    return [output.commit(pieces, steps, has_state=False)]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:

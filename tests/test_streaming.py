@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from reelmill.errors import InvalidInputError, MissingInputError, StreamFailedError
 from reelmill.plans.inputs import DataFolder
 from reelmill.plans.sql import statement
-from reelmill.schemas import LIKES, TOPICS, WATCHES
-from reelmill.sources.messages import KafkaBroker, MessageFolder, from_kafka
+from reelmill.schemas import LIKES, MESSAGE_SCHEMA, TOPICS, WATCHES
+from reelmill.sources.messages import KafkaBroker, MessageFolder, from_kafka, stream_table
 from reelmill.sources.tables import literal_table
 from reelmill.streaming import (
     attribution,
@@ -215,6 +215,41 @@ def test_hours_close_once_and_leave_no_state(spark, broker, output):
     assert run() == ([(0, 2), (60, 2)], 3)
 
 
+@pytest.mark.parametrize("max_batch_bytes", [1, None])
+def test_shuffled_files_lose_no_watch_that_came_in_time(spark, broker, output, max_batch_bytes):
+    minutes = list(range(0, 3 * 24 * 60, 30))
+    Random(1).shuffle(minutes)
+    for part in range(4):
+        broker.send(*minutes[part::4])
+    broker.send(0, clock_ahead=-timedelta(days=3))
+    source = replace(broker.source, max_batch_bytes=max_batch_bytes)
+    supervise(hourly_counts.start(spark, source, output))
+    closed = hourly_counts.read(spark, output).select(minute_of("hour_start"), "watches")
+    assert rows_of(closed) == [(60 * hour, 2) for hour in range(47)]
+    assert state_rows(spark, output, hourly_counts.TABLE) == 25
+    assert len(list(Path(output.progress, hourly_counts.TABLE, "commits").glob("[0-9]*"))) >= 4
+
+
+@pytest.mark.parametrize("files_expire", [True, False])
+def test_only_message_files_may_vanish_before_they_are_read(spark, broker, output, files_expire):
+    broker.send(0)
+    broker.send(1)
+    read = []
+
+    def lose_a_file_then_read(batch, batch_no):
+        (broker.folder / "0.parquet").unlink()
+        read.extend(rows_of(batch.select("offset_no")))
+
+    if files_expire:
+        messages = broker.source.stream(spark, TOPICS)
+        supervise([output.for_each_batch(messages, "offsets", lose_a_file_then_read)])
+        assert read == [(1,)]
+    else:
+        table = stream_table(spark, broker.source.path, MESSAGE_SCHEMA)
+        with pytest.raises(StreamFailedError, match="FILE_NOT_EXIST"):
+            supervise([output.for_each_batch(table, "offsets", lose_a_file_then_read)])
+
+
 def test_a_first_watch_from_before_1970_is_not_late(spark, broker, output):
     last_hour_of_1969 = -NOON.timestamp() / 60 - 60
     broker.send(last_hour_of_1969, 0)
