@@ -1,38 +1,54 @@
 """Saved models: a folder with the two factor tables and a small settings file."""
 
 import json
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.common import files
 from reelmill.common.scratch import checkpoint
 from reelmill.errors import InvalidInputError, MissingInputError
 from reelmill.model import FactorModel, as_stored
 from reelmill.schemas import FACTOR_SCHEMA
-from reelmill.sources.tables import read_table, table_path, write_table
+from reelmill.sources.tables import literal_table, read_table, table_path, write_table
 
 _USERS = "user_factors"
 _MOVIES = "item_factors"
 _SETTINGS = "model_settings.json"
 _UNFINISHED = "unfinished"
+# The entries of a model in MLlib's layout.
+_MLLIB_USERS, _MLLIB_MOVIES, _MLLIB_METADATA = "userFactors", "itemFactors", "metadata"
 
+log = logging.getLogger(__name__)
 
-def save_model(model: FactorModel, location: str) -> FactorModel:
+
+def save_model(model: FactorModel, location: str, for_mllib: bool = False) -> FactorModel:
     """Save a model in place of any earlier one, and return it loaded from there.
 
     The location is marked unfinished while it is written, so a crash cannot leave a loadable mix
     of old and new vectors. To replace a model that is being served, use a ``ModelRegistry``.
+
+    With ``for_mllib``, and wherever an MLlib model lies already, it is also written in the layout
+    that ``ALSModel.load`` reads. Anything else at the location is left alone.
     """
     spark = model.users.sparkSession
+    if ModelRegistry(spark, location).versions():
+        raise InvalidInputError(f"{location} is a registry; publish the model to it instead")
+    for_mllib = for_mllib or files.exists(spark, files.child(location, _MLLIB_USERS))
+    if for_mllib and not model.vectors().where(F.col("id").try_cast("int").isNull()).isEmpty():
+        raise InvalidInputError(f"An MLlib model, as at {location}, cannot hold ids beyond 32 bits")
     settings = {**model.settings, "rank": model.rank}
     if model.location == files.qualified(spark, location):
         model = replace(model, users=checkpoint(model.users), movies=checkpoint(model.movies))
     settings_path = files.child(location, _SETTINGS)
     files.write_text(spark, settings_path, _UNFINISHED)
-    write_table(as_stored(model.users), location, _USERS)
-    write_table(as_stored(model.movies), location, _MOVIES)
+    users = write_table(as_stored(model.users), location, _USERS)
+    movies = write_table(as_stored(model.movies), location, _MOVIES)
+    if for_mllib:
+        _write_mllib_layout(FactorModel(users, movies, settings), location)
     files.write_text(spark, settings_path, json.dumps(settings, sort_keys=True))
     return load_model(spark, location)
 
@@ -44,10 +60,11 @@ def load_model(spark: SparkSession, location: str) -> FactorModel:
         users = read_table(spark, table_path(location, _USERS), FACTOR_SCHEMA)
         movies = read_table(spark, table_path(location, _MOVIES), FACTOR_SCHEMA)
         return FactorModel(users, movies, settings, files.qualified(spark, location))
-    if files.exists(spark, files.child(location, "userFactors")):
+    if files.exists(spark, files.child(location, _MLLIB_USERS)):
+        log.warning("MLlib records only the rank; updates of %s will use default settings", location)
         fitted = ALSModel.load(location)
         users, movies = as_stored(fitted.userFactors), as_stored(fitted.itemFactors)
-        return FactorModel(users, movies, {"rank": fitted.rank})
+        return FactorModel(users, movies, {"rank": fitted.rank}, files.qualified(spark, location))
     registry = ModelRegistry(spark, location)
     return registry.load(registry.current_version())
 
@@ -90,6 +107,24 @@ class ModelRegistry:
         return files.child(self.folder, f"version-{version}")
 
 
+def _write_mllib_layout(model: FactorModel, location: str) -> None:
+    spark = model.users.sparkSession
+    for name, vectors in ((_MLLIB_USERS, model.users), (_MLLIB_MOVIES, model.movies)):
+        narrow = vectors.withColumn("id", F.col("id").cast("int"))
+        narrow.write.parquet(files.child(location, name), mode="overwrite")
+    metadata = {
+        "class": "org.apache.spark.ml.recommendation.ALSModel",
+        "timestamp": 0,
+        "sparkVersion": spark.version,
+        "uid": "ALS_reelmill",
+        "paramMap": {"userCol": "user_id", "itemCol": "movie_id", "coldStartStrategy": "drop"},
+        "defaultParamMap": {},
+        "rank": model.rank,
+    }
+    line = literal_table(spark, "value string", [(json.dumps(metadata),)])
+    line.coalesce(1).write.mode("overwrite").text(files.child(location, _MLLIB_METADATA))
+
+
 def _read_settings(spark: SparkSession, location: str) -> dict:
     path = files.child(location, _SETTINGS)
     if not files.exists(spark, path):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import functions as F
 
 from reelmill.common.scratch import checkpoint, new_folder
@@ -128,6 +128,33 @@ def test_models_saved_by_mllib_can_be_loaded(spark, tmp_path):
     assert (loaded.rank, rows_of(loaded.movies)) == (2, rows_of(fitted.itemFactors))
 
 
+def test_saving_over_an_mllib_model_leaves_nothing_of_it(spark, tmp_path):
+    location, new = str(tmp_path), small_model(spark, 50, rank=3)
+    ratings = literal_table(spark, "user int, item int, rating float", [(1, 5, 1.0), (2, 6, 3.0)])
+    old = ALS(rank=2, maxIter=1, numUserBlocks=1, numItemBlocks=1).fit(ratings)
+    old.write().overwrite().save(location)
+    (tmp_path / "notes.txt").write_text("unrelated")
+
+    too_wide = FactorModel(new.users.withColumn("id", F.col("id") + 2**40), new.movies)
+    with pytest.raises(InvalidInputError, match="32 bits"):
+        save_model(too_wide, location)
+    assert load_model(spark, location).rank == 2
+
+    save_model(new, location)
+    by_mllib = ALSModel.load(location)
+    for loaded in load_model(spark, location), FactorModel(by_mllib.userFactors, by_mllib.itemFactors):
+        assert rows_of(loaded.vectors()) == rows_of(new.vectors())
+    assert by_mllib.rank == 3
+    assert by_mllib.recommendForAllUsers(1).count() == new.users.count()
+    assert (tmp_path / "notes.txt").read_text() == "unrelated"
+
+
+def test_a_registry_is_not_saved_over(spark, tmp_path):
+    ModelRegistry(spark, str(tmp_path)).publish(small_model(spark, 1, rank=2))
+    with pytest.raises(InvalidInputError, match="is a registry"):
+        save_model(small_model(spark, 5, rank=2), str(tmp_path))
+
+
 def test_a_registry_switches_only_to_completely_written_models(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     old, new = small_model(spark, 1, rank=2), small_model(spark, 5, rank=2)
