@@ -14,6 +14,12 @@ from pyspark.sql import SparkSession
 from reelmill.cli import models, streams, tables
 from reelmill.errors import JobError
 
+# What a session needs to read and write Delta tables, besides the connector on its class path.
+_DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -24,6 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         SparkSession.builder.appName(f"reelmill {options.command}")
         .config("spark.ui.enabled", options.spark_ui)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .config(map=_DELTA_SETTINGS if getattr(options, "format", None) == "delta" else {})
         .getOrCreate()
     )
     try:

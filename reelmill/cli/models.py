@@ -26,7 +26,7 @@ from reelmill.jobs.chain import events_to_recommendations
 from reelmill.jobs.serving import Recommender, requests_for
 from reelmill.operators.requests import MOVIES_FOR_USER, SIMILAR_USERS, USERS_FOR_MOVIE
 from reelmill.schemas import REQUEST_SCHEMA
-from reelmill.sources.models import ModelRegistry, load_model
+from reelmill.sources.models import ModelRegistry, load_model, save_model
 from reelmill.sources.tables import read_table
 
 _ANSWER_ORDER = ("request_id", "rank")
@@ -83,8 +83,16 @@ def similar(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def popular(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the movies with the highest predicted rating for any user."""
-    return _recommender(spark, options).popular_movies(options.top_n).orderBy("rank")
+    """List the movies with the highest predicted rating for any user, or the highest mean."""
+    recommender = _recommender(spark, options)
+    if options.mean_of:
+        return recommender.popular_movies_by_mean(options.top_n, options.mean_of).orderBy("rank")
+    return recommender.popular_movies(options.top_n).orderBy("rank")
+
+
+def export_mllib(spark: SparkSession, options: Namespace) -> None:
+    """Save a model in a form that MLlib's ALSModel.load can open too."""
+    save_model(load_model(spark, options.model), options.output, for_mllib=True)
 
 
 def precompute(spark: SparkSession, options: Namespace) -> None:
@@ -144,7 +152,13 @@ COMMANDS = {
     recommend: [MODEL, CATALOG, _request_options],
     audience: [MODEL, CATALOG, _request_options],
     similar: [MODEL, _request_options],
-    popular: [MODEL, CATALOG, TOP_N],
+    popular: [
+        MODEL,
+        CATALOG,
+        TOP_N,
+        option("--mean-of", type=positive, help="rank by the mean over this many best users"),
+    ],
+    export_mllib: [MODEL, OUTPUT],
     precompute: [MODEL, OUTPUT, TOP_N],
     check_model: [MODEL, WATCH_TABLE, FORMAT],
     check_user: [option("ids", type=int, nargs="+"), MODEL, CATALOG, WATCH_TABLE, FORMAT, TOP_N],

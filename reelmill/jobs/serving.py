@@ -37,7 +37,7 @@ class Recommender:
     ) -> None:
         self.spark = spark
         self.model = load_model(spark, model_location)
-        self.catalog = read_catalog(spark, catalog_location)
+        self.catalog = checkpoint(read_catalog(spark, catalog_location))
 
     def movies_for_users(self, asked: DataFrame) -> DataFrame:
         """Answer the ``movies_for_user`` rows of a request table."""
@@ -57,6 +57,12 @@ class Recommender:
         score = F.bround("score", 2).alias("popularity_score")
         return popular.select("rank", "movie_id", "title", score)
 
+    def popular_movies_by_mean(self, n: int = 10, best_users: int = 10) -> DataFrame:
+        """The ``n`` movies with the highest mean score among their ``best_users``, titled."""
+        popular = recommend.popular_by_mean_score(self.model, n, best_users)
+        score = F.bround("mean_score", 2).alias("popularity_score")
+        return with_titles(popular, self.catalog).select("rank", "movie_id", "title", score)
+
     def precompute(self, output_folder: str, n: int = 10) -> DataFrame:
         """Write the ``recommendations`` table: one row per model user with an ordered list."""
         lists = recommend.recommendation_lists(self.model.users, self.model.movies, n)

@@ -7,6 +7,7 @@ that list. A request for a null or unknown id, or for fewer than one row, gets n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import union_all
 from reelmill.common.skew import salted_join
 from reelmill.functions.text import UNKNOWN_TITLE
 from reelmill.model import FactorModel
@@ -43,6 +44,16 @@ def users_like_users(requests: DataFrame, model: FactorModel) -> DataFrame:
     return answers.withColumnsRenamed({"match_id": "similar_user_id", "score": "similarity"})
 
 
+def answer_all(requests: DataFrame, model: FactorModel, catalog: DataFrame) -> DataFrame:
+    """The answers of all three kinds in one table. A column that a ``kind`` lacks is null."""
+    answers = {
+        MOVIES_FOR_USER: movies_for_users(requests, model, catalog),
+        USERS_FOR_MOVIE: users_for_movies(requests, model, catalog),
+        SIMILAR_USERS: users_like_users(requests, model),
+    }
+    return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in answers.items())
+
+
 def _answer(
     requests: DataFrame, kind: str, subject: str, vectors: DataFrame, candidates: DataFrame
 ) -> DataFrame:
@@ -55,10 +66,11 @@ def _answer(
         )
         .where(F.col("id").isNotNull() & (F.col("top_n") >= 1))
     )
-    queries = asked.groupBy("id").agg(F.max("top_n").alias("wanted")).join(vectors, "id")
+    lengths = asked.select("id", "top_n").distinct()
+    queries = lengths.groupBy("id").agg(F.max("top_n").alias("wanted")).join(vectors, "id")
     matches = top_matches(queries, candidates, neighbors=kind == SIMILAR_USERS)
-    return (
-        salted_join(asked, matches, ["id"], "inner")
-        .where(F.col("rank") <= F.col("top_n"))
-        .select("request_id", "rank", F.col("id").alias(subject), "match_id", "score")
+    # A list is cut once per length asked for, so that a request meets only the rows that it gets.
+    lists = lengths.join(matches, "id").where(F.col("rank") <= F.col("top_n"))
+    return salted_join(asked, lists, ["id", "top_n"], "inner").select(
+        "request_id", "rank", F.col("id").alias(subject), "match_id", "score"
     )

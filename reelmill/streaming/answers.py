@@ -1,4 +1,4 @@
-"""Answers a stream of requests for recommendations from whichever model is current.
+"""Answers a stream of requests of every kind from whichever model is current.
 
 Each micro-batch picks one published version and keeps to it, so a model can be retrained and
 published at any moment without a request failing or being answered from two models.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.common.scratch import checkpoint
-from reelmill.operators.requests import movies_for_users
+from reelmill.operators.requests import answer_all
 from reelmill.schemas import REQUEST_SCHEMA
 from reelmill.sources.messages import stream_table
 from reelmill.sources.models import ModelRegistry
@@ -18,8 +18,8 @@ from reelmill.streaming.runner import StreamOutput
 
 ANSWERS = TableSpec(
     "answers",
-    "request_id bigint, rank int, user_id bigint, movie_id bigint, title string, "
-    "predicted_rating double, model_version int",
+    "request_id bigint, kind string, rank int, user_id bigint, movie_id bigint, title string, "
+    "predicted_rating double, similar_user_id bigint, similarity double, model_version int",
 )
 
 
@@ -35,10 +35,11 @@ def start(
 
     def answer(batch: DataFrame, version: int) -> DataFrame:
         model_version = registry.current_version()
-        answers = movies_for_users(batch, registry.load(model_version), titles)
+        answers = answer_all(batch, registry.load(model_version), titles)
         return answers.withColumn("model_version", F.lit(model_version))
 
-    return [output.commit(stream_table(spark, requests, REQUEST_SCHEMA), {ANSWERS: answer})]
+    asked = stream_table(spark, requests, REQUEST_SCHEMA)
+    return [output.commit(asked, {ANSWERS: answer}, has_state=False)]
 
 
 def read(spark: SparkSession, output: StreamOutput) -> DataFrame:

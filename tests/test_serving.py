@@ -1,19 +1,25 @@
 """Serving from a saved model, also while it is being replaced."""
 
+import json
+
 import pytest
 
+from reelmill.common.frames import union_all
 from reelmill.errors import InvalidInputError, MissingInputError
 from reelmill.jobs.serving import Recommender, requests_for
-from reelmill.jobs.training import retrain_and_publish
+from reelmill.jobs.training import publish_retrained, retrain_and_publish, take_snapshot
 from reelmill.model import FactorModel
-from reelmill.operators import recommend
-from reelmill.operators.requests import MOVIES_FOR_USER, movies_for_users
+from reelmill.operators import recommend, requests
+from reelmill.operators.requests import MOVIES_FOR_USER, SIMILAR_USERS, USERS_FOR_MOVIE
 from reelmill.plans.inputs import DataFolder
+from reelmill.plans.sql import statement
 from reelmill.schemas import WATCHES
+from reelmill.sources.messages import MessageFolder
 from reelmill.sources.models import ModelRegistry
-from reelmill.streaming import answers
-from reelmill.streaming.runner import catch_up, new_output
-from tests.comparison import rows_of, select
+from reelmill.sources.tables import literal_table, table_path
+from reelmill.streaming import answers, ingest
+from reelmill.streaming.runner import catch_up, new_output, supervise
+from tests.comparison import connect, rows_of, select
 from tests.made_up import HOT_USER
 
 
@@ -54,7 +60,8 @@ def test_popularity_in_a_model_without_users(spark, odd_dir):
 def test_each_request_is_answered_by_one_model_across_a_switch(spark, odd_dir, tmp_path):
     data, output = DataFolder(spark, odd_dir), new_output(spark, "100 milliseconds")
     registry, inbox = ModelRegistry(spark, str(tmp_path / "models")), str(tmp_path / "inbox")
-    asked = requests_for(spark, MOVIES_FOR_USER, [HOT_USER, 1])
+    subjects = {MOVIES_FOR_USER: [HOT_USER, 1], USERS_FOR_MOVIE: [3], SIMILAR_USERS: [HOT_USER, 1]}
+    asked = union_all(requests_for(spark, kind, ids) for kind, ids in subjects.items())
     registry.publish(data.model())
     asked.write.parquet(inbox)
     (service,) = answers.start(spark, inbox, output, registry, data.catalog())
@@ -68,9 +75,36 @@ def test_each_request_is_answered_by_one_model_across_a_switch(spark, odd_dir, t
     # The old model does not know user 1, and the new one does.
     for version, n_rows in ((0, 10), (1, 20)):
         given = answers.read(spark, output).where(f"model_version = {version}")
-        expected = rows_of(movies_for_users(asked, registry.load(version), data.catalog()))
-        assert rows_of(given.drop("model_version")) == expected
-        assert len(expected) == n_rows
+        model = registry.load(version)
+        expected = {
+            MOVIES_FOR_USER: (requests.movies_for_users(asked, model, data.catalog()), n_rows),
+            USERS_FOR_MOVIE: (requests.users_for_movies(asked, model, data.catalog()), 10),
+            SIMILAR_USERS: (requests.users_like_users(asked, model), n_rows // 2),
+        }
+        for kind, (answer, length) in expected.items():
+            of_kind = rows_of(given.where(given.kind == kind).select(answer.columns))
+            assert of_kind == rows_of(answer)
+            assert len(of_kind) == length
+
+
+def test_watches_that_arrive_after_the_snapshot_are_stored_but_not_trained_on(
+    spark, odd_dir, tmp_path
+):
+    broker, output = MessageFolder(str(tmp_path / "messages")), new_output(spark)
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    registry.publish(DataFolder(spark, odd_dir).model())
+
+    def ingest_watch_by(user):
+        message = (WATCHES.name, json.dumps({"user_id": user, "movie_id": "2"}))
+        broker.publish(literal_table(spark, "topic string, payload string", [message]))
+        supervise(ingest.start(spark, broker, output))
+
+    ingest_watch_by("501")
+    snapshot = take_snapshot(spark, [table_path(output.tables, WATCHES.table)])
+    ingest_watch_by("502")
+    retrained = registry.load(publish_retrained(registry, snapshot))
+    assert rows_of(retrained.users.select("id")) == [(501,)]
+    assert rows_of(ingest.read(spark, output).select("user_id")) == [("501",), ("502",)]
 
 
 def test_retraining_on_nothing_keeps_the_current_model(spark, odd_dir, empty_dir, tmp_path):
@@ -79,3 +113,12 @@ def test_retraining_on_nothing_keeps_the_current_model(spark, odd_dir, empty_dir
     with pytest.raises(InvalidInputError, match="current model stays"):
         retrain_and_publish(registry, [DataFolder(spark, empty_dir).path(WATCHES.table)])
     assert registry.versions() == [0]
+
+
+def test_popularity_by_mean_score_is_served_with_titles(spark, odd_dir):
+    expected = connect(odd_dir).sql(statement("popular_movies_mean_score")).fetchall()
+    served = rows_of(Recommender(spark, odd_dir).popular_movies_by_mean())
+    assert served == [
+        (rank, movie, f"Movie {movie}", pytest.approx(mean, abs=0.00501))
+        for rank, movie, mean in sorted(expected)
+    ]
