@@ -24,7 +24,7 @@ _BACKLOG = location("--messages", "folder of Parquet message files")
 
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load the four text exports into the ratings, movies and titles tables."""
+    """Load the four text exports into the ratings, movies, catalog and titles tables."""
     return loading.load_all(spark, options.input, options.output)
 
 
@@ -73,7 +73,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def archive(spark: SparkSession, options: Namespace) -> None:
-    """Add complete days of watch messages to the versioned archive, one version per day."""
+    """Add the watch messages that the versioned archive lacks, one version per day."""
     table = maintenance.archive_by_day(MessageFolder(options.messages).read(spark), options.output)
     print(f"The archive has {len(table.versions())} versions")
 

@@ -27,15 +27,22 @@ class CatalogReport:
 def load_all(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Write the ``ratings``, ``movies`` and ``titles`` tables, and profile them as read back.
 
-    All four exports are looked for first, so a missing one leaves the earlier tables untouched.
+    The ``catalog`` that titles are looked up in is written too. All four exports are looked for
+    first, so a missing one leaves the earlier tables untouched.
     """
     paths = {export: files.child(input_folder, export.file_name) for export in exports.EXPORTS}
     for export, path in paths.items():
         files.require(spark, path, f"{export.file_name} export")
     register = paths[exports.TITLE_BASICS], paths[exports.TITLE_RATINGS]
+
+    def load_movies_and_catalog() -> DataFrame:
+        lines = checkpoint(read_export(spark, paths[exports.MOVIES], exports.MOVIES))
+        write_table(catalog.build_catalog(lines), output_folder, "catalog")
+        return _write_movies(lines, output_folder)
+
     loads = {
         "ratings": lambda: load_ratings(spark, paths[exports.RATINGS], output_folder),
-        "movies": lambda: load_movies(spark, paths[exports.MOVIES], output_folder),
+        "movies": load_movies_and_catalog,
         "titles": lambda: load_titles(spark, *register, output_folder),
     }
     return text_profile(dict(zip(loads, side_by_side(spark, loads.values()), strict=True)))
@@ -48,9 +55,8 @@ def load_ratings(spark: SparkSession, export_path: str, output_folder: str) -> D
 
 
 def load_movies(spark: SparkSession, export_path: str, output_folder: str) -> DataFrame:
-    """Write the ``movies`` table: one row per data line, every value as text."""
-    lines = read_export(spark, export_path, exports.MOVIES, numbered=False)
-    return write_table(lines.select(*exports.MOVIES.fields), output_folder, "movies")
+    """Write the ``movies`` table: one row per data line, in their order, every value as text."""
+    return _write_movies(read_export(spark, export_path, exports.MOVIES), output_folder)
 
 
 def load_titles(
@@ -107,3 +113,9 @@ def validate_ratings(spark: SparkSession, export_path: str, output_folder: str)
     write_table(ratings.rejected_lines(typed), output_folder, "rejected_ratings")
     current = write_table(ratings.current_ratings(typed), output_folder, "current_ratings")
     return ratings.line_statuses(typed, current)
+
+
+def _write_movies(lines: DataFrame, output_folder: str) -> DataFrame:
+    """A sorted table's files are numbered in order, which is how ``read_movies`` finds it again."""
+    in_order = lines.orderBy("line_no").select(*exports.MOVIES.fields)
+    return write_table(in_order, output_folder, "movies")

@@ -78,19 +78,20 @@ def backfill(table: VersionedTable, messages: DataFrame) -> int | None:
 def archive_by_day(messages: DataFrame, folder: str) -> VersionedTable:
     """Append the watch messages to ``watch_archive``, one commit per UTC day of arrival.
 
-    Days up to the last one archived are passed over, so an interrupted run can be repeated. Pass
-    only days that are complete.
+    Watches that the archive already holds are passed over, copy for copy. So an interrupted run can
+    be repeated, and a day that was archived in part gets a further commit with the rest.
     """
     spark = messages.sparkSession
     table = WATCH_ARCHIVE.open(spark, folder)
     watches = (
         decode_messages(messages, [WATCHES])
         .select(*PAIR, F.col("time_text").alias("watch_time"), "kafka_timestamp", "event_time")
-        .withColumn("day", utc_day("kafka_timestamp"))
     )
     if table.versions():
-        last_day = table.read().agg(utc_day(F.max("kafka_timestamp"))).first()[0]
-        watches = watches.where(F.col("day") > last_day)
+        oldest = messages.agg(F.min(F.unix_micros("kafka_timestamp"))).first()[0]
+        since = F.col("kafka_timestamp") >= F.timestamp_micros(F.lit(oldest))
+        watches = watches.exceptAll(table.read().where(since).select(watches.columns))
+    watches = watches.withColumn("day", utc_day("kafka_timestamp"))
     # Sorting the days apart once lets each commit read its own rows instead of all messages.
     by_day = write_table(watches, new_folder(spark, "archive"), "watches", partition_by=["day"])
     for day in _distinct_dates(by_day.select("day")):

@@ -109,3 +109,17 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark, odd_dir):
     assert len(set(sample) & set(rows_of(titled_lines(movies)))) == 10
     assert rows_of(sample_titles(movies.repartition(7))) == sample
     assert rows_of(sample_titles(movies, seed=1)) != sample
+
+
+def test_the_last_line_of_an_export_in_files_of_unequal_size_gives_the_title(spark, tmp_path):
+    folder = tmp_path / "exports"
+    (folder / "movies.dat").mkdir(parents=True)
+    for name in ("ratings.dat", "title.basics.tsv", "title.ratings.tsv"):
+        (folder / name).write_text("")
+    others = "".join(f"{movie}::Other::Drama\n" for movie in range(2, 500))
+    (folder / "movies.dat" / "a").write_text("1::Old::Drama\n")
+    (folder / "movies.dat" / "b").write_text(f"1::New::Drama\n{others}")
+    loading.load_all(spark, str(folder), str(tmp_path))
+    for table in ("movies", "catalog"):
+        catalog = loading.read_catalog(spark, f"{tmp_path}/{table}.parquet")
+        assert rows_of(catalog.where("movie_id = 1").select("title")) == [("New",)]

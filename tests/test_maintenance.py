@@ -68,3 +68,14 @@ def test_replayed_events_are_ingested_unchanged(spark, odd_dir, tmp_path):
         columns = ["user_id", "movie_id", *topic.extra_fields, "event_time"]
         ingested = output.read(spark, topic.table, topic.table_schema)
         assert rows_of(ingested.select(columns)) == rows_of(events.union(events).select(columns))
+
+
+def test_archiving_part_of_a_day_loses_nothing(spark, odd_dir, tmp_path):
+    messages = DataFolder(spark, odd_dir).messages()
+    at_once = maintenance.archive_by_day(messages, str(tmp_path / "at once"))
+    for part in (messages.where("offset_no % 2 = 0"), messages):
+        in_parts = maintenance.archive_by_day(part, str(tmp_path / "in parts"))
+    assert in_parts.read().count() == at_once.read().count()
+    assert at_once.read().exceptAll(in_parts.read()).isEmpty()
+    versions = in_parts.versions()
+    assert maintenance.archive_by_day(messages, str(tmp_path / "in parts")).versions() == versions
