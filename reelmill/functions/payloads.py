@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
-_END_MARK = "end of payload"
+# From the end of the last match: whole strings and anything that starts no number, then a number.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_JSON_NUMBER})'
 
 
 @cache
@@ -41,21 +42,27 @@ def _parse_object(payload: Column, fields: tuple[str, ...]) -> Column:
 
     ``from_json`` alone stops reading at the first closing brace, and so accepts trailing garbage
     or two bodies glued together. The payload is therefore parsed as the first element of an array
-    whose second element must be an end mark. Bare numbers are quoted first, because the parser
-    would otherwise respell them: ``12345678.0`` as ``1.2345678E7``, which is no valid id.
+    whose second element must be an end mark: the payload's own hash, which it cannot contain.
+
+    The parser also respells numbers: ``12345678.0`` as ``1.2345678E7``, which is no valid id. A
+    field that is a number is therefore taken from a second parse, in which all numbers are quoted.
     """
-    bare_number = rf'("(?:{"|".join(fields)})"\s*:\s*)({_JSON_NUMBER})'
-    framed = F.concat(
-        F.lit("["),
-        F.regexp_replace(payload, bare_number, '$1"$2"'),
-        F.lit(f',{{"{fields[0]}":"{_END_MARK}"}}]'),
-    )
     schema = f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>"
+    mark = F.sha2(payload, 256)
+
+    def parse(text: Column) -> Column:
+        framed = F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":"'), mark, F.lit('"}]'))
+        return F.from_json(framed, schema, _STRICT_JSON)
 
-    def texts(parsed: Column) -> Column:
-        body, last = F.get(parsed, 0), F.get(parsed, 1)
-        is_whole = (F.size(parsed) == 2) & body.isNotNull() & (last[fields[0]] == _END_MARK)
-        return F.when(is_whole, F.array(*(body[field] for field in fields)))
+    def texts(parses: Column) -> Column:
+        body, last, quoted = F.get(parses[0], 0), F.get(parses[0], 1), F.get(parses[1], 0)
+        is_whole = (F.size(parses[0]) == 2) & body.isNotNull() & (last[fields[0]] == mark)
+        values = (
+            F.when(body[field].rlike(r"\A[\[{]"), body[field]).otherwise(quoted[field])
+            for field in fields
+        )
+        return F.when(is_whole, F.array(*values))
 
+    spellings = F.array(payload, F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"'))
     # Passing the result through a one-element array lets it be used many times but parsed once.
-    return F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), texts)[0]
+    return F.transform(F.array(F.transform(spellings, parse)), texts)[0]

@@ -40,6 +40,10 @@ PAYLOADS = {
     '{"a": true, "b": [1,2]}': ["true", "[1,2]"],
     '{"a": "1", "b": "2", "a": "3", "b": null}': ["3", None],
     '{"A": "1"}': [None, None],
+    '{"a": {"b": 5}, "b": [{"a": 1}]}': ['{"b":5}', '[{"a":1}]'],
+    r'{"\u0061": 12345678.0, "b": "\\", "c": 1}': ["12345678.0", "\\"],
+    '{"b": "' + r"\n7" * 20_000 + '", "a": 1e999}': ["1e999", "\n7" * 20_000],
+    '{"a": "1"},{"a":"end of payload"}] junk': None,
     **dict.fromkeys([None, "", " ", "null", "5", '"a"', "[]", '[{"a": "1"}]', "{'a': '1'}"]),
     **dict.fromkeys(['{"a": "1", "b": "2"', '{"a": "1"} x', '{"a": "1"},{"a": "2"}']),
     **dict.fromkeys(['{"a": "1"}]', '{"a": "1"}{"a": "2"}']),
