@@ -1,10 +1,12 @@
 """Star ratings: from exported text to each user's current rating of a movie."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.common.frames import with_computed
+from reelmill.common.medians import medians
 from reelmill.common.ranking import latest_per_key, number_rows
+from reelmill.common.scratch import checkpoint
 from reelmill.common.skew import salted_join
 from reelmill.functions.ids import parse_id
 from reelmill.functions.text import parse_decimal, parse_digits
@@ -63,28 +65,17 @@ def line_statuses(typed: DataFrame, current: DataFrame) -> DataFrame:
 def movie_statistics(ratings: DataFrame) -> DataFrame:
     """Number, mean, exact median and sample standard deviation of each movie's ratings.
 
-    All four come from a count per movie and star value, so the most rated movie is as cheap as any.
+    No task holds all ratings of a movie, nor all its distinct ones.
     """
-    rating, votes, total = F.col("rating"), F.col("votes"), F.col("n_ratings")
-    movie = Window.partitionBy("movie_id")
-    histogram = (
-        ratings.groupBy("movie_id", "rating")
-        .agg(F.count("*").alias("votes"))
-        .withColumns(
-            {
-                "n_ratings": F.sum(votes).over(movie),
-                "mean_rating": F.sum(votes * rating).over(movie) / F.sum(votes).over(movie),
-                "votes_so_far": F.sum(votes).over(movie.orderBy("rating")),
-            }
-        )
+    stars = checkpoint(ratings.select("movie_id", "rating"))
+    moments = stars.groupBy("movie_id").agg(
+        F.count("*").alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"),
+        F.stddev_samp("rating").alias("stddev_rating"),
     )
-    lower_middle = F.min(F.when(F.col("votes_so_far") * 2 >= total, rating))
-    upper_middle = F.min(F.when(F.col("votes_so_far") * 2 > total, rating))
-    squares = F.sum(votes * (rating - F.col("mean_rating")) ** 2)
-    spread = F.when(F.count("*") > 1, squares).otherwise(0.0)
-    return histogram.groupBy("movie_id", "n_ratings", "mean_rating").agg(
-        ((lower_middle + upper_middle) / 2).alias("median_rating"),
-        F.sqrt(F.try_divide(spread, total - 1)).alias("stddev_rating"),
+    median = F.col("median").alias("median_rating")
+    return moments.join(medians(stars, "movie_id", "rating"), "movie_id").select(
+        "movie_id", "n_ratings", "mean_rating", median, "stddev_rating"
     )
 
 

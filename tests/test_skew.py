@@ -1,11 +1,14 @@
 """Joins and row numbers must be right, and balanced, when one key holds a third of the rows."""
 
+import statistics
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelmill.common import skew
+from reelmill.common import medians, skew
 from reelmill.common.ranking import number_rows
+from reelmill.operators.ratings import movie_statistics
 from reelmill.sources.tables import literal_table
 from tests.comparison import physical_plan, rows_of
 
@@ -78,3 +81,18 @@ def test_row_numbers_equal_a_window_without_gathering_a_group(facts, group):
     window = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     assert rows_of(numbered) == rows_of(facts.withColumn("number", window))
     assert largest_share(numbered) < 1 / 6
+
+
+def test_the_median_of_a_movie_with_many_distinct_ratings_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(medians, "BUCKETS", 16)
+    stars = {
+        1: [0.5 + 4.5 * (step / 2_000) ** 5 for step in range(2_000)],
+        2: [3.3] * 7,
+        3: [1.0, 3.0, 3.0000000000000004, 5.0],
+        4: [2.5],
+    }
+    rows = [(movie, rating) for movie, ratings in stars.items() for rating in ratings]
+    result = movie_statistics(literal_table(spark, "movie_id bigint, rating double", rows))
+    expected = [(movie, statistics.median(ratings)) for movie, ratings in stars.items()]
+    assert rows_of(result.select("movie_id", "median_rating")) == expected
+    assert rows_of(result.where("movie_id IN (2, 4)").select("stddev_rating")) == [(None,), (0.0,)]
