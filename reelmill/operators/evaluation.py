@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmill.common.frames import union_all
 from reelmill.common.ranking import top_rows
 from reelmill.common.scratch import checkpoint
-from reelmill.common.skew import lookup
+from reelmill.common.skew import lookup, salted_join
 from reelmill.functions.vectors import dot
 from reelmill.model import FactorModel
 from reelmill.operators.interactions import PAIR, distinct_pairs, movie_viewers
@@ -36,8 +36,8 @@ def predict_events(events: DataFrame, model: FactorModel) -> DataFrame:
 
     The events are read several times: pass a cached batch or a table.
     """
-    users = checkpoint(_keyed(vectors_of(model, events), "user"))
-    with_users = lookup(events, users, ["user_id"])
+    users = _keyed(vectors_of(model, events), "user")
+    with_users = salted_join(events, users, ["user_id"], "left")
     return _with_prediction(with_users, model).select(*events.columns, "prediction")
 
 
