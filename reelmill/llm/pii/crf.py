@@ -51,7 +51,8 @@ def viterbi(chains: Chains, weights: Weights) -> np.ndarray:
         best[:, words] += (before[:, None] + transitions[:, :, None]).max(axis=0)
     tags = best.argmax(axis=0)
     for words in chains.steps(backward=True):
-        tags[words - 1] = (best.take(words - 1, axis=1) + transitions[:, tags[words]]).argmax(axis=0)
+        before = best.take(words - 1, axis=1)
+        tags[words - 1] = (before + transitions[:, tags[words]]).argmax(axis=0)
     return tags
 
 

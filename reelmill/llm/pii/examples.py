@@ -58,7 +58,8 @@ HARMLESS_FORMS = (
     *("the street", "^~ Road", "name ~", "contact ~", "call ~", "born ~", "miss ~", "dr ~"),
     *("Dear ~", "phone. ^~", "name. ^~", "Tel ~", "^^ ^^-^^ #.#", "^~ ^~, ^~ #.#"),
     # Headlines, shouting, lists and tables of figures.
-    *(" ".join([word] * 40) for word in ("^~", "^^^^ ^", "^~.", "^~,", "####", "###")),
+    *(" ".join([word] * 40) for word in ("^~", "^~.", "^~,", "^~-^~", "^^^^", "^^^^.", "^^^^.!!")),
+    *(" ".join([word] * 40) for word in ("~", "~.~", "##", "###", "####")),
 )
 
 _LINES_PER_FORM = 16

@@ -74,8 +74,8 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 5_000) -> Tagger:
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``personal_data``: spans of ``kind``, ``start`` and ``end`` (code points, end exclusive).
 
-    First come those of the patterns, by kind as in ``PATTERN_KINDS`` and then by start. The tagger's
-    follow likewise, except any that lies within a span of the patterns.
+    First come those of the patterns, by kind as in ``PATTERN_KINDS`` and then by start. The
+    tagger's follow likewise, except any that lies within a span of the patterns.
 
     Spans depend on the text alone, so repeated rows get the same. Null and empty texts have none.
     """
