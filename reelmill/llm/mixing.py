@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.common.skew import lookup
+from reelmill.errors import InvalidInputError
 from reelmill.llm.frames import annotate, document_key, store, unused_name
 from reelmill.llm.text import WORD, indices, whole_text
 
 LEVELS = ("domain", "lang", "source")
+# The tree, unlike the documents, is worked out in one task. A larger one is refused.
+MAX_LEAVES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -59,9 +62,9 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     """The mixture: a row for each use of a document, with ``domain``, ``n_tokens`` and ``epoch``.
 
     ``docs`` also needs ``lang`` and ``source``, in which null is a name like any other. ``tokens``
-    is a document's length, by default in words. Documents stay whole: one is used if its middle lies
-    within the prefix, so each leaf is within half a document of its budget. If the whole corpus
-    cannot supply the budget, every weighted document is used ``max_epochs`` times.
+    is a document's length, by default in words. Documents stay whole: one is used if its middle
+    lies within the prefix, so each leaf is within half a document of its budget. If the whole
+    corpus cannot supply the budget, every weighted document is used ``max_epochs`` times.
 
     Documents without tokens, such as null and empty texts, are never used. Repeated rows all count
     and are used together. The choice depends on the rows and the seed, not on their partitioning.
@@ -87,7 +90,7 @@ def select(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> Dat
 
 
 def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``budget`` to one row per ``domain``, ``lang`` and ``source`` with its token ``supply``."""
+    """Add ``budget`` to one row per ``domain``, ``lang`` and ``source`` with its ``supply``."""
     weights = {
         level: _look_up(recipe.weights(level), level, recipe.default_weight).cast("double")
         for level in LEVELS
@@ -123,6 +126,8 @@ def _plan(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
         "document_lengths",
     ).where(F.col("tokens") > 0)
     leaves = lengths.groupBy("leaf").agg(F.sum("tokens").alias("supply"), F.count("*").alias("n"))
+    if not leaves.offset(MAX_LEAVES).isEmpty():
+        raise InvalidInputError(f"Over {MAX_LEAVES} leaves in the mixing tree; group the sources")
     budgets = store(allocate(leaves.select("*", "leaf.*"), recipe).drop(*LEVELS), "leaf_budgets")
     uses = _uses(lookup(lengths, budgets, ["leaf"], "inner"), recipe.seed)
     return uses.select("key", "leaf.domain", "n_tokens", "uses")

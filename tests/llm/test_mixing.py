@@ -7,6 +7,8 @@ from random import Random
 
 import pytest
 
+from reelmill.errors import InvalidInputError
+from reelmill.llm import mixing
 from reelmill.llm.mixing import LEVELS, Recipe, allocate, mix
 from reelmill.sources.tables import literal_table
 from tests.comparison import rows_of
@@ -34,7 +36,7 @@ def by_bisection(leaves, budget, recipe, depth=0):
         middle = (low + high) / 2
         low, high = (middle, high) if sum(shares(middle)) < budget else (low, middle)
     parts = zip(children.values(), shares(high))
-    return [each for below, share in parts for each in by_bisection(below, share, recipe, depth + 1)]
+    return [n for below, share in parts for n in by_bisection(below, share, recipe, depth + 1)]
 
 
 def test_a_shortage_goes_to_siblings_before_it_leaves_the_branch(spark):
@@ -90,3 +92,10 @@ def test_nulls_are_names_and_repeated_rows_go_together(spark):
 def test_impossible_recipes_are_refused(mistake):
     with pytest.raises(ValueError):
         Recipe(**mistake)
+
+
+def test_a_tree_that_is_too_large_for_one_task_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_LEAVES", 1)
+    docs = literal_table(spark, DOCUMENTS, [(1, "a", "en", "x"), (2, "b", "en", "y")])
+    with pytest.raises(InvalidInputError, match="group the sources"):
+        mix(docs, Recipe())
