@@ -88,8 +88,9 @@ def scan_secrets(
 
     An entry has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``role`` and
     ``linked``. A part is linked if its scope has a complementary one at most ``max_gap`` characters
-    away: a secret complements an identifier or an endpoint, and the reverse. Strong parts are always
-    listed, weak ones only if linked. Entries are ordered by start, and ties as ``parts`` are.
+    away: a secret complements an identifier or an endpoint, and the reverse. Strong parts are
+    always listed, weak ones only if linked. Entries are ordered by start, and ties as ``parts``
+    are.
 
     Null and empty texts have no entries. Ids play no part, and repeated rows get the same result.
     """

@@ -6,7 +6,7 @@
 3. Where a bucket's other nodes still lie in several components, those outside its heaviest
    component are compared with all the rest, in tiles of bounded size.
 
-So the components are those that comparing all pairs in every bucket would give. No bucket is capped.
+So no bucket is capped, and the components are those of comparing all pairs in every bucket.
 """
 
 from pyspark.sql import DataFrame

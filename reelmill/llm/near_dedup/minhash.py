@@ -50,7 +50,7 @@ class Similarity:
 
 
 def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace ``text`` by ``n_shingles``, a 128-bit ``digest`` of its set, and its ``signature``."""
+    """Replace ``text`` by ``n_shingles``, a 128-bit ``digest`` of its set, and ``signature``."""
     n_hashes = math.prod(similarity.banding)
     factors, addends = np.random.default_rng(0).integers(2**32, size=(2, n_hashes), dtype=np.uint32)
 

@@ -1,9 +1,9 @@
 """Verifying candidates tile by tile, without a row for each pair.
 
 A tile is a small set of seats. A seat has its ``tile``, the ``node`` that sits there, the node's
-component so far as ``label``, and whether it is on the ``left``, on the ``right`` or both. Left seats
-are compared with right seats of other components. Where the tile has a ``band``, a pair that already
-met in an earlier band is left to that one.
+component so far as ``label``, and whether it is on the ``left``, on the ``right`` or both. Left
+seats are compared with right seats of other components. Where the tile has a ``band``, a pair that
+already met in an earlier band is left to that one.
 
 Tiles are visited twice: with signatures alone, and then with the texts of the seats that passed.
 """
@@ -49,7 +49,7 @@ def _per_tile(
     visit: Callable[[Tile], Iterable[dict]],
     schema: StructType,
 ) -> DataFrame:
-    """Most tiles have two seats, so they are streamed in sorted order rather than sent one by one."""
+    """Most tiles have two seats, so they are streamed in order rather than sent one by one."""
     arrow_schema = to_arrow_schema(schema)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

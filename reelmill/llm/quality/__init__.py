@@ -1,4 +1,4 @@
-"""Quality filtering by weak supervision: rules vote, and their accuracies are learned unlabelled."""
+"""Quality filtering by weak supervision: rules vote, and are weighed by how well they agree."""
 
 from reelmill.llm.quality.rules import RULES, Rule
 from reelmill.llm.quality.scoring import drop_low_quality, score_quality

@@ -70,7 +70,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the pattern kinds, and all spans."""
+    """Each document's personal data: counts and a digest of the pattern kinds, and all spans."""
     found = F.col("personal_data")
     certain = F.filter(found, lambda span: span["kind"].isin(*pii.PATTERN_KINDS))
     tagger = pii.fit_tagger(pii.seed_examples(spark))
@@ -94,7 +94,7 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of texts that are linked by sharing 85% of their runs of three words."""
+    """Each document's group of texts, linked by sharing 85% of their runs of three words."""
     similarity = near_dedup.Similarity(shingle_words=3, percent=85)
     marked = near_dedup.mark_near_copies(documents(spark, folder), similarity)
     return marked.select("doc_id", "n_shingles", "component_id", "kept")

@@ -41,8 +41,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 3_000)
     id. Thresholds are calibrated on a third of them, with dictionaries that have not seen it; the
     final dictionaries use all.
 
-    Labels with a null id or value are ignored, and an id with both labels is toxic. Of several texts
-    under one id the greatest is used. Without examples of both classes every text scores 0.
+    Labels with a null id or value are ignored, and an id with both labels is toxic. Of several
+    texts under one id the greatest is used. Without examples of both classes every text scores 0.
     """
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marked = marks.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -90,8 +90,8 @@ def _spread(saved: Column) -> Column:
 def _thresholds(outcomes: Sequence[Row]) -> tuple[float, float]:
     """Thresholds from (toxic, spread, peak) of each calibration text.
 
-    That for the peak lies well above nearly all ordinary texts. That for the spread makes the fewest
-    mistakes, where each doubling away from the usual value counts as one more.
+    That for the peak lies well above nearly all ordinary texts. That for the spread makes the
+    fewest mistakes, where each doubling away from the usual value counts as one more.
     """
     labels, spread, peak = np.array(outcomes, float).reshape(-1, 3).T
     toxic = labels > 0

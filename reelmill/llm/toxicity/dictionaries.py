@@ -1,9 +1,9 @@
 """Training a Zstandard dictionary for each class of text, and compressing windows with both.
 
 Zstandard's own trainer fills a dictionary with the commonest segments of its samples. Toxic text is
-mostly ordinary words, so both dictionaries would hold those and differ only by chance. Here segments
-are built in the same way, from short overlapping fragments, but a fragment is valued by how much
-commoner it is in its own class than in the other.
+mostly ordinary words, so both dictionaries would hold those and differ only by chance. Here
+segments are built in the same way, from short overlapping fragments, but a fragment is valued by
+how much commoner it is in its own class than in the other.
 """
 
 from collections.abc import Iterator, Sequence

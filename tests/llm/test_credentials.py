@@ -46,7 +46,8 @@ def by_the_plain_patterns(text):
 
 
 def test_the_query_reports_what_the_plain_patterns_find(spark, corpus_with):
-    bits = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "0123456", "abcdef"]
+    bits = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "\n", "😀"]
+    bits += ["AKIA", "0123456", "abcdef"]
     chance = Random(0)
     jumbles = ["".join(chance.choices(bits, k=400)) for _ in range(60)]
     folder = corpus_with(*jumbles, "token=secret: abcdefghijklmnop", "f" * 100_000, *LINKS)

@@ -15,7 +15,7 @@ def test_the_query_equals_its_statement(spark, corpus_with):
 
 
 def test_null_ids_and_repeats_do_not_make_a_line_shared(spark):
-    rows = [(1, "own\nown\nmenu"), (1, "own\nown\nmenu"), (2, " MENU"), (None, "menu\nown"), (3, None)]
+    rows = [(1, "own\nown\nmenu")] * 2 + [(2, " MENU"), (None, "menu\nown"), (3, None)]
     assert rows_of(drop_shared_lines(documents(spark, rows), min_length=3)) == [
         (None, "own", 2, 1),
         (1, "own\nown\nmenu", 3, 0),

@@ -3,8 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.llm import credentials, exact_dedup, licenses, line_dedup, mixing, near_dedup, pii
-from reelmill.llm import quality, queries, toxicity
+from reelmill.llm import (
+    credentials,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    pii,
+    quality,
+    queries,
+    toxicity,
+)
 from reelmill.sources.tables import literal_table
 from tests.comparison import physical_plan, rows_of
 from tests.llm.made_up import prose

@@ -23,7 +23,10 @@ def test_each_stage_removes_what_it_should_from_all_that_it_gets(spark):
         45: prose(45, 30_000),
         None: prose(46, 200),
     }
-    rows = [(i, text, None if i == 3 else "en", None if i == 4 else "src0", None) for i, text in texts.items()]
+    rows = [
+        (doc_id, text, None if doc_id == 3 else "en", None if doc_id == 4 else "src0", None)
+        for doc_id, text in texts.items()
+    ]
     docs = literal_table(spark, SCHEMA, [*rows, rows[5]])
     docs = docs.withColumns({name: F.lit("mine") for name in ("kept", "key", "epoch", "domain")})
     columns, ids = docs.dtypes, {}

@@ -41,7 +41,7 @@ def test_counts_equal_those_made_by_hand(spark, corpus_with):
 def test_verdicts_agree_with_the_labels(spark, larger_sample_dir):
     labels = spark.read.parquet(f"{larger_sample_dir}/labels.parquet")
     verdicts = queries.quality_verdicts(spark, larger_sample_dir).where("NOT base_failed")
-    pairs = Counter(rows_of(verdicts.drop("quality").join(labels, "doc_id").select("quality", "kept")))
+    pairs = Counter(rows_of(verdicts.join(labels, "doc_id").select(labels.quality, "kept")))
     assert pairs[1, False] <= 0.01 * pairs[1, True]
     assert pairs[0, True] <= 0.05 * pairs[0, False]
 
