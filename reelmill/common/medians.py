@@ -13,8 +13,8 @@ def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Each ``key`` with the ``median`` of its finite, non-null values.
 
     Each of the two middle values is known by its ``place`` within a range. A pass counts the values
-    of that range in ``BUCKETS`` buckets and keeps the one that holds the place, until a single value
-    is left. The rows are read once per pass: pass a table or a checkpoint.
+    of that range in ``BUCKETS`` buckets and keeps the one that holds the place, until a single
+    value is left. The rows are read once per pass: pass a table or a checkpoint.
     """
     n = F.count("*")
     middles = F.array(F.floor((n + 1) / 2), F.floor(n / 2) + 1).alias("middles")

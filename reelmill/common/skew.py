@@ -73,8 +73,8 @@ def left_join_many(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -
     """A left join in which keys repeat, and may be hot, on either side.
 
     A fact that is copied to many tasks cannot be outer-joined there. It need not be: a key that is
-    hot among the partners has a match, so those keys get an inner join with the sides swapped. A side that
-    has to be measured is stored first, so each is computed once.
+    hot among the partners has a match, so those keys get an inner join with the sides swapped. A
+    side that has to be measured is stored first, so each is computed once.
     """
     partners = checkpoint(partners)
     if fits_broadcast(partners):

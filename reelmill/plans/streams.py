@@ -108,6 +108,7 @@ def _prepare(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataFold
     """The data, and a new output with partitions enough for its backlog and the given tables."""
     data = DataFolder(spark, data_dir)
     streamed = [data.backlog().path, *map(data.path, tables)]
-    needed = sum(files.size_in_bytes(spark, path) for path in streamed) // BACKLOG_BYTES_PER_PARTITION
+    size = sum(files.size_in_bytes(spark, path) for path in streamed)
+    needed = size // BACKLOG_BYTES_PER_PARTITION
     partitions = max(needed, spark.sparkContext.defaultParallelism)
     return data, replace(new_output(spark), partitions=partitions)

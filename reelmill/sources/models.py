@@ -61,7 +61,7 @@ def load_model(spark: SparkSession, location: str) -> FactorModel:
         movies = read_table(spark, table_path(location, _MOVIES), FACTOR_SCHEMA)
         return FactorModel(users, movies, settings, files.qualified(spark, location))
     if files.exists(spark, files.child(location, _MLLIB_USERS)):
-        log.warning("MLlib records only the rank; updates of %s will use default settings", location)
+        log.warning("MLlib records only the rank; updates of %s use default settings", location)
         fitted = ALSModel.load(location)
         users, movies = as_stored(fitted.userFactors), as_stored(fitted.itemFactors)
         return FactorModel(users, movies, {"rank": fitted.rank}, files.qualified(spark, location))

@@ -102,7 +102,7 @@ def _count_day_by_day(watches: DataFrame, output: StreamOutput, wait: str) -> St
 
 
 def _tallied(watches: DataFrame) -> DataFrame:
-    """One row per day of arrival, hour and movie. Its newest time moves the watermark as all would."""
+    """One row per day of arrival, hour and movie, with the newest time for the watermark."""
     hour = F.floor(F.unix_seconds("event_time") / HOUR_SECONDS).alias("hour")
     return (
         watches.groupBy(utc_day("kafka_timestamp").alias("day"), hour, "movie_id")

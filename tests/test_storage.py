@@ -142,7 +142,8 @@ def test_saving_over_an_mllib_model_leaves_nothing_of_it(spark, tmp_path):
 
     save_model(new, location)
     by_mllib = ALSModel.load(location)
-    for loaded in load_model(spark, location), FactorModel(by_mllib.userFactors, by_mllib.itemFactors):
+    as_tables = FactorModel(by_mllib.userFactors, by_mllib.itemFactors)
+    for loaded in load_model(spark, location), as_tables:
         assert rows_of(loaded.vectors()) == rows_of(new.vectors())
     assert by_mllib.rank == 3
     assert by_mllib.recommendForAllUsers(1).count() == new.users.count()
