@@ -14,7 +14,7 @@ from reelmill.llm.batches import portions
 from reelmill.llm.pii import crf, shapes
 from reelmill.llm.pii.examples import SPANS
 from reelmill.llm.pii.patterns import Span, pattern_spans
-from reelmill.llm.text import whole_text
+from reelmill.llm.text import decodable_text
 
 _PORTION_BYTES = 2**20
 
@@ -52,7 +52,7 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 5_000) -> Tagger:
     At most ``max_examples`` rows are used, chosen by a hash. A word belongs to a span that it
     touches. Null spans mean none, and a table without any gives a tagger that finds nothing.
     """
-    rows = labelled.select(whole_text().alias("text"), F.array_compact("spans").alias("spans"))
+    rows = labelled.select(decodable_text().alias("text"), F.array_compact("spans").alias("spans"))
     examples = rows.orderBy(F.xxhash64("text", "spans")).take(max_examples)
     joined, origins = _end_to_end([example.text for example in examples])
     spans = [
@@ -90,7 +90,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
                 found += map(_merged, map(pattern_spans, texts), tagger.spans(texts))
             yield pa.array(found, span_type)
 
-    return docs.withColumn("personal_data", find(whole_text()))
+    return docs.withColumn("personal_data", find(decodable_text()))
 
 
 def _end_to_end(texts: Sequence[str]) -> tuple[str, np.ndarray]:

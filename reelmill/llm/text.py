@@ -15,6 +15,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``whole_text`` for Python, which fails on bytes that are no UTF-8. They become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. Pure ASCII takes ``lower``, which is much faster."""
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
