@@ -33,11 +33,11 @@ SEQUENCE_TOKENS = 4096
 # The crawl (src0, and any source not named here) is held to a quarter in favour of curated sources.
 TRAINING_MIX = mixing.Recipe(
     domains={
-        **{f"src{number}": "reference" for number in range(1, 6)},
+        **{f"src{number}": "books" for number in range(1, 6)},
         **{f"src{number}": "news" for number in range(6, 13)},
         **{f"src{number}": "forums" for number in range(13, 20)},
     },
-    domain_weights={"web": 25, "reference": 30, "news": 25, "forums": 20},
+    domain_weights={"web": 25, "books": 30, "news": 25, "forums": 20},
     lang_weights={"en": 55, "de": 15, "fr": 15, "es": 15},
     max_epochs=2,
 )
