@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,12 @@ class Recommender:
     ) -> None:
         self.spark = spark
         self.model = load_model(spark, model_location)
-        self.catalog = checkpoint(read_catalog(spark, catalog_location))
+        self._catalog = read_catalog(spark, catalog_location)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The titles, built when an answer first needs them and then kept for all later ones."""
+        return checkpoint(self._catalog.select("movie_id", "title"))
 
     def movies_for_users(self, asked: DataFrame) -> DataFrame:
         """Answer the ``movies_for_user`` rows of a request table."""

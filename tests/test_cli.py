@@ -3,9 +3,13 @@
 import shlex
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 
 from reelmill.cli import build_parser, main
-from reelmill.sources.models import load_model
+from reelmill.model import FactorModel
+from reelmill.schemas import FACTOR_SCHEMA
+from reelmill.sources.models import load_model, save_model
+from reelmill.sources.tables import literal_table
 from tests.made_up import write_exports
 
 ONCE = "--output {work}/out --progress {work}/progress --once"
@@ -43,6 +47,7 @@ def test_from_exports_and_messages_to_recommendations(spark, run, tmp_path):
         (f"audience --model {{data}} {CATALOG} --ids 3", "Kiln 3, The"),
         (f"similar --model {{data}} {REQUESTS}", "similar_user_id"),
         ("popular --model {data} -n 1", "Movie "),
+        ("popular --model {data} --mean-of 3", "popularity_score"),
         (f"check-model --model {{data}} {WATCHES}", "), Movie "),
         (f"check-user 7 --model {{data}} {WATCHES}", "watch_count"),
         ("validate-ratings --ratings {data}/rating_lines.parquet --output {work}", "superseded"),
@@ -98,3 +103,10 @@ def test_empty_lists_are_refused(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["popular", "--model", "anywhere", "-n", "0"])
     assert "at least 1" in capsys.readouterr().err
+
+
+def test_an_exported_model_opens_in_mllib(spark, run, tmp_path):
+    vectors = literal_table(spark, FACTOR_SCHEMA, [(1, [0.5, 2.0])])
+    save_model(FactorModel(vectors, vectors), str(tmp_path / "model"))
+    run("export-mllib --model {work}/model --output {work}/exported")
+    assert ALSModel.load(str(tmp_path / "exported")).itemFactors.collect() == vectors.collect()
