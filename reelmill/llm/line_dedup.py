@@ -30,7 +30,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_length: int =
         occurrences.withColumn("doc_id", F.col("key.doc_id")),
         ["fingerprint"],
         [F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("owner")],
-        spread_by="doc_id",
+        spread_by="key",
         having=F.col("n_documents") >= min_documents,
     )
     losses = (
