@@ -45,7 +45,7 @@ def scan_licenses(
     candidates = _candidates(F.col("postings"), anchors)
     index = _constant([_index_entry(template) for template in templates], _TEMPLATES)
     checked = F.transform(candidates, lambda each: _verified(each, F.col("postings"), index))
-    found = F.sort_array(F.array_distinct(F.array_compact(checked)))
+    found = let(F.sort_array(F.array_compact(checked)), _without_repeats)
     return beside_carried(files.withColumn("licenses", found), ["n_words", "licenses"])
 
 
@@ -135,3 +135,8 @@ def _verified(candidate: Column, postings: Column, index: Column) -> Column:
 
     starts = F.sequence(candidate["start"] - slack, candidate["start"] + slack)
     return let(F.transform(starts, relative_to), entry)
+
+
+def _without_repeats(ordered: Column) -> Column:
+    """For a sorted array of structs, on which ``array_distinct`` would take quadratic time."""
+    return F.filter(ordered, lambda entry, i: ~entry.eqNullSafe(F.get(ordered, i - 1)))

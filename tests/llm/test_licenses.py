@@ -38,7 +38,7 @@ def test_the_query_finds_the_phrases_that_sliding_finds(spark, corpus_with):
         "CC_BY_NC cc by cc by nc, UNDER\nTHE (MIT) License; Apache License Version 2.0",
         "under the mit licenses, éunder the mit license, apache license version 20, cc by x nc",
         "mit license under the mit",
-        "cc by nc " * 3_000,
+        "cc by nc " * 30_000,
     )
     result = queries.license_labels(spark, folder)
     expected = [(doc_id, *by_sliding(text)) for doc_id, text in texts_in(folder).items()]
@@ -63,6 +63,7 @@ def test_notices_match_despite_edits_but_not_without_their_key_phrases(spark):
     scanned = scan_licenses(documents(spark, [*cases, *cases]), carry=["text"]).collect()
     assert len(scanned) == 2 * len(cases)
     for row in scanned:
+        assert len(set(row.licenses)) == len(row.licenses)
         assert sorted({entry.label for entry in row.licenses}) == cases[row.text]
 
 
