@@ -11,7 +11,7 @@ from reelmill.common.scratch import checkpoint
 from reelmill.operators import catalog, ratings, titles
 from reelmill.operators.monitoring import text_profile
 from reelmill.sources import exports
-from reelmill.sources.exports import read_export, split_fields
+from reelmill.sources.exports import read_export, read_ordered, split_fields
 from reelmill.sources.tables import literal_table, read_table, require_columns, write_table
 
 
@@ -36,7 +36,7 @@ def load_all(spark: SparkSession, input_folder: str, output_folder: str) -> Data
     register = paths[exports.TITLE_BASICS], paths[exports.TITLE_RATINGS]
 
     def load_movies_and_catalog() -> DataFrame:
-        lines = checkpoint(read_export(spark, paths[exports.MOVIES], exports.MOVIES))
+        lines = read_ordered(spark, paths[exports.MOVIES], exports.MOVIES)
         write_table(catalog.build_catalog(lines), output_folder, "catalog")
         return _write_movies(lines, output_folder)
 
@@ -56,7 +56,7 @@ def load_ratings(spark: SparkSession, export_path: str, output_folder: str) -> D
 
 def load_movies(spark: SparkSession, export_path: str, output_folder: str) -> DataFrame:
     """Write the ``movies`` table: one row per data line, in their order, every value as text."""
-    return _write_movies(read_export(spark, export_path, exports.MOVIES), output_folder)
+    return _write_movies(read_ordered(spark, export_path, exports.MOVIES), output_folder)
 
 
 def load_titles(
@@ -70,7 +70,7 @@ def load_titles(
 
 def load_catalog(spark: SparkSession, export_path: str, output_folder: str) -> DataFrame:
     """Write the ``catalog`` table that titles are looked up in: one entry per movie id."""
-    entries = catalog.build_catalog(read_export(spark, export_path, exports.MOVIES))
+    entries = catalog.build_catalog(read_ordered(spark, export_path, exports.MOVIES))
     return write_table(entries, output_folder, "catalog")
 
 

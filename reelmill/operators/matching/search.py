@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.common.frames import task_count
+from reelmill.common.frames import task_count, union_all
 from reelmill.common.ranking import top_per_group
 from reelmill.common.scratch import checkpoint
 from reelmill.functions.arrays import Batches, pack_lists
@@ -157,8 +157,12 @@ def _search(
     if excluded is not None:
         return _search_past(queries, candidates, excluded, cosine, radius_share)
     queries = checkpoint(queries)
-    n_queries, deepest = queries.agg(F.count("*"), F.max("wanted")).first()
-    n_candidates = candidates.count()
+    wanted = F.col("wanted")
+    n_queries, n_candidates, deepest = (
+        union_all([queries.select(wanted), candidates.select("id")])
+        .agg(F.count(wanted), F.count_if(wanted.isNull()), F.max(wanted))
+        .first()
+    )
     pairs = n_queries * n_candidates
     needs_cells = (
         radius_share < 1

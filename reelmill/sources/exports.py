@@ -76,6 +76,16 @@ def read_export(spark: SparkSession, path: str, export: Export, numbered: bool =
     return split_fields(lines, export)
 
 
+def read_ordered(spark: SparkSession, path: str, export: Export) -> DataFrame:
+    """Like ``read_export``, but ``line_no`` only sorts the lines, which saves counting them."""
+    if is_table(path):
+        return read_export(spark, path, export)
+    files.require(spark, path, f"{export.file_name} export")
+    placed = _place_lines(spark.read.schema("line_text string").text(path))
+    order = F.struct("file", "split", "place").alias("line_no")
+    return split_fields(placed.select(order, "line_text"), export)
+
+
 def is_table(path: str) -> bool:
     """Whether a path names a Parquet table rather than text."""
     return str(path).rstrip("/").endswith(".parquet")
@@ -101,16 +111,20 @@ def split_fields(lines: DataFrame, export: Export) -> DataFrame:
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` from the number of lines in all earlier file splits, without a sort."""
+def _place_lines(lines: DataFrame) -> DataFrame:
     placed = lines.select(
         "line_text",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
-    # Splits depend on the cluster's size at the time, so both readers below must share one scan.
-    placed = checkpoint(placed)
+    # Splits depend on the cluster's size at the time, so all readers must share one scan.
+    return checkpoint(placed)
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` from the number of lines in all earlier file splits, without a sort."""
+    placed = _place_lines(lines)
     lines_so_far = F.sum("n_lines").over(Window.orderBy("file", "split"))
     shifts = (
         placed.groupBy("file", "split")
