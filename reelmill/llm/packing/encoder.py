@@ -13,22 +13,26 @@ CACHE_BYTES = 80 * 2**20
 
 _ENCODED_AT_ONCE = 2_000
 _IDS = pa.list_(pa.uint32())
-_PROBE = " One two,  three\t4 5\n\n(six) 's\r\n"
+# A Latin word that may end a clause or a sentence.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PROBE = " One two,  THREE.\t4 5\n\n(six) 's Été.\r\n"
 
 
 class Encoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without added special tokens.
 
-    A tokenizer that drops white space encodes a text as it encodes its words. For such a one, the
-    ids of words are remembered in up to ``CACHE_BYTES``. Any other gets the texts as they are.
+    A tokenizer that drops white space and case, and parts words from punctuation, encodes a text as
+    it encodes its stems and marks. For such a one, their ids are remembered in up to
+    ``CACHE_BYTES``. Any other gets the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_PROBE, *_PROBE.split()]).to_pylist()
-        self._goes_by_words = whole == list(chain(*words))
+        parts = _stems_and_marks(pa.array(_PROBE.split())).to_pylist()
+        whole, *in_parts = self._encode([_PROBE, *parts]).to_pylist()
+        self._goes_by_words = whole == list(chain(*in_parts))
         self._cache = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -36,7 +40,10 @@ class Encoder:
         if not self._goes_by_words:
             return [ids.values.to_numpy() for ids in self._encode(texts.to_pylist())]
         words = split_words(texts)
-        per_word = self._word_ids(words.distinct.cast(pa.string())).take(words.codes)
+        parts = _stems_and_marks(words.distinct.cast(pa.string())).dictionary_encode()
+        per_part = self._word_ids(parts.dictionary).take(parts.indices)
+        per_distinct = pa.ListArray.from_arrays(per_part.offsets[::2], per_part.values)
+        per_word = per_distinct.take(words.codes)
         ids, bounds = per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds]
         return [ids[start:end] for start, end in pairwise(bounds)]
 
@@ -59,3 +66,12 @@ class Encoder:
             )
         )
         return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts per word: ``Word,`` gives ``word`` and ``,``; an odd word itself and nothing."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.utf8_rtrim(words, ".,"), words)
+    marks = pc.if_else(pc.equal(stems, words), "", pc.utf8_slice_codeunits(words, -1))
+    parts = pa.concat_arrays([pc.if_else(is_plain, pc.utf8_lower(stems), words), marks])
+    return parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel())

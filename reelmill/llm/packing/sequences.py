@@ -5,6 +5,7 @@ window unfilled, and bounds the tokens that a task holds.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +18,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelmill.llm.batches import portions
 from reelmill.llm.packing.encoder import Encoder
 from reelmill.llm.packing.sum_of_squares import place
-from reelmill.llm.text import whole_text
+from reelmill.llm.text import decodable_text
 
 SHARD_TOKENS = 2**22
 
 _PORTION_BYTES = 4 * 2**20
+_PIECES_PER_BATCH = 256
 _ID = np.dtype("<u4")
 _WINDOWS_PER_TASK = 2**32
 _PIECES = pa.schema(
@@ -52,7 +54,7 @@ def pack(
     """
     if capacity < 1 or min_gap < 1:
         raise ValueError("capacity and min_gap must be positive")
-    # A worker keeps a broadcast value between tasks, and with it the encoder and what it has cached.
+    # A worker keeps a broadcast value between tasks, and with it the encoder and its cache.
     shared = docs.sparkSession.sparkContext.broadcast(
         {"definition": Path(tokenizer_file).read_text(encoding="utf-8")}
     )
@@ -60,14 +62,15 @@ def pack(
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
+        documents = _tokenized(batches, shared.value["encoder"], end_id)
         first_window = TaskContext.get().partitionId() * _WINDOWS_PER_TASK
-        for shard in _shards(_tokenized(batches, shared.value["encoder"], end_id)):
-            pieces = _pack_shard(shard, first_window, capacity, min_gap)
-            first_window = int(pieces["sequence_id"].to_numpy().max()) + 1
-            yield pieces
+        pieces = _pieces(documents, first_window, capacity, min_gap)
+        while rows := list(islice(pieces, _PIECES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)
+        pa.default_memory_pool().release_unused()
 
     # Rows that come from a shuffle arrive in another order when their task is run again.
-    ordered = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    ordered = docs.select(F.col("doc_id").cast("bigint"), decodable_text().alias("text"))
     return ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
         pack_task, from_arrow_schema(_PIECES)
     )
@@ -111,14 +114,13 @@ def _shards(documents: Iterable[Document]) -> Iterator[list[Document]]:
         yield shard
 
 
-def _pack_shard(
-    shard: list[Document], first_window: int, capacity: int, min_gap: int
-) -> pa.RecordBatch:
-    rows = []
-    for document, start, length, window, offset in place(
-        [len(ids) for _, ids in shard], capacity, min_gap
-    ):
-        doc_id, ids = shard[document]
-        piece = ids[start : start + length].tobytes()
-        rows.append((doc_id, start, length, len(ids), first_window + window, offset, piece))
-    return pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)
+def _pieces(
+    documents: Iterable[Document], next_window: int, capacity: int, min_gap: int
+) -> Iterator[tuple]:
+    for shard in _shards(documents):
+        first_window, lengths = next_window, [len(ids) for _, ids in shard]
+        for document, start, length, window, offset in place(lengths, capacity, min_gap):
+            doc_id, ids = shard[document]
+            piece = ids[start : start + length].tobytes()
+            yield doc_id, start, length, len(ids), first_window + window, offset, piece
+            next_window = max(next_window, first_window + window + 1)

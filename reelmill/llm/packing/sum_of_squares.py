@@ -27,7 +27,8 @@ def place(lengths: Sequence[int], capacity: int, min_gap: int) -> Iterator[Piece
     """Place documents in the order given into windows, which are numbered from 0.
 
     A document is cut where it exceeds ``capacity``. Besides, no window is opened once all that
-    remains fits into the open gaps of ``min_gap`` or more: the last documents are cut to fill those.
+    remains fits into the open gaps of ``min_gap`` or more: the last documents are cut to fill
+    those.
     """
     counts = np.zeros(capacity + 1, np.int64)
     gaps = capacity - np.arange(capacity + 1)

@@ -77,3 +77,13 @@ def test_packing_ignores_other_columns(spark):
     cluttered = docs.withColumns({name: F.lit("mine") for name in (*CLASHES, "ids", "start")})
     assert rows_of(queries.training_pieces(cluttered)) == rows_of(queries.training_pieces(docs))
     assert rows_of(queries.training_pieces(docs.limit(0))) == []
+
+
+def test_bytes_that_are_no_text_are_read_as_replacement_characters(spark):
+    # Deliberately corrupted text, made up for the test.
+    broken, mended = (
+        spark.range(1).select(F.col("id").alias("doc_id"), F.lit(text).cast("string").alias("text"))
+        for text in (b"caf\xff a@example.org", "caf\ufffd a@example.org")
+    )
+    assert rows_of(queries.training_pieces(broken)) == rows_of(queries.training_pieces(mended))
+    assert tag(broken).select("personal_data").first()[0] == [("email", 5, 18)]
