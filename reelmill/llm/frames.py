@@ -45,7 +45,9 @@ def document_key(*also: Column) -> Column:
 
     As a struct it is never null, so documents without an id find their findings too.
     """
-    return F.struct("doc_id", F.xxhash64(whole_text(), *also).alias("tag")).alias("key")
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *also))
+    # This is the type of a stored key. A join would cast any other, and so shuffle the rows anew.
+    return key.cast("struct<doc_id: bigint, tag: bigint>").alias("key")
 
 
 def annotate(

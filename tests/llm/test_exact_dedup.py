@@ -1,11 +1,13 @@
 """Exact duplicates."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from reelmill.llm import exact_dedup, queries
-from reelmill.llm.frames import with_totals
+from reelmill.llm.frames import document_key, once_without, store, with_totals
 from reelmill.llm.sql import statement
-from tests.comparison import assert_result, rows_of
+from tests.comparison import assert_result, physical_plan, rows_of
 from tests.llm.made_up import documents, prose
 
 
@@ -44,3 +46,10 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(per_task) == 3_000
     assert max(per_task) < 1_100
+
+
+def test_removing_documents_shuffles_their_texts_once(spark):
+    docs = store(documents(spark, ["a", "b"]), "documents")
+    dropped = store(docs.select(document_key()), "dropped").hint("merge")
+    shuffled = re.findall(r"\) Exchange\n(.*)", physical_plan(once_without(docs, dropped)))
+    assert sum("text#" in columns for columns in shuffled) == 1
