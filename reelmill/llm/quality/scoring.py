@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.frames import beside_carried, store
+from reelmill.llm.frames import beside_carried, document_key, store, unused_name
 from reelmill.llm.quality import label_model, signals
 from reelmill.llm.quality.rules import RULES, Rule
 
@@ -30,20 +30,6 @@ def score_quality(
 
     Ids play no part. Repeated rows all count in the fit and get the same verdict.
     """
-    judged = _judge(docs, rules, min_probability, carry)
-    return beside_carried(judged, judged.drop("carried").columns)
-
-
-def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
-) -> DataFrame:
-    """The rows that ``score_quality`` keeps, unchanged. The texts are not shuffled."""
-    return _judge(docs, rules, min_probability, docs.columns).where("kept").select("carried.*")
-
-
-def _judge(
-    docs: DataFrame, rules: Sequence[Rule], min_probability: float, carry: Sequence[str]
-) -> DataFrame:
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give 1 to {MAX_RULES} rules, not {len(rules)}")
     measured = store(signals.measure(docs, carry), "quality_signals")
@@ -52,6 +38,17 @@ def _judge(
     quality = label_model.fit(histogram, len(rules)).probability_column(F.col("votes"))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < MIN_WORDS) | repetitive
-    return voted.withColumns(
+    judged = voted.withColumns(
         {"quality": quality, "base_failed": failed, "kept": ~failed & (quality >= min_probability)}
     )
+    return beside_carried(judged, judged.drop("carried").columns)
+
+
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+) -> DataFrame:
+    """The rows that ``score_quality`` keeps, unchanged."""
+    key = unused_name()
+    keyed = docs.withColumn(key, document_key())
+    rejected = score_quality(keyed, rules, min_probability, carry=[key]).where(~F.col("kept"))
+    return keyed.join(rejected.select(key).distinct(), key, "left_anti").drop(key)
