@@ -104,7 +104,8 @@ def scan_secrets(
         ),
         "credential_matches",
     )
-    located = store(_located(scanned, sought), "credential_parts")
+    # Spark would broadcast the parts by their size on disk, a small fraction of that in memory.
+    located = store(_located(scanned, sought), "credential_parts").hint("merge")
     entry = F.struct("start", "part", "end", "kind", "role", "linked")
     listed = (
         _with_links(located, max_gap)
@@ -113,8 +114,8 @@ def scan_secrets(
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
     secrets = F.coalesce(F.transform("entries", lambda each: each.dropFields("part")), F.array())
-    with_secrets = scanned.join(listed, "row", "left").withColumn("secrets", secrets)
-    return beside_carried(with_secrets, ["secrets"])
+    with_entries = scanned.join(listed.hint("merge"), "row", "left")
+    return beside_carried(with_entries.withColumn("secrets", secrets), ["secrets"])
 
 
 def _match_lengths(part: Part) -> Column:
