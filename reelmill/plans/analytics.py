@@ -1,14 +1,18 @@
 """Queries for dashboards: trends, engagement and reach."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.common.scratch import new_folder
 from reelmill.jobs.maintenance import summarize_days
-from reelmill.operators import cowatch, engagement, reach, trends
+from reelmill.operators import cowatch, engagement, journeys, reach, sentiment, trends
 from reelmill.operators.catalog import with_titles
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import REVIEWS, TOPICS
 
+REVIEWS_HELD_OUT_FROM = datetime(2024, 4, 15, tzinfo=UTC)
+
 
 def trending_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most watched movies of every day, with titles."""
@@ -56,6 +60,23 @@ def review_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.top_review_words(DataFolder(spark, data_dir).raw(REVIEWS))
 
 
+def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with the star rating that its text predicts, learned from earlier reviews."""
+    data = DataFolder(spark, data_dir)
+    rated = sentiment.rated_reviews(data.valid(REVIEWS), data.ratings(), REVIEWS_HELD_OUT_FROM)
+    return sentiment.with_sentiment(rated)
+
+
+def watch_next_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the ten that viewers most often go on to within half an hour."""
+    return journeys.up_next(DataFolder(spark, data_dir).timed())
+
+
+def viewer_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's first-time viewers come back in every later week."""
+    return journeys.weekly_retention(DataFolder(spark, data_dir).valid())
+
+
 def co_watch_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten movies whose audience overlaps most with its own."""
     return cowatch.co_watch_neighbors(DataFolder(spark, data_dir).valid())
