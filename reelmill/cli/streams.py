@@ -36,6 +36,7 @@ from reelmill.streaming import (
     trending,
 )
 from reelmill.streaming.runner import serve
+from reelmill.streaming.service import RecommendationService
 
 _JOBS_ON_MESSAGES_ALONE = {
     "ingest": ingest.start,
@@ -48,6 +49,7 @@ _JOBS_ON_MESSAGES_ALONE = {
     "recent": recent.start,
 }
 _JOBS_WITH_A_HORIZON = ("dedup", "attribution")
+_INBOX = location("--requests", "folder that request files are added to")
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -83,6 +85,12 @@ def stream_answers(spark: SparkSession, options: Namespace) -> None:
     serve(answers.start(spark, options.requests, stream_output(options), registry, catalog))
 
 
+def stream_replies(spark: SparkSession, options: Namespace) -> None:
+    """Reply to every arriving request, also with nothing to list, from one saved model."""
+    service = RecommendationService(spark, options.model)
+    serve(service.start(options.requests, stream_output(options)))
+
+
 COMMANDS = {
     stream: [
         option("job", choices=_JOBS_ON_MESSAGES_ALONE),
@@ -93,10 +101,6 @@ COMMANDS = {
     stream_counts: [broker_options, stream_options, WATCH_TABLE],
     stream_scores: [broker_options, stream_options, MODEL, CATALOG],
     stream_refresh: [broker_options, stream_options, MODEL, WATCH_TABLE, TOP_N],
-    stream_answers: [
-        location("--requests", "folder that request files are added to"),
-        stream_options,
-        REGISTRY,
-        CATALOG,
-    ],
+    stream_answers: [_INBOX, stream_options, REGISTRY, CATALOG],
+    stream_replies: [_INBOX, stream_options, MODEL],
 }

@@ -1,7 +1,7 @@
 """Answers to tables of requests: ``request_id``, ``kind``, ``user_id``, ``movie_id``, ``top_n``.
 
 An id is searched once, as deep as its longest request, and each request takes its beginning of
-that list. A request for a null or unknown id, or for fewer than one row, gets no rows.
+that list. A request for a null or unknown id, or for fewer than one row, lists nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -54,6 +54,27 @@ def answer_all(requests: DataFrame, model: FactorModel, catalog: DataFrame) -> D
     return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in answers.items())
 
 
+def reply_to_all(requests: DataFrame, model: FactorModel) -> DataFrame:
+    """A reply to every request, of whatever ``kind``, with unrounded values; see ``as_replies``."""
+    searches = {
+        MOVIES_FOR_USER: ("user_id", model.users, model.movies),
+        USERS_FOR_MOVIE: ("movie_id", model.movies, model.users),
+        SIMILAR_USERS: ("user_id", model.users, model.users),
+    }
+    entries = union_all(
+        _answer(requests, kind, *search).withColumn("kind", F.lit(kind))
+        for kind, search in searches.items()
+    ).withColumnsRenamed({"match_id": "answer_id", "score": "value"})
+    return as_replies(requests.select("kind", "request_id"), entries, ["kind", "request_id"])
+
+
+def as_replies(lists: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Each list's ``rank``, ``answer_id`` and ``value``. An empty one gets a lone row of rank 0."""
+    rank = F.coalesce("rank", F.lit(0)).alias("rank")
+    joined = lists.join(entries, keys, "left")
+    return joined.select("kind", "request_id", rank, "answer_id", "value")
+
+
 def _answer(
     requests: DataFrame, kind: str, subject: str, vectors: DataFrame, candidates: DataFrame
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.common import files
+from reelmill.common.frames import union_all
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import WATCHES
 from reelmill.streaming import (
@@ -17,6 +18,7 @@ from reelmill.streaming import (
     recent,
     refresh,
     scoring,
+    service,
     sessions,
     trending,
 )
@@ -104,6 +106,13 @@ def stream_recs_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.read(spark, output)
 
 
+def recommendation_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's reply to every streamed request, and both of its popularity lists."""
+    serving, output = service.RecommendationService(spark, data_dir), new_output(spark)
+    supervise(serving.start(DataFolder(spark, data_dir).path("service_requests"), output))
+    return union_all([service.read(spark, output), *map(serving.popular, service.POPULARITY_LISTS)])
+
+
 def _prepare(spark: SparkSession, data_dir: str, *tables: str) -> tuple[DataFolder, StreamOutput]:
     """The data, and a new output with partitions enough for its backlog and the given tables."""
     data = DataFolder(spark, data_dir)
