@@ -34,6 +34,7 @@ REGISTRY = location("--registry", "folder of numbered models")
 CATALOG = location("--catalog", "movie export or catalog table", required=False)
 WATCH_TABLE = location("--watches", "the stored watch table")
 EVENT_TABLES = location("--tables", "folder of the three event tables")
+BACKLOG = location("--messages", "folder of Parquet message files")
 OUTPUT = location("--output", "folder to write the tables to")
 FORMAT = option("--format", default="parquet", help="format of the event tables, such as delta")
 TOP_N = option("-n", "--top-n", type=positive, default=10, help="length of each list")

@@ -5,8 +5,10 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.cli.options import (
+    BACKLOG,
     EVENT_TABLES,
     FORMAT,
+    MODEL,
     OUTPUT,
     WATCH_TABLE,
     broker,
@@ -14,14 +16,12 @@ from reelmill.cli.options import (
     location,
     option,
 )
-from reelmill.jobs import loading, maintenance
+from reelmill.jobs import erasure, loading, maintenance
 from reelmill.plans import named_queries
 from reelmill.schemas import TOPICS
 from reelmill.sources import tables
 from reelmill.sources.messages import MessageFolder
 
-_BACKLOG = location("--messages", "folder of Parquet message files")
-
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the four text exports into the ratings, movies, catalog and titles tables."""
@@ -78,6 +78,18 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     print(f"The archive has {len(table.versions())} versions")
 
 
+def erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the tables without some users to a new folder. The originals are yours to remove."""
+    locations = tables.event_tables(options.tables) | {
+        "topic_messages": options.messages,
+        "rating_lines": options.ratings,
+        "user_factors": tables.table_path(options.model, "user_factors"),
+    }
+    audit = erasure.erase_users(tables.read_table(spark, options.users), locations, options.output)
+    totals = audit.groupBy("table_name").sum("rows_before", "rows_after")
+    return totals.toDF("table_name", "rows_before", "rows_after").orderBy("table_name")
+
+
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a data folder."""
     return named_queries()[options.name](spark, options.data)
@@ -95,8 +107,16 @@ COMMANDS = {
     inventory: [EVENT_TABLES, FORMAT],
     publish: [EVENT_TABLES, FORMAT, broker_options],
     compact: [WATCH_TABLE, FORMAT, OUTPUT],
-    backfill: [WATCH_TABLE, FORMAT, _BACKLOG, OUTPUT],
-    archive: [_BACKLOG, OUTPUT],
+    backfill: [WATCH_TABLE, FORMAT, BACKLOG, OUTPUT],
+    archive: [BACKLOG, OUTPUT],
+    erase: [
+        location("--users", "table with the integer user_id of everyone to erase"),
+        EVENT_TABLES,
+        BACKLOG,
+        location("--ratings", "the table of archived rating lines"),
+        MODEL,
+        OUTPUT,
+    ],
     query: [
         option("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s"),
         location("--data", "folder of the service's Parquet tables"),

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.common.scratch import new_folder
-from reelmill.jobs import maintenance
+from reelmill.jobs import erasure, maintenance
 from reelmill.operators import monitoring
 from reelmill.operators.events import decode_messages, valid_events
+from reelmill.operators.requests import SIMILAR_USERS
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import TOPICS
 from reelmill.sources.messages import MessageFolder
@@ -59,3 +60,12 @@ def watches_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = DataFolder(spark, data_dir).messages()
     archive = maintenance.archive_by_day(messages, new_folder(spark, "archive"))
     return maintenance.describe_versions(archive)
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse erasing the users of ``similar_users`` requests: everyone's rows before and after."""
+    data = DataFolder(spark, data_dir)
+    asked = data.requests()
+    listed = asked.where(asked["kind"] == SIMILAR_USERS)
+    locations = {name: data.path(name) for name in erasure.PERSONAL_TABLES}
+    return erasure.erase_users(listed, locations, new_folder(spark, "erasure"))

@@ -23,6 +23,7 @@ SIZE_DEPENDENT = [
     "stream_score_watches",
     "trending_daily",
     "user_engagement",
+    "user_erasure",
     "user_history",
     "user_preferences",
     "watch_like_review_funnel",
