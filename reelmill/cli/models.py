@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.cli.options import (
+    BACKLOG,
     CATALOG,
     EVENT_TABLES,
     FORMAT,
@@ -23,10 +24,13 @@ from reelmill.cli.options import (
 )
 from reelmill.jobs import training
 from reelmill.jobs.chain import events_to_recommendations
+from reelmill.jobs.release import release_if_better
 from reelmill.jobs.serving import Recommender, requests_for
+from reelmill.operators.events import decode_messages
 from reelmill.operators.requests import MOVIES_FOR_USER, SIMILAR_USERS, USERS_FOR_MOVIE
-from reelmill.schemas import REQUEST_SCHEMA
-from reelmill.sources.models import ModelRegistry, load_model, save_model
+from reelmill.schemas import REQUEST_SCHEMA, WATCHES
+from reelmill.sources.messages import MessageFolder
+from reelmill.sources.models import ModelRegistry, export_for_mllib, load_model
 from reelmill.sources.tables import read_table
 
 _ANSWER_ORDER = ("request_id", "rank")
@@ -50,6 +54,14 @@ def release(spark: SparkSession, options: Namespace) -> None:
     print(f"Published version {version}")
 
 
+def challenge(spark: SparkSession, options: Namespace) -> None:
+    """Fit a candidate, and replace the served model if it foretells more of the newer watches."""
+    past = read_table(spark, options.watches, table_format=options.format)
+    newer = decode_messages(MessageFolder(options.messages).read(spark), [WATCHES])
+    settings = fit_settings(options)
+    release_if_better(past, newer, options.model, options.decisions, settings, options.top_n)
+
+
 def retrain(spark: SparkSession, options: Namespace) -> None:
     """Retrain a registry's current model from its own movie vectors, and switch to the result."""
     registry = ModelRegistry(spark, options.registry)
@@ -90,9 +102,9 @@ def popular(spark: SparkSession, options: Namespace) -> DataFrame:
     return recommender.popular_movies(options.top_n).orderBy("rank")
 
 
-def export_mllib(spark: SparkSession, options: Namespace) -> None:
-    """Save a model in a form that MLlib's ALSModel.load can open too."""
-    save_model(load_model(spark, options.model), options.output, for_mllib=True)
+def export_mllib(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Save a model for MLlib's ALSModel.load, and list the vectors whose ids are too wide for it."""
+    return export_for_mllib(load_model(spark, options.model), options.output)
 
 
 def precompute(spark: SparkSession, options: Namespace) -> None:
@@ -141,6 +153,15 @@ COMMANDS = {
         location("--sample", "watches to train on if the watch table is absent", required=False),
     ],
     release: [MODEL, REGISTRY],
+    challenge: [
+        WATCH_TABLE,
+        FORMAT,
+        BACKLOG,
+        MODEL,
+        location("--decisions", "table to append the hits and the decision to"),
+        fit_options,
+        TOP_N,
+    ],
     retrain: [REGISTRY, WATCH_TABLE, FORMAT],
     run_all: [
         location("--movies", "the movie export"),

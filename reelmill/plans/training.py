@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.common.scratch import checkpoint, new_folder
-from reelmill.jobs import chain, training
+from reelmill.jobs import chain, release, training
 from reelmill.operators import als, evaluation
 from reelmill.operators.events import valid_events
 from reelmill.operators.interactions import margins, watch_counts
 from reelmill.operators.least_squares import fold_in_users
 from reelmill.plans.inputs import DataFolder
 from reelmill.sources.exports import MOVIES
+from reelmill.sources.models import ModelRegistry
 
 
 def recommender_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,16 @@ def model_warm_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_component(training.warm_retrain(data.raw(), data.model()).vectors())
 
 
+def model_release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a release on a copy of the saved model: both models' lists, hits and the winner."""
+    data, registry = DataFolder(spark, data_dir), ModelRegistry(spark, new_folder(spark, "models"))
+    registry.publish(data.model())
+    outcome = release.release_if_better(
+        data.raw(), data.backlog_watches(), registry.folder, new_folder(spark, "decisions")
+    )
+    return outcome.lists.withColumn("live_model", F.lit(outcome.winner))
+
+
 def model_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the backlog's users who are new to the model, one row per component."""
     data = DataFolder(spark, data_dir)

@@ -5,7 +5,7 @@ import logging
 from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.common import files
@@ -53,6 +53,23 @@ def save_model(model: FactorModel, location: str, for_mllib: bool = False) -> Fa
     return load_model(spark, location)
 
 
+def export_for_mllib(model: FactorModel, location: str) -> DataFrame:
+    """Save what ``ALSModel.load`` can hold of a model, in place of any earlier one.
+
+    That is every vector whose id fits 32 bits. Returns the ``side`` and ``id`` of the others, which
+    are left out and never renumbered.
+    """
+    fits = F.col("id").try_cast("int").isNotNull()
+    left_out = checkpoint(model.vectors().where(~fits).select("side", "id"))
+    in_place = model.location == files.qualified(model.users.sparkSession, location)
+    if in_place and not left_out.isEmpty():
+        raise InvalidInputError(f"Exporting over {location} would lose its ids beyond 32 bits")
+    narrow = replace(model, users=model.users.where(fits), movies=model.movies.where(fits))
+    settings = {**model.settings, "rank": model.rank}
+    save_model(replace(narrow, settings=settings), location, for_mllib=True)
+    return left_out
+
+
 def load_model(spark: SparkSession, location: str) -> FactorModel:
     """The model at a location, saved by ``save_model``, a ``ModelRegistry`` or MLlib's ALS."""
     if files.exists(spark, table_path(location, _USERS)):
