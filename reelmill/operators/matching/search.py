@@ -164,12 +164,14 @@ def _search(
         .first()
     )
     pairs = n_queries * n_candidates
+    if not pairs:
+        return unpack_matches(_scan_queries(queries.limit(0), candidates.limit(0), None, cosine))
     needs_cells = (
         radius_share < 1
         or min(n_queries, n_candidates) > BROADCAST_VECTORS
         or (cosine and pairs > SCANNED_COSINES)
     )
-    if pairs and needs_cells:
+    if needs_cells:
         return _ranked(cell_matches(queries, candidates, cosine, radius_share), deepest)
     if n_candidates <= n_queries:
         spread = _spread(queries, n_queries, n_candidates)

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmill.errors import MissingInputError
+from reelmill.jobs.serving import Recommender, requests_for
 from reelmill.model import FactorModel
 from reelmill.schemas import FACTOR_SCHEMA
 from reelmill.sources.models import save_model
@@ -31,6 +32,11 @@ def test_replies_come_once_and_from_the_loaded_model_across_a_restart(spark, tmp
     assert serving.popular("popular_mean", n=1).collect() == [("popular_mean", None, 1, 2, 6.0)]
 
 
+def test_asking_only_about_an_unknown_user_lists_nothing(spark, odd_dir):
+    asked = requests_for(spark, "movies_for_user", [999])
+    assert Recommender(spark, odd_dir).movies_for_users(asked).collect() == []
+
+
 def test_it_does_not_open_without_a_model(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No saved model"):
         service.RecommendationService(spark, str(tmp_path))
