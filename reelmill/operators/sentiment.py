@@ -1,6 +1,6 @@
 """How favorable a review is, learned from the star ratings that reviewers gave the same movies.
 
-A text's sentiment is a base value plus the mean value of its words, fitted by ridge regression.
+A text's sentiment is a ridge regression on its word counts, which are scaled to length 1.
 Words are hashed to a fixed number of values, so the model does not grow with the vocabulary.
 """
 
@@ -18,7 +18,8 @@ from reelmill.operators.interactions import PAIR
 from reelmill.operators.ratings import HIGHEST_RATING, LOWEST_RATING
 
 WORD_VALUES = 2**17
-REGULARIZATION = 1e-4
+# The penalty weighs as much as this many reviews, so it fades as there are more to learn from.
+PRIOR_REVIEWS = 1.0
 ITERATIONS = 30
 
 
@@ -45,18 +46,20 @@ def with_sentiment(rated: DataFrame) -> DataFrame:
     """Add ``sentiment``: the rating that the text alone predicts, whatever its letter case.
 
     Only rated rows that are not held out are learned from; without any, it is null. A text with no
-    known word gets the base value.
+    known word gets the intercept.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0)
     worded = checkpoint(rated).withColumn("words", words)
     examples = worded.where(F.col("rating").isNotNull() & ~F.col("held_out"))
-    if examples.isEmpty():
+    n_examples = examples.count()
+    if not n_examples:
         return worded.select(*rated.columns, F.lit(None).cast("double").alias("sentiment"))
+    penalty = PRIOR_REVIEWS / n_examples
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_VALUES),
-        Normalizer(inputCol="counts", outputCol="features", p=1.0),
+        Normalizer(inputCol="counts", outputCol="features"),
         LinearRegression(
-            labelCol="rating", regParam=REGULARIZATION, maxIter=ITERATIONS, standardization=False
+            labelCol="rating", regParam=penalty, maxIter=ITERATIONS, standardization=False
         ),
     ]
     predicted = Pipeline(stages=stages).fit(examples).transform(worded)

@@ -44,6 +44,12 @@ def larger_sample_dir() -> str:
     return _sample("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    """A sample with enough rated reviews to measure an error on."""
+    return _sample("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A small data folder with hot keys, ties and every kind of bad value."""
@@ -78,5 +84,5 @@ def as_if_huge(monkeypatch) -> None:
 
 def _sample(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -12,11 +12,12 @@ from reelmill.sources.tables import literal_table
 RATED = "text string, rating double, held_out boolean"
 
 
-def test_later_ratings_are_predicted_better_than_by_the_mean(spark, larger_sample_dir):
-    rated = review_sentiment(spark, larger_sample_dir).where("rating IS NOT NULL")
+def test_later_ratings_are_predicted_better_than_by_the_mean(spark, largest_sample_dir):
+    rated = review_sentiment(spark, largest_sample_dir).where("rating IS NOT NULL")
     mean = rated.where("NOT held_out").agg(F.avg("rating")).first()[0]
     errors = (F.sqrt(F.avg((F.col("rating") - guess) ** 2)) for guess in (F.col("sentiment"), mean))
-    by_text, by_mean = rated.where("held_out").agg(*errors).first()
+    by_text, by_mean, n_tested = rated.where("held_out").agg(*errors, F.count("*")).first()
+    assert n_tested >= 500
     assert by_text <= 0.92 * by_mean
 
 
