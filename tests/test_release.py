@@ -43,7 +43,8 @@ def test_a_better_candidate_is_served_and_an_equal_one_is_not(spark, tmp_path):
     assert main(f"challenge {inputs} {outputs} --rank 2 --iterations 4 -n 1".split()) == 0
     assert data.model().users.inputFiles() == served
     recorded = spark.read.parquet(decisions).orderBy("decided_at").drop("decided_at").collect()
-    assert recorded == [(0, 15, "candidate"), (15, 15, "saved")]
+    # User 0 was not in the first saved model, and so takes part only in the second comparison.
+    assert recorded == [(0, 15, "candidate"), (16, 16, "saved")]
 
 
 def test_an_export_predicts_with_mllib_and_reports_the_ids_left_out(spark, tmp_path):
