@@ -103,7 +103,7 @@ def popular(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def export_mllib(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Save a model for MLlib's ALSModel.load, and list the vectors whose ids are too wide for it."""
+    """Save a model for MLlib's ALSModel.load, and list the vectors whose ids it cannot hold."""
     return export_for_mllib(load_model(spark, options.model), options.output)
 
 

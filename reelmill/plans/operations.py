@@ -63,7 +63,7 @@ def watches_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse erasing the users of ``similar_users`` requests: everyone's rows before and after."""
+    """Rehearse erasing the users of ``similar_users`` requests: the rows before and after."""
     data = DataFolder(spark, data_dir)
     asked = data.requests()
     listed = asked.where(asked["kind"] == SIMILAR_USERS)

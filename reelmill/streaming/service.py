@@ -40,7 +40,7 @@ class RecommendationService:
         self.model = replace(saved, users=checkpoint(saved.users), movies=checkpoint(saved.movies))
 
     def start(self, inbox: str, output: StreamOutput) -> list[StreamingQuery]:
-        """Start replying, once each, to the requests in the files that are or arrive in a folder."""
+        """Start replying, once each, to the requests whose files lie or arrive in a folder."""
         asked = stream_table(self.spark, inbox, REQUEST_SCHEMA)
         steps = {REPLIES: lambda batch, version: requests.reply_to_all(batch, self.model)}
         return [output.commit(asked, steps, has_state=False)]
