@@ -12,7 +12,7 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -24,13 +24,13 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -38,19 +38,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of everything at or below the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, so that two spellings of one location compare equal."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -60,7 +60,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, making its folder if need be."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
@@ -68,6 +68,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The path's Hadoop ``FileSystem``, and the ``Path`` by which that knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

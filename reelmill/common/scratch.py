@@ -5,6 +5,8 @@ Every executor can reach that folder, so whatever lies there outlives the loss o
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a folder below the shared one, and remove it with its content when the block ends."""
+    folder = new_folder(spark, purpose)
+    file_system, location = files.resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, store them in the shared folder and cut their lineage."""
     spark = rows.sparkSession

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import functions as F
 
-from reelmill.common.scratch import checkpoint, new_folder
+from reelmill.common.scratch import checkpoint, new_folder, temporary_folder
 from reelmill.errors import InvalidInputError, JobError, MissingInputError
 from reelmill.model import FactorModel
 from reelmill.schemas import FACTOR_SCHEMA
@@ -178,6 +178,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     assert Path(new_folder(spark, "purpose")).parent == folder
 
 
+def test_a_temporary_folder_goes_even_after_a_failure_and_its_neighbours_stay(spark):
+    with temporary_folder(spark, "purpose") as outer:
+        spark.range(3).write.parquet(f"{outer}/numbers")
+        with pytest.raises(WRITE_FAILURE), temporary_folder(spark, "purpose") as inner:
+            failing(spark.range(3)).write.parquet(f"{inner}/numbers")
+        assert not Path(inner).exists()
+        assert spark.read.parquet(f"{outer}/numbers").count() == 3
+    assert not Path(outer).exists()
+    assert Path(outer).parent.samefile(spark.conf.get("spark.checkpoint.dir"))
+
+
 def test_a_cluster_has_to_name_its_shared_folder(spark, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(type(session.conf), "get", lambda *arguments: None)
