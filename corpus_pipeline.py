@@ -3,16 +3,21 @@
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT
 
 Each stage's result is written as Parquet to the shared folder and read back by the next, so losing
-an executor never repeats an earlier stage. All stages but the last return the columns they get.
+an executor never repeats an earlier stage. Once it is written, the stage's working tables and the
+result before it are removed: at most two stages' results exist at any time. All stages but the
+last return the columns they get.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.llm import exact_dedup, mixing, near_dedup, quality, queries
-from reelmill.llm.frames import store
+from reelmill.llm.frames import store_only
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # One epoch, so that the mixture brings back no copies and a piece's doc_id names one document.
 SINGLE_EPOCH_MIX = replace(queries.TRAINING_MIX, max_epochs=1, corpus_share=0.7)
@@ -54,10 +59,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = queries.documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of the last of these stages, to which that of the others is a working table."""
+    if not stages:
+        return queries.documents(spark, sf_dir)
+    *earlier, (name, stage) = stages
+    return store_only(spark, lambda: stage(spark, _after(earlier, spark, sf_dir), sf_dir), name)
 
 
 def main() -> None:

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.common.frames import union_all
-from reelmill.llm.frames import annotate, document_key, once_without, store, with_totals
+from reelmill.llm.frames import (
+    annotate,
+    document_key,
+    dropped_keys,
+    once_without,
+    store,
+    with_totals,
+)
 from reelmill.llm.text import ascii_lower, whole_text
 
 # Digit widths count characters, so that a digit never ends inside one.
@@ -42,7 +49,7 @@ def mark_copies(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
 
 def drop_copies(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Exactly one row for each distinct text: one that ``mark_copies`` keeps."""
-    return once_without(docs, _copies(docs, ignore_case).where(~F.col("kept")))
+    return once_without(docs, dropped_keys(docs.sparkSession, lambda: _copies(docs, ignore_case)))
 
 
 def _copies(docs: DataFrame, ignore_case: bool) -> DataFrame:

@@ -2,20 +2,38 @@
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.common.scratch import new_folder
+from reelmill.common.scratch import shared_folder, temporary_folder
 from reelmill.llm.text import whole_text
 from reelmill.sources.tables import write_table
 
 SALTS = 256
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def store(rows: DataFrame, name: str) -> DataFrame:
     """Write the rows to a new table in the shared folder, and return them read back."""
-    return write_table(rows, new_folder(rows.sparkSession, "corpus"), name)
+    folder = _working_folder.get() or shared_folder(rows.sparkSession)
+    return write_table(rows, folder, f"{name}-{uuid.uuid4().hex}")
+
+
+def store_only(spark: SparkSession, step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``store`` the rows that ``step`` returns, then remove every table that it stored on the way.
+
+    Calls nest: the result of an inner one lasts until the outer one has written its own.
+    """
+    with temporary_folder(spark, name) as folder:
+        outer = _working_folder.set(folder)
+        try:
+            rows = step()
+        finally:
+            _working_folder.reset(outer)
+        return store(rows, name)
 
 
 def with_totals(
@@ -67,15 +85,22 @@ def annotate(
     return joined.withColumns(dict(columns(F.col(found)))).drop(own, found)
 
 
+def dropped_keys(spark: SparkSession, outcomes: Callable[[], DataFrame]) -> DataFrame:
+    """The ``key`` of each outcome that is not ``kept``, with no other table left behind."""
+    return store_only(spark, lambda: outcomes().where(~F.col("kept")).select("key"), "dropped_keys")
+
+
 def once_without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose key is not in ``dropped``, and of those with one id and text only one."""
     own, rank = unused_name(), unused_name()
     details = F.struct(*map(column, docs.drop("text").columns)).cast("string")
+    # The window leaves the texts sorted by key, so a merge costs no further shuffle of them.
+    unwanted = dropped.select(F.col("key").alias(own)).hint("merge")
     return (
         docs.withColumn(own, document_key())
         .withColumn(rank, F.row_number().over(Window.partitionBy(own).orderBy(details)))
         .where(F.col(rank) == 1)
-        .join(dropped.select(F.col("key").alias(own)), own, "left_anti")
+        .join(unwanted, own, "left_anti")
         .drop(own, rank)
     )
 

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.common.skew import salted_join
-from reelmill.llm.frames import annotate, document_key, once_without, store, with_totals
+from reelmill.llm.frames import (
+    annotate,
+    document_key,
+    dropped_keys,
+    once_without,
+    store,
+    with_totals,
+)
 from reelmill.llm.near_dedup.components import connected_components
 from reelmill.llm.near_dedup.minhash import Similarity, sketch
 from reelmill.llm.near_dedup.tiles import confirmed_links
@@ -42,7 +49,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group: one that ``mark_near_copies`` keeps."""
-    return once_without(docs, _outcomes(docs, similarity).where(~F.col("kept")))
+    return once_without(docs, dropped_keys(docs.sparkSession, lambda: _outcomes(docs, similarity)))
 
 
 def _outcomes(docs: DataFrame, similarity: Similarity) -> DataFrame:

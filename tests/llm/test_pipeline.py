@@ -1,9 +1,12 @@
 """The stages from documents to packed sequences."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelmill.llm.frames import store
+from reelmill.llm.frames import store, store_only
 from reelmill.sources.tables import literal_table
 from tests.comparison import rows_of
 from tests.llm.made_up import prose, words, write_folder
@@ -11,6 +14,10 @@ from tests.llm.made_up import prose, words, write_folder
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
+def shared_entries(spark):
+    return {entry.name for entry in Path(spark.conf.get("spark.checkpoint.dir")).iterdir()}
+
+
 def test_each_stage_removes_what_it_should_from_all_that_it_gets(spark):
     texts = {
         **{doc_id: prose(doc_id, 200) for doc_id in range(40)},
@@ -47,3 +54,26 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_folder(tmp_path, []))
     assert rows_of(pieces) == []
     assert {"doc_id", "sequence_id", "offset", "ids"} < set(pieces.columns)
+
+
+def test_a_run_leaves_its_input_and_its_result_and_nothing_else(spark, tmp_path):
+    folder = write_folder(tmp_path, [*map(prose, range(12)), prose(1), prose(2) + " One more."])
+    before = shared_entries(spark)
+    pieces = corpus_pipeline.run(spark, folder)
+    assert [name.split("-")[0] for name in shared_entries(spark) - before] == ["packing"]
+    packed = {doc_id for (doc_id,) in rows_of(pieces.select("doc_id"))}
+    assert packed and packed <= {0, *range(2, 13)}
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 14
+
+
+def test_a_failed_step_leaves_no_table_and_does_not_capture_later_ones(spark):
+    def failing_step():
+        store(spark.range(3), "working")
+        raise LookupError
+
+    before = shared_entries(spark)
+    with pytest.raises(LookupError):
+        store_only(spark, failing_step, "result")
+    later = store(spark.range(3), "later")
+    assert [name.split("-")[0] for name in shared_entries(spark) - before] == ["later"]
+    assert later.count() == 3
