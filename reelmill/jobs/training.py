@@ -15,7 +15,7 @@ from reelmill.model import AlsSettings, FactorModel
 from reelmill.operators import als, interactions
 from reelmill.operators.evaluation import highest_predictions, predict, prediction_error
 from reelmill.operators.events import valid_events
-from reelmill.operators.least_squares import alternate
+from reelmill.operators.least_squares import alternate, warm_start
 from reelmill.operators.ratings import hold_out_latest
 from reelmill.schemas import WATCHES
 from reelmill.sources.models import ModelRegistry, save_model
@@ -145,7 +145,8 @@ def warm_retrain(
     That takes fewer iterations than a random start and keeps the new vectors comparable.
     """
     settings = replace(model.fit_settings(), iterations=iterations)
-    return alternate(checkpoint(watch_ratings(raw_watches)), model.movies, settings)
+    ratings = checkpoint(watch_ratings(raw_watches))
+    return alternate(ratings, warm_start(ratings, model.movies, settings), settings)
 
 
 def retrain_and_publish(

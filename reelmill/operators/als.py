@@ -14,7 +14,7 @@ from reelmill.functions.ids import seeded_uniform
 from reelmill.model import AlsSettings, FactorModel
 from reelmill.operators.evaluation import predict, prediction_error
 from reelmill.operators.interactions import PAIR
-from reelmill.operators.least_squares import alternate
+from reelmill.operators.least_squares import alternate, rated_movies
 
 
 @dataclass(frozen=True)
@@ -36,9 +36,9 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
     """Fit a model with a vector for every rated user and movie. No ratings give an empty model.
 
     A movie's starting vector follows from its id and the seed, so the same ratings give the same
-    model, up to rounding, whatever their number and partitioning.
+    model, up to rounding, whatever their number and partitioning. The ratings are read several
+    times: pass a table or a checkpoint.
     """
-    ratings = checkpoint(ratings)
     return alternate(ratings, _random_movies(ratings, settings), settings)
 
 
@@ -70,5 +70,4 @@ def _random_movies(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
         (seeded_uniform(settings.seed, "id", F.lit(place)) - 0.5) * math.sqrt(12 / settings.rank)
         for place in range(settings.rank)
     )
-    movies = ratings.select(F.col("movie_id").alias("id")).distinct()
-    return movies.withColumn("features", F.array(*components))
+    return rated_movies(ratings).withColumn("features", F.array(*components))

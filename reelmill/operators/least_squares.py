@@ -37,20 +37,26 @@ def fold_in_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
     return solve_side(unknown, "user", model.movies, model.fit_settings())
 
 
+def rated_movies(ratings: DataFrame) -> DataFrame:
+    """The ``id`` of every movie that has a rating."""
+    return ratings.select(F.col("movie_id").alias("id")).distinct()
+
+
+def warm_start(ratings: DataFrame, earlier: DataFrame, settings: AlsSettings) -> DataFrame:
+    """A start for ``alternate``: each rated movie's ``earlier`` vector, or zero if it has none."""
+    zeros = F.array_repeat(F.lit(0.0), settings.rank)
+    features = F.coalesce(F.col("features").cast("array<double>"), zeros).alias("features")
+    return rated_movies(ratings).join(earlier, "id", "left").select("id", features)
+
+
 def alternate(ratings: DataFrame, start: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Fit a model in double precision, beginning at the movie vectors in ``start``.
+    """Fit a model in double precision from ``start``, a vector for each of the ``rated_movies``.
 
     Each iteration solves all users, then all movies. Only users and movies with a rating take
-    part, and a movie that ``start`` lacks begins at zero. The ratings are read several times: pass
-    a table or a checkpoint. The two plans below do the same arithmetic.
+    part. The ratings are read several times: pass a table or a checkpoint. The two plans below do
+    the same arithmetic.
     """
-    zeros = F.array_repeat(F.lit(0.0), settings.rank)
-    movies = checkpoint(
-        ratings.select(F.col("movie_id").alias("id"))
-        .distinct()
-        .join(start, "id", "left")
-        .select("id", F.coalesce(F.col("features").cast("array<double>"), zeros).alias("features"))
-    )
+    movies = checkpoint(start)
     fit = _alternate_by_sweeps if 0 < movies.count() <= SWEEP_MOVIES else _alternate_by_joins
     return FactorModel(*fit(ratings, movies, settings), asdict(settings))
 
