@@ -8,10 +8,13 @@ only those sums are shuffled, so a movie that everyone watched costs as little a
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import asdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +28,23 @@ from reelmill.model import AlsSettings, FactorModel
 SWEEP_MOVIES = 150_000
 # After a sweep, this many movies are solved together.
 LANE_MOVIES = 4_096
+# A sweep takes about this many ratings at a time, however long the histories in a batch are.
+BLOCK_RATINGS = 150_000
+# The vectors and matrices of one step take about 512 KB, so they stay in a core's own cache.
+STEP_NUMBERS = 65_536
 
 _VECTOR_SCHEMA = "id bigint, features array<double>"
 _SUMS_SCHEMA = "id bigint, sums array<double>"
 
 
+class _Rated(NamedTuple):
+    """Ratings owner by owner, ``counts`` of each, with the rows of their partners' vectors."""
+
+    counts: np.ndarray
+    partners: np.ndarray
+    ratings: np.ndarray
+
+
 def fold_in_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Vectors for the users whom the model lacks, from their ratings of the movies that it has."""
     known = model.users.select(F.col("id").alias("user_id"))
@@ -70,8 +85,9 @@ def solve_side(ratings: DataFrame, side: str, fixed: DataFrame, settings: AlsSet
     def sum_up(batches: Batches) -> Batches:
         for batch in batches:
             ids, owners = np.unique(batch["id"].to_numpy(), return_inverse=True)
-            vectors, values = to_matrix(batch["features"]), batch["rating"].to_numpy()
-            sums = _normal_sums(owners, len(ids), values, vectors, settings)
+            by_owner = _by_owner(owners, np.arange(len(batch)), batch["rating"].to_numpy())
+            sums = np.zeros((len(ids), _width(settings)))
+            _add_sums(sums, by_owner, to_matrix(batch["features"]), settings)
             yield pa.record_batch([ids, from_matrix(sums)], ["id", "sums"])
 
     partial_sums = (
@@ -117,27 +133,20 @@ def _sweep(
     lanes = np.arange(math.ceil(n_movies / LANE_MOVIES))
     lane_of = np.append(np.arange(n_movies) // LANE_MOVIES, lanes).astype(np.int32)
 
-    def solved_users(batches: Batches):
-        movie_ids, movie_vectors = shared.value
-        gram = _gram(movie_vectors, settings)
-        for batch in batches:
-            counts, rated_ids = unpack_lists(batch["movie_id"])
-            _, values = unpack_lists(batch["rating"])
-            owners = np.repeat(np.arange(len(batch)), counts)
-            slots = np.searchsorted(movie_ids, rated_ids)
-            sums = _normal_sums(owners, len(batch), values, movie_vectors[slots], settings)
-            yield batch["user_id"], _solve(sums + gram, settings), owners, slots, values
-
     def user_vectors(batches: Batches) -> Batches:
-        for ids, vectors, *_ in solved_users(batches):
+        movie_ids, fixed = shared.value
+        for ids, by_user in _blocks(batches, movie_ids):
+            vectors = _best_vectors(by_user, fixed, settings)
             yield pa.record_batch([ids, from_matrix(vectors)], ["id", "features"])
 
     def movie_sums(batches: Batches) -> Batches:
+        movie_ids, fixed = shared.value
         sums = np.zeros((len(lane_of), _width(settings)))
-        for _, vectors, owners, slots, values in solved_users(batches):
-            rated = np.bincount(slots, minlength=len(lane_of)) > 0
-            places = np.cumsum(rated)[slots] - 1
-            sums[rated] += _normal_sums(places, rated.sum(), values, vectors[owners], settings)
+        for ids, by_user in _blocks(batches, movie_ids):
+            raters = np.repeat(np.arange(len(ids)), by_user.counts)
+            by_movie = _by_owner(by_user.partners, raters, by_user.ratings)
+            vectors = _best_vectors(by_user, fixed, settings)
+            _add_sums(sums, by_movie, vectors, settings)
             sums[n_movies:] += _gram(vectors, settings)
         used = np.flatnonzero(sums.any(axis=1))
         columns = [lane_of[used], used, from_matrix(sums[used])]
@@ -159,6 +168,17 @@ def _sweep(
     return histories.mapInArrow(user_vectors, _VECTOR_SCHEMA), new_movies.toArrow()
 
 
+def _blocks(histories: Batches, movie_ids: np.ndarray) -> Iterator[tuple[pa.Array, _Rated]]:
+    """The ids and whole histories of as many users at a time as have ``BLOCK_RATINGS``."""
+    for batch in histories:
+        ends = np.cumsum(pc.list_value_length(batch["movie_id"]).to_numpy())
+        _, firsts, sizes = np.unique(ends // BLOCK_RATINGS, return_index=True, return_counts=True)
+        for block in map(batch.slice, firsts, sizes):
+            counts, ratings = unpack_lists(block["rating"])
+            slots = pc.index_in(pc.list_flatten(block["movie_id"]), pa.array(movie_ids))
+            yield block["user_id"], _Rated(counts, slots.to_numpy(), ratings)
+
+
 def _solve_sums(partial_sums: DataFrame, gram: np.ndarray, settings: AlsSettings) -> DataFrame:
     def solve(batches: Batches) -> Batches:
         for batch in batches:
@@ -191,29 +211,52 @@ def _gram(vectors: np.ndarray, settings: AlsSettings) -> np.ndarray:
     return np.concatenate((triangle * settings.implicit, np.zeros(settings.rank + 1)))
 
 
-def _normal_sums(
-    owners: np.ndarray,
-    n_owners: int,
-    ratings: np.ndarray,
-    partners: np.ndarray,
-    settings: AlsSettings,
-) -> np.ndarray:
-    """The packed sums of each owner over its ratings and the vectors that they pair it with."""
+def _by_owner(owners: np.ndarray, partners: np.ndarray, ratings: np.ndarray) -> _Rated:
+    counts = np.bincount(owners)
+    # Integers of up to 16 bits are sorted in linear time.
+    order = np.argsort(owners.astype(np.min_scalar_type(len(counts))), kind="stable")
+    return _Rated(counts, partners[order], ratings[order])
+
+
+def _normal_equations(
+    rated: _Rated, fixed: np.ndarray, settings: AlsSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A few owners at a time, with the matrix and right-hand side that their ratings sum up to."""
     if settings.implicit:
-        weights, targets = settings.alpha * ratings, 1 + settings.alpha * ratings
+        weights = settings.alpha * rated.ratings
+        targets = 1 + weights
     else:
-        weights, targets = np.ones_like(ratings), ratings
-    weighted = np.column_stack((partners * weights[:, None], targets))
-    counts = np.bincount(owners, minlength=n_owners)
-    by_owner, starts = np.argsort(owners), np.cumsum(counts) - counts
-    products = np.zeros((n_owners, settings.rank, settings.rank + 1))
+        weights, targets = np.ones_like(rated.ratings), rated.ratings
+    starts = np.cumsum(rated.counts) - rated.counts
     # Owners with equally many ratings stack into one batched matrix product.
-    for count in np.unique(counts):
-        alike = np.flatnonzero(counts == count)
-        places = by_owner[starts[alike, None] + np.arange(count)]
-        products[alike] = partners[places].mT @ weighted[places]
+    for count in np.unique(rated.counts[rated.counts > 0]).tolist():
+        alike = np.flatnonzero(rated.counts == count)
+        step = max(STEP_NUMBERS // (settings.rank * (count + settings.rank)), 1)
+        for first in range(0, len(alike), step):
+            owners = alike[first : first + step]
+            places = starts[owners, None] + np.arange(count)
+            vectors = fixed.take(rated.partners[places], axis=0)
+            matrices = vectors.mT @ (vectors * weights[places][:, :, None])
+            yield owners, matrices, (targets[places][:, None, :] @ vectors)[:, 0]
+
+
+def _add_sums(sums: np.ndarray, rated: _Rated, fixed: np.ndarray, settings: AlsSettings) -> None:
+    """Add what these ratings contribute to each owner's row of packed ``sums``."""
     rows, columns = np.triu_indices(settings.rank)
-    return np.column_stack((products[:, rows, columns], products[:, :, -1], counts))
+    for owners, matrices, targets in _normal_equations(rated, fixed, settings):
+        parts = (matrices[:, rows, columns], targets, rated.counts[owners, None])
+        sums[owners] += np.concatenate(parts, axis=1)
+
+
+def _best_vectors(rated: _Rated, fixed: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    """Solve owners whose ratings are all here, given all vectors of the other side."""
+    gram = fixed.T @ fixed * settings.implicit
+    penalty = settings.regularization * np.eye(settings.rank)
+    vectors = np.empty((len(rated.counts), settings.rank))
+    for owners, matrices, targets in _normal_equations(rated, fixed, settings):
+        matrices += gram + rated.counts[owners[0]] * penalty
+        vectors[owners] = np.linalg.solve(matrices, targets[:, :, None])[:, :, 0]
+    return vectors
 
 
 def _solve(sums: np.ndarray, settings: AlsSettings) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 import logging
 import math
+import tracemalloc
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -215,3 +217,41 @@ def test_the_same_ratings_give_the_same_model_under_every_plan(
     assert predictions(3) == pytest.approx(usual, abs=1e-9)
     request.getfixturevalue("as_if_huge")
     assert predictions(5) == pytest.approx(usual, abs=1e-9)
+
+
+def test_long_histories_take_little_memory_in_a_task(spark, tmp_path, monkeypatch):
+    ratings = spark.range(2_000_000).selectExpr(
+        "id div 1000 AS user_id", "id % 1000 AS movie_id", "double(1 + id % 7) AS rating"
+    )
+    map_in_arrow = type(ratings).mapInArrow
+
+    def traced(rows, work, schema):
+        def note_peak(batches):
+            tracemalloc.start()
+            yield from work(batches)
+            (tmp_path / str(tracemalloc.get_traced_memory()[1])).touch()
+            tracemalloc.stop()
+
+        return map_in_arrow(rows, note_peak, schema)
+
+    monkeypatch.setattr(type(ratings), "mapInArrow", traced)
+    assert als.fit(ratings, AlsSettings(iterations=1)).users.count() == 2_000
+    assert max(int(peak.name) for peak in tmp_path.iterdir()) < 60e6
+
+
+def test_a_fit_in_small_blocks_and_steps_equals_the_dense_iterations(spark, odd_dir, monkeypatch):
+    map_in_arrow = type(spark.range(0)).mapInArrow
+
+    def in_small_parts(rows, work, schema):
+        def shrunk(batches):
+            with mock.patch.multiple(least_squares, BLOCK_RATINGS=7, STEP_NUMBERS=300):
+                yield from work(batches)
+
+        return map_in_arrow(rows, shrunk, schema)
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", in_small_parts)
+    counts, saved = Counts.of(odd_dir), dict(select(odd_dir, "FROM item_factors"))
+    start = np.array([saved.get(movie, [0.0] * 10) for movie in counts.movies])
+    users, movies = dense_als.fit(counts.matrix, start, iterations=5)
+    weights = [row[-1] for row in rows_of(queries.model_warm_retrain(spark, odd_dir))]
+    np.testing.assert_allclose(weights, np.vstack((movies, users)).ravel(), atol=1e-10)
