@@ -14,7 +14,7 @@ from reelmill.functions.ids import seeded_uniform
 from reelmill.model import AlsSettings, FactorModel
 from reelmill.operators.evaluation import predict, prediction_error
 from reelmill.operators.interactions import PAIR
-from reelmill.operators.least_squares import alternate, rated_movies
+from reelmill.operators.least_squares import Fit, alternate, alternate_all, rated_movies
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMode
     model, up to rounding, whatever their number and partitioning. The ratings are read several
     times: pass a table or a checkpoint.
     """
-    return alternate(ratings, _random_movies(ratings, settings), settings)
+    return alternate(ratings, _random_vectors(rated_movies(ratings), settings), settings)
 
 
 def try_settings(
@@ -50,13 +50,16 @@ def try_settings(
 ) -> list[Trial]:
     """Fit each candidate on the training ratings and score it on the validation ratings."""
     training, validation = checkpoint(training), checkpoint(validation)
+    movies = checkpoint(rated_movies(training))
+    fits = [Fit(_random_vectors(movies, settings), settings) for settings in candidates]
+    models = alternate_all(training, fits, parallelism)
 
-    def run(settings: AlsSettings) -> Trial:
-        model = alternate(training, _random_movies(training, settings), settings)
+    def score(settings: AlsSettings, model: FactorModel) -> Trial:
         error = prediction_error(predict(validation, model), "rating").first()
         return Trial(settings, model, error.n_predicted, error.rmse)
 
-    return side_by_side(training.sparkSession, (partial(run, c) for c in candidates), parallelism)
+    steps = (partial(score, *fitted) for fitted in zip(candidates, models))
+    return side_by_side(training.sparkSession, steps, parallelism)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
@@ -65,9 +68,9 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
     return min(scored, key=lambda trial: trial.rmse, default=None)
 
 
-def _random_movies(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
+def _random_vectors(movies: DataFrame, settings: AlsSettings) -> DataFrame:
     components = (
         (seeded_uniform(settings.seed, "id", F.lit(place)) - 0.5) * math.sqrt(12 / settings.rank)
         for place in range(settings.rank)
     )
-    return rated_movies(ratings).withColumn("features", F.array(*components))
+    return movies.withColumn("features", F.array(*components))

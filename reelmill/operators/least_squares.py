@@ -8,8 +8,9 @@ only those sums are shuffled, so a movie that everyone watched costs as little a
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import asdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import side_by_side
 from reelmill.common.scratch import checkpoint
 from reelmill.common.skew import lookup
 from reelmill.functions.arrays import Batches, from_matrix, to_matrix, unpack_lists
@@ -26,7 +28,9 @@ from reelmill.model import AlsSettings, FactorModel
 
 # A task keeps a sum per movie when it sweeps: about 80 MB for this many movies at rank 10.
 SWEEP_MOVIES = 150_000
-# After a sweep, this many movies are solved together.
+# Fits share a sweep as long as their sums together take no more than that.
+SWEEP_NUMBERS = 10_000_000
+# After a sweep, about this many movie vectors are solved together.
 LANE_MOVIES = 4_096
 # A sweep takes about this many ratings at a time, however long the histories in a batch are.
 BLOCK_RATINGS = 150_000
@@ -37,13 +41,31 @@ _VECTOR_SCHEMA = "id bigint, features array<double>"
 _SUMS_SCHEMA = "id bigint, sums array<double>"
 
 
-class _Rated(NamedTuple):
+class Fit(NamedTuple):
+    """The ``movies`` to start from, a vector for each of the ``rated_movies``, and how to go on."""
+
+    movies: DataFrame
+    settings: AlsSettings
+
+
+@dataclass(frozen=True)
+class _Rated:
     """Ratings owner by owner, ``counts`` of each, with the rows of their partners' vectors."""
 
     counts: np.ndarray
     partners: np.ndarray
     ratings: np.ndarray
 
+    @cached_property
+    def stacks(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Owners with equally many ratings, and a row of partners and of ratings for each."""
+        starts, stacks = np.cumsum(self.counts) - self.counts, []
+        for count in np.unique(self.counts[self.counts > 0]):
+            owners = np.flatnonzero(self.counts == count)
+            places = starts[owners, None] + np.arange(count)
+            stacks.append((owners, self.partners[places].astype(np.intp), self.ratings[places]))
+        return stacks
+
 
 def fold_in_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Vectors for the users whom the model lacks, from their ratings of the movies that it has."""
@@ -68,12 +90,26 @@ def alternate(ratings: DataFrame, start: DataFrame, settings: AlsSettings) -> Fa
     """Fit a model in double precision from ``start``, a vector for each of the ``rated_movies``.
 
     Each iteration solves all users, then all movies. Only users and movies with a rating take
-    part. The ratings are read several times: pass a table or a checkpoint. The two plans below do
-    the same arithmetic.
+    part. The ratings are read several times: pass a table or a checkpoint.
     """
-    movies = checkpoint(start)
-    fit = _alternate_by_sweeps if 0 < movies.count() <= SWEEP_MOVIES else _alternate_by_joins
-    return FactorModel(*fit(ratings, movies, settings), asdict(settings))
+    return alternate_all(ratings, [Fit(start, settings)])[0]
+
+
+def alternate_all(ratings: DataFrame, fits: Sequence[Fit], at_once: int = 1) -> list[FactorModel]:
+    """``alternate`` for several fits of the same ratings, which share passes where they can.
+
+    Those that cannot share run ``at_once`` at a time. The two plans below do the same arithmetic.
+    """
+    fits = [Fit(checkpoint(movies), settings) for movies, settings in fits]
+    n_movies = max((fit.movies.count() for fit in fits), default=0)
+    if 0 < n_movies <= SWEEP_MOVIES:
+        groups, plan = _sweep_groups(fits, n_movies), partial(_by_sweeps, _histories(ratings))
+    else:
+        groups, plan = [[no] for no in range(len(fits))], partial(_by_joins, ratings)
+    steps = [partial(plan, [fits[no] for no in group]) for group in groups]
+    fitted = side_by_side(ratings.sparkSession, steps, at_once) if len(steps) != 1 else [steps[0]()]
+    models = {no: model for pair in zip(groups, fitted) for no, model in zip(*pair)}
+    return [models[no] for no in range(len(fits))]
 
 
 def solve_side(ratings: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -98,74 +134,110 @@ def solve_side(ratings: DataFrame, side: str, fixed: DataFrame, settings: AlsSet
     return _solve_sums(partial_sums, _gram_of_table(fixed, settings), settings)
 
 
-def _alternate_by_joins(
-    ratings: DataFrame, movies: DataFrame, settings: AlsSettings
-) -> tuple[DataFrame, DataFrame]:
-    for _ in range(settings.iterations):
-        users = checkpoint(solve_side(ratings, "user", movies, settings))
-        movies = checkpoint(solve_side(ratings, "movie", users, settings))
-    return users, movies
+def _by_joins(ratings: DataFrame, fits: Sequence[Fit]) -> list[FactorModel]:
+    models = []
+    for movies, settings in fits:
+        for _ in range(settings.iterations):
+            users = checkpoint(solve_side(ratings, "user", movies, settings))
+            movies = checkpoint(solve_side(ratings, "movie", users, settings))
+        models.append(FactorModel(users, movies, asdict(settings)))
+    return models
 
 
-def _alternate_by_sweeps(
-    ratings: DataFrame, movies: DataFrame, settings: AlsSettings
-) -> tuple[DataFrame, DataFrame]:
+def _histories(ratings: DataFrame) -> DataFrame:
     """With few movies, ratings are grouped by user once and never shuffled again."""
     # A user has at most one rating per movie, so no list is longer than SWEEP_MOVIES.
     rated = F.collect_list(F.struct("movie_id", "rating")).alias("rated")
-    histories = checkpoint(
+    return checkpoint(
         ratings.groupBy("user_id").agg(rated).select("user_id", "rated.movie_id", "rated.rating")
     )
-    table = movies.toArrow()
-    for _ in range(settings.iterations):
-        users, table = _sweep(histories, table.sort_by("id"), settings)
-    return users, ratings.sparkSession.createDataFrame(table, _VECTOR_SCHEMA)
+
+
+def _sweep_groups(fits: Sequence[Fit], n_movies: int) -> list[list[int]]:
+    """The numbers of the fits, in groups with equally many iterations whose sums fit in a task."""
+    groups, room, iterations = [], 0, None
+    for no, (_, settings) in enumerate(fits):
+        numbers = n_movies * _width(settings)
+        if numbers > room or settings.iterations != iterations:
+            groups.append([])
+            room, iterations = SWEEP_NUMBERS, settings.iterations
+        groups[-1].append(no)
+        room -= numbers
+    return groups
+
+
+def _by_sweeps(histories: DataFrame, fits: Sequence[Fit]) -> list[FactorModel]:
+    spark, candidates = histories.sparkSession, [fit.settings for fit in fits]
+    tables = [fit.movies.toArrow() for fit in fits]
+    for _ in range(candidates[0].iterations):
+        users, tables = _sweep(histories, [table.sort_by("id") for table in tables], candidates)
+    return [
+        FactorModel(own_users, spark.createDataFrame(table, _VECTOR_SCHEMA), asdict(settings))
+        for own_users, table, settings in zip(users, tables, candidates)
+    ]
 
 
 def _sweep(
-    histories: DataFrame, movies: pa.Table, settings: AlsSettings
-) -> tuple[DataFrame, pa.Table]:
-    """One iteration in one pass: each task solves its users and sums up for all the movies."""
-    context = histories.sparkSession.sparkContext
-    shared = context.broadcast((movies["id"].to_numpy(), to_matrix(movies["features"])))
+    histories: DataFrame, movies: Sequence[pa.Table], candidates: Sequence[AlsSettings]
+) -> tuple[list[DataFrame], list[pa.Table]]:
+    """One iteration of all fits in one pass: each task solves its users and sums up for the movies.
+
+    ``movies`` has a table for each fit, all with the same ids in the same order.
+    """
+    matrices = [to_matrix(table["features"]) for table in movies]
+    shared = histories.sparkSession.sparkContext.broadcast((movies[0]["id"].to_numpy(), matrices))
     # Sums have a slot per movie, and then one per lane for what all users add to every movie.
-    n_movies = len(movies)
-    lanes = np.arange(math.ceil(n_movies / LANE_MOVIES))
-    lane_of = np.append(np.arange(n_movies) // LANE_MOVIES, lanes).astype(np.int32)
+    n_movies, lane_movies = len(movies[0]), math.ceil(LANE_MOVIES / len(candidates))
+    lanes = np.arange(math.ceil(n_movies / lane_movies))
+    lane_of = np.append(np.arange(n_movies) // lane_movies, lanes).astype(np.int32)
+    # In a slot, the sums of the fits lie end to end.
+    *cuts, width = np.cumsum([_width(settings) for settings in candidates])
 
-    def user_vectors(batches: Batches) -> Batches:
+    def user_vectors(no: int, batches: Batches) -> Batches:
         movie_ids, fixed = shared.value
         for ids, by_user in _blocks(batches, movie_ids):
-            vectors = _best_vectors(by_user, fixed, settings)
+            vectors = _best_vectors(by_user, fixed[no], candidates[no])
             yield pa.record_batch([ids, from_matrix(vectors)], ["id", "features"])
 
     def movie_sums(batches: Batches) -> Batches:
         movie_ids, fixed = shared.value
-        sums = np.zeros((len(lane_of), _width(settings)))
+        sums = np.zeros((len(lane_of), width))
         for ids, by_user in _blocks(batches, movie_ids):
             raters = np.repeat(np.arange(len(ids)), by_user.counts)
             by_movie = _by_owner(by_user.partners, raters, by_user.ratings)
-            vectors = _best_vectors(by_user, fixed, settings)
-            _add_sums(sums, by_movie, vectors, settings)
-            sums[n_movies:] += _gram(vectors, settings)
+            for own_sums, own_fixed, settings in zip(np.hsplit(sums, cuts), fixed, candidates):
+                vectors = _best_vectors(by_user, own_fixed, settings)
+                _add_sums(own_sums, by_movie, vectors, settings)
+                own_sums[n_movies:] += _gram(vectors, settings)
         used = np.flatnonzero(sums.any(axis=1))
-        columns = [lane_of[used], used, from_matrix(sums[used])]
-        yield pa.record_batch(columns, ["lane", "slot", "sums"])
+        for first in range(0, len(used), lane_movies):
+            slots = used[first : first + lane_movies]
+            columns = [lane_of[slots], slots, from_matrix(sums[slots])]
+            yield pa.record_batch(columns, ["lane", "slot", "sums"])
 
     def movie_vectors(batches: Batches) -> Batches:
-        sums = np.zeros((len(lane_of), _width(settings)))
+        sums = np.zeros((len(lane_of), width))
         for batch in batches:
-            np.add.at(sums, batch["slot"].to_numpy(), to_matrix(batch["sums"]))
+            _, addends = unpack_lists(batch["sums"])
+            for slot, addend in zip(batch["slot"].to_pylist(), addends.reshape(-1, width)):
+                sums[slot] += addend
         slots = np.flatnonzero(sums[:, -1])
-        vectors = _solve(sums[slots] + sums[n_movies + lane_of[slots]], settings)
-        yield pa.record_batch([shared.value[0][slots], from_matrix(vectors)], ["id", "features"])
+        for no, (own_sums, settings) in enumerate(zip(np.hsplit(sums, cuts), candidates)):
+            vectors = _solve(own_sums[slots] + own_sums[n_movies + lane_of[slots]], settings)
+            columns = [np.full(len(slots), no), shared.value[0][slots], from_matrix(vectors)]
+            yield pa.record_batch(columns, ["fit", "id", "features"])
 
-    new_movies = (
+    solved = (
         histories.mapInArrow(movie_sums, "lane int, slot bigint, sums array<double>")
         .repartition(len(lanes), "lane")
-        .mapInArrow(movie_vectors, _VECTOR_SCHEMA)
+        .mapInArrow(movie_vectors, f"fit bigint, {_VECTOR_SCHEMA}")
+        .toArrow()
+    )
+    numbers = range(len(candidates))
+    return (
+        [histories.mapInArrow(partial(user_vectors, no), _VECTOR_SCHEMA) for no in numbers],
+        [solved.filter(pc.equal(solved["fit"], no)).drop_columns("fit") for no in numbers],
     )
-    return histories.mapInArrow(user_vectors, _VECTOR_SCHEMA), new_movies.toArrow()
 
 
 def _blocks(histories: Batches, movie_ids: np.ndarray) -> Iterator[tuple[pa.Array, _Rated]]:
@@ -222,22 +294,15 @@ def _normal_equations(
     rated: _Rated, fixed: np.ndarray, settings: AlsSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A few owners at a time, with the matrix and right-hand side that their ratings sum up to."""
-    if settings.implicit:
-        weights = settings.alpha * rated.ratings
-        targets = 1 + weights
-    else:
-        weights, targets = np.ones_like(rated.ratings), rated.ratings
-    starts = np.cumsum(rated.counts) - rated.counts
-    # Owners with equally many ratings stack into one batched matrix product.
-    for count in np.unique(rated.counts[rated.counts > 0]).tolist():
-        alike = np.flatnonzero(rated.counts == count)
-        step = max(STEP_NUMBERS // (settings.rank * (count + settings.rank)), 1)
-        for first in range(0, len(alike), step):
-            owners = alike[first : first + step]
-            places = starts[owners, None] + np.arange(count)
-            vectors = fixed.take(rated.partners[places], axis=0)
-            matrices = vectors.mT @ (vectors * weights[places][:, :, None])
-            yield owners, matrices, (targets[places][:, None, :] @ vectors)[:, 0]
+    for owners, partners, ratings in rated.stacks:
+        weights = settings.alpha * ratings if settings.implicit else np.ones_like(ratings)
+        targets = 1 + weights if settings.implicit else ratings
+        step = max(STEP_NUMBERS // (settings.rank * (ratings.shape[1] + settings.rank)), 1)
+        for first in range(0, len(owners), step):
+            part = slice(first, first + step)
+            vectors = fixed.take(partners[part], axis=0)
+            matrices = vectors.mT @ np.einsum("orc,or->orc", vectors, weights[part])
+            yield owners[part], matrices, (targets[part, None, :] @ vectors)[:, 0]
 
 
 def _add_sums(sums: np.ndarray, rated: _Rated, fixed: np.ndarray, settings: AlsSettings) -> None:

@@ -255,3 +255,42 @@ def test_a_fit_in_small_blocks_and_steps_equals_the_dense_iterations(spark, odd_
     users, movies = dense_als.fit(counts.matrix, start, iterations=5)
     weights = [row[-1] for row in rows_of(queries.model_warm_retrain(spark, odd_dir))]
     np.testing.assert_allclose(weights, np.vstack((movies, users)).ravel(), atol=1e-10)
+
+
+def test_all_settings_of_a_search_share_one_pass_per_iteration(spark, odd_dir, monkeypatch):
+    ratings = training.watch_ratings(DataFolder(spark, odd_dir).raw())
+    map_in_arrow, n_read = type(ratings).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counted(rows, work, schema):
+        def count_histories(batch):
+            n_read.add(len(batch) if "user_id" in batch.column_names else 0)
+            return batch
+
+        return map_in_arrow(rows, lambda batches: work(map(count_histories, batches)), schema)
+
+    monkeypatch.setattr(type(ratings), "mapInArrow", counted)
+    als.try_settings(ratings, ratings, [AlsSettings(rank, iterations=4) for rank in (2, 3, 4)])
+    # One pass for each iteration, and one to score each setting.
+    assert n_read.value == (4 + 3) * len(Counts.of(odd_dir).users)
+
+
+def test_settings_fitted_together_give_the_models_that_they_give_alone(spark, odd_dir, any_size):
+    ratings = training.watch_ratings(DataFolder(spark, odd_dir).raw())
+    candidates = [
+        AlsSettings(rank=3, iterations=2, regularization=0.01, alpha=2.0),
+        AlsSettings(rank=2, iterations=2, implicit=False, seed=7),
+        AlsSettings(rank=2, iterations=1),
+    ]
+    trials = als.try_settings(ratings, ratings, candidates)
+    assert [trial.model.fit_settings() for trial in trials] == candidates
+    for trial in trials:
+        *keys, vectors = zip(*rows_of(trial.model.vectors()))
+        *own_keys, own_vectors = zip(*rows_of(als.fit(ratings, trial.settings).vectors()))
+        assert keys == own_keys
+        np.testing.assert_allclose(vectors, own_vectors, atol=1e-9)
+
+
+def test_fits_share_a_sweep_only_while_their_sums_fit_in_a_task():
+    fits = [least_squares.Fit(None, AlsSettings(rank)) for rank in (5, 5, 10, 10, 20, 20)]
+    assert least_squares._sweep_groups(fits, 3_000) == [[0, 1, 2, 3, 4, 5]]
+    assert least_squares._sweep_groups(fits, 50_000) == [[0, 1, 2, 3], [4], [5]]
