license_scan: split words with a cheaper character class

Symptom: The license scan spent 272 CPU seconds per GB, nine tenths of it in the pass that splits texts into words.
Evidence: That stage took 125 of 136 JVM seconds on 0.51 GB. Timing its expressions apart showed the word pattern, whose three ranges Java tries in turn for each character.
Fix: List the same separators one by one, which Java answers with one table lookup. Words and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.61 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2975 -> 1087 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.12 GB, longest task 65 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 261 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,9 @@ import re
 from dataclasses import dataclass
 
 # A word is a run of anything but ASCII punctuation, controls and capitals, in lower-cased text.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# They are listed one by one: Java looks single characters up in a table, but tries ranges in turn.
+_SEPARATORS = [code for code in range(128) if not (chr(code).islower() or chr(code).isdigit())]
+LICENSE_WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 
 
 def _words(text: str) -> list[str]:

@@ -6,6 +6,7 @@ import pytest
 
 from reelmill.llm import queries
 from reelmill.llm.licenses import NOTICES, Template, scan_licenses
+from reelmill.llm.licenses.templates import LICENSE_WORD
 from tests.comparison import rows_of
 from tests.llm.made_up import ascii_lower, documents, prose, texts_in
 
@@ -67,6 +68,16 @@ def test_notices_match_despite_edits_but_not_without_their_key_phrases(spark):
         assert sorted({entry.label for entry in row.licenses}) == cases[row.text]
 
 
+def test_words_end_at_ascii_separators_only_and_the_pattern_has_no_ranges(spark):
+    # Made-up texts, with each character between the words of a phrase.
+    joints = [*map(chr, range(0x180)), "\u212a", "\u2028", "\U0001f600"]
+    texts = [None, "", *(joint.join(["CC", "by", "nc"]) for joint in joints)]
+    scanned = scan_licenses(documents(spark, texts), carry=["text"]).collect()
+    found = {row.text: (row.n_words, len(row.licenses)) for row in scanned}
+    assert found == {text: by_sliding(text or "")[:2] for text in texts}
+    assert "-" not in LICENSE_WORD
+
+
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="key phrase"):
         Template("vague", "some rights reserved")
