license_scan: build postings only for texts that can match

Symptom: Every text paid for positional postings, although few texts hold a license notice.
Evidence: On 0.51 GB the postings stage took 65 JVM seconds, with an interpreted filter on each word, and reading its table back took 10 more.
Fix: Find each text's template words with array_intersect, and add positions only if it has all key words of a template. Document frequencies still come from all texts, so anchors and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.61 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2975 -> 1087 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.12 GB, longest task 65 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 261 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.18 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,8 @@
 """Matching texts against the templates.
 
-One pass reduces each text to its postings: the words that some template has, with their positions.
-Their document frequencies pick the anchors, which are the words of highest IDF in each key phrase.
+One pass reduces each text to its terms, the distinct words that some template has, and to their
+postings, which add the positions. Only a text with all key words of a template needs postings.
+The terms' document frequencies pick the anchors: the words of highest IDF in each key phrase.
 An anchor in a text proposes where a template would start. The text's postings, taken relative to
 that start, are intersected with the template's, and the key phrases are verified.
 
@@ -39,8 +40,7 @@ def scan_licenses(
     each. Null and empty texts have no words and no entries. Ids play no part, and repeated rows get
     the same result.
     """
-    vocabulary = sorted({word for template in templates for word in template.words})
-    files = store(_postings(docs, vocabulary, carry), "license_postings")
+    files = store(_postings(docs, templates, carry), "license_postings")
     anchors = _anchors(templates, _document_frequencies(files))
     candidates = _candidates(F.col("postings"), anchors)
     index = _constant([_index_entry(template) for template in templates], _TEMPLATES)
@@ -49,18 +49,35 @@ def scan_licenses(
     return beside_carried(files.withColumn("licenses", found), ["n_words", "licenses"])
 
 
-def _postings(docs: DataFrame, vocabulary: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def _postings(docs: DataFrame, templates: Sequence[Template], carry: Sequence[str]) -> DataFrame:
+    vocabulary = sorted({word for template in templates for word in template.words})
     words = F.col("words")
     places = F.filter(indices(F.size(words)), lambda i: words[i].isin(vocabulary))
     postings = F.transform(places, lambda i: F.struct(i.alias("position"), words[i].alias("word")))
-    return docs.select(
-        carried(carry), matches(ascii_lower(whole_text()), LICENSE_WORD).alias("words")
-    ).select("carried", F.size(words).cast("bigint").alias("n_words"), postings.alias("postings"))
+    may_match = _has_key_words(F.col("terms"), templates)
+    return (
+        docs.select(carried(carry), matches(ascii_lower(whole_text()), LICENSE_WORD).alias("words"))
+        .withColumn("terms", F.array_intersect(words, _constant(vocabulary, "array<string>")))
+        .select(
+            "carried",
+            F.size(words).cast("bigint").alias("n_words"),
+            "terms",
+            F.when(may_match, postings).otherwise(F.array()).alias("postings"),
+        )
+    )
+
+
+def _has_key_words(terms: Column, templates: Sequence[Template]) -> Column:
+    """Whether the terms include every word in the key phrases of some template."""
+    return F.exists(
+        _constant([template.key_words for template in templates], "array<array<string>>"),
+        lambda key_words: F.forall(key_words, lambda word: F.array_contains(terms, word)),
+    )
 
 
 def _document_frequencies(files: DataFrame) -> dict[str, int]:
     """In how many texts each template word occurs: at most one row per word of the templates."""
-    words = files.select(F.explode(F.array_distinct("postings.word")).alias("word"))
+    words = files.select(F.explode("terms").alias("word"))
     return dict(words.groupBy("word").count().collect())
 
 

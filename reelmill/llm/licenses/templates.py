@@ -43,6 +43,12 @@ class Template:
             for phrase in re.finditer(r"\[[^]]*]", self.wording)
         ]
 
+    @property
+    def key_words(self) -> list[str]:
+        """The words of all key phrases, none of which a matching text can lack."""
+        words = self.words
+        return [words[place] for phrase in self.key_phrases for place in phrase]
+
 
 # Phrases that name a license outright. They count only word for word.
 SHORT_PHRASES = (

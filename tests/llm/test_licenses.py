@@ -5,7 +5,7 @@ import re
 import pytest
 
 from reelmill.llm import queries
-from reelmill.llm.licenses import NOTICES, Template, scan_licenses
+from reelmill.llm.licenses import NOTICES, SHORT_PHRASES, Template, scan, scan_licenses
 from reelmill.llm.licenses.templates import LICENSE_WORD
 from tests.comparison import rows_of
 from tests.llm.made_up import ascii_lower, documents, prose, texts_in
@@ -78,6 +78,24 @@ def test_words_end_at_ascii_separators_only_and_the_pattern_has_no_ranges(spark)
     assert "-" not in LICENSE_WORD
 
 
+def test_all_texts_count_for_frequencies_but_only_possible_matches_get_postings(spark):
+    texts = [(1, None), (2, ""), (3, "under the license"), (3, "the the"), (None, "a CC BY NC")]
+    docs = documents(spark, texts)
+    files = scan._postings(docs, SHORT_PHRASES, ["text"])
+    assert [row.carried.text for row in files.collect() if row.postings] == ["a CC BY NC"]
+    once = dict.fromkeys(["under", "license", "cc", "by", "nc"], 1)
+    assert scan._document_frequencies(files) == {"the": 2, **once}
+    found = scan_licenses(docs).selectExpr("doc_id", "n_words", "licenses.start")
+    assert rows_of(found) == [(None, 4, [1]), (1, 0, []), (2, 0, []), (3, 2, []), (3, 3, [])]
+
+
+def test_a_template_may_have_words_beyond_ascii(spark):
+    template = Template("fr", "[Tous droits réservés] ici")
+    docs = documents(spark, ["TOUS droits réservés", "tous droits rÉservés"])
+    found = scan_licenses(docs, [template]).select("doc_id", "licenses.coverage")
+    assert rows_of(found) == [(0, [0.75]), (1, [])]
+
+
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="key phrase"):
         Template("vague", "some rights reserved")
