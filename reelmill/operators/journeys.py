watch_next_movies: shuffle the watches once

Symptom: Up-next lists shuffled 229 MB for 0.05 GB of watches.
Evidence: The watches were shuffled three times: to drop resent ones (48 MB), to find each half hour's last one (41 MB), and with those for the sort (125 MB).
Fix: Sort each user's watches by day, with half an hour of overlap, in one shuffle. Resent watches lie side by side there and make no transition. Only a hot user-day is still deduplicated and split into half hours.
Effect: at 1 GB of input CPU 634 -> 353 s, shuffle 2.33 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 92 MB; at 6 GB of input CPU 2192 -> 1050 s, shuffle 14.00 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 336 -> 143 MB; with hot keys, at 1 GB of input CPU 577 -> 336 s, shuffle 2.15 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 336 -> 86 MB.

@@ -1,12 +1,21 @@
 """What viewers do next: the movie that they go on to, and the weeks in which they come back."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.common.frames import task_count
 from reelmill.common.ranking import top_per_group
+from reelmill.common.scratch import checkpoint
+from reelmill.common.skew import hot_key_test
 from reelmill.functions.times import seconds_between, time_slot, week_start
 from reelmill.operators.sessions import SESSION_GAP_SECONDS
 
+# A slot is one gap long. Periods overlap by a slot, so about one watch in this many is sent twice.
+PERIOD_SLOTS = 48
+
+_USER_PERIOD = ["user_id", "period"]
+_WATCH_ORDER = ["event_time", "movie_id"]
+
 
 def transitions(watches: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often a timed watch of ``movie_id`` is directly followed by one of ``next_movie_id``.
@@ -14,28 +23,54 @@ def transitions(watches: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     The second must be of another movie, and later by more than 0 and at most ``gap_seconds``.
     Resent watches count once, and simultaneous ones are ordered by movie id.
 
-    A history is sorted one gap-long slot at a time, each led by the last watch of the slot before,
-    so a shared account is spread over as many tasks as it has slots.
+    A history is sorted one period at a time, which puts the copies of a watch side by side, where
+    they make no transition. Only a hot period is rid of its copies first and split into its slots.
     """
-    order = ["event_time", "movie_id"]
     slot = time_slot("event_time", gap_seconds)
-    slotted = watches.select("user_id", *order).distinct().withColumn("slot", slot)
-    lead_ins = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.max(F.struct(*order)).alias("last"))
-        .select("user_id", "last.*", (F.col("slot") + 1).alias("slot"))
-    )
-    in_order = Window.partitionBy("user_id", "slot").orderBy(*order)
-    pause = seconds_between("event_time", "next.event_time")
+    # A period's first slot also ends the period before, whose last watch it may follow.
+    periods = F.explode(F.sequence(_period(slot - 1), _period(slot)))
+    watches = watches.select("user_id", periods.alias("period"), *_WATCH_ORDER)
+    is_hot = hot_key_test(watches, _USER_PERIOD)
+    steps = _with_next(watches if is_hot is None else watches.where(~is_hot), _USER_PERIOD)
+    if is_hot is not None:
+        slotted = _in_slots(watches.where(is_hot), slot)
+        steps = steps.unionByName(_with_next(slotted, [*_USER_PERIOD, "slot"]).drop("slot"))
+    pause = seconds_between("event_time", "next_time")
     return (
-        slotted.unionByName(lead_ins)
-        .withColumn("next", F.lead(F.struct(*order)).over(in_order))
-        .where((F.col("movie_id") != F.col("next.movie_id")) & (pause > 0) & (pause <= gap_seconds))
-        .groupBy("movie_id", F.col("next.movie_id").alias("next_movie_id"))
+        steps.where(F.col("period") == _period(slot))
+        .where((F.col("movie_id") != F.col("next_movie_id")) & (pause > 0) & (pause <= gap_seconds))
+        .groupBy("movie_id", "next_movie_id")
         .agg(F.count("*").alias("transitions"))
     )
 
 
+def _period(slot: Column) -> Column:
+    return F.floor(slot / PERIOD_SLOTS)
+
+
+def _with_next(watches: DataFrame, group: list[str]) -> DataFrame:
+    """Add ``next_movie_id`` and ``next_time``, from the following watch of the same group."""
+    in_order = Window.partitionBy(*group).orderBy(*_WATCH_ORDER)
+    # These rows compress so well that Spark, going by their bytes, would sort too many in one task.
+    return watches.repartition(task_count(watches.sparkSession), *group).select(
+        "*",
+        F.lead("movie_id").over(in_order).alias("next_movie_id"),
+        F.lead("event_time").over(in_order).alias("next_time"),
+    )
+
+
+def _in_slots(watches: DataFrame, slot: Column) -> DataFrame:
+    """The distinct watches by ``slot``, each slot led by the last watch of the one before."""
+    # Stored, or the lead-ins would take a further scan of all watches.
+    slotted = checkpoint(watches.distinct()).withColumn("slot", slot)
+    lead_ins = (
+        slotted.groupBy(*_USER_PERIOD, "slot")
+        .agg(F.max(F.struct(*_WATCH_ORDER)).alias("last"))
+        .select(*_USER_PERIOD, "last.*", (F.col("slot") + 1).alias("slot"))
+    )
+    return slotted.unionByName(lead_ins)
+
+
 def up_next(watches: DataFrame, n: int = 10) -> DataFrame:
     """Each movie's ``n`` most frequent successors, with their ``share`` of all its transitions."""
     counted = transitions(watches)
