@@ -4,7 +4,7 @@ An id is searched once, as deep as its longest request, and each request takes i
 that list. A request for a null or unknown id, or for fewer than one row, lists nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.common.frames import union_all
@@ -20,6 +20,8 @@ SIMILAR_USERS = "similar_users"
 
 # Rows per request of each kind where ``top_n`` is null.
 DEFAULT_TOP_N = {MOVIES_FOR_USER: 10, USERS_FOR_MOVIE: 10, SIMILAR_USERS: 5}
+# Lists meet their requests in pages. The first holds this many rows, enough for most requests.
+FIRST_PAGE_ROWS = 32
 
 
 def movies_for_users(requests: DataFrame, model: FactorModel, catalog: DataFrame) -> DataFrame:
@@ -61,37 +63,59 @@ def reply_to_all(requests: DataFrame, model: FactorModel) -> DataFrame:
         USERS_FOR_MOVIE: ("movie_id", model.movies, model.users),
         SIMILAR_USERS: ("user_id", model.users, model.users),
     }
-    entries = union_all(
-        _answer(requests, kind, *search).withColumn("kind", F.lit(kind))
+    answers = [
+        _answer(requests, kind, *search, how="left").withColumn("kind", F.lit(kind))
         for kind, search in searches.items()
-    ).withColumnsRenamed({"match_id": "answer_id", "score": "value"})
-    return as_replies(requests.select("kind", "request_id"), entries, ["kind", "request_id"])
+    ]
+    lists = requests.select("kind", "request_id")
+    unknown = lists.where(F.col("kind").isNull() | ~F.col("kind").isin(*searches))
+    names = {"match_id": "answer_id", "score": "value"}
+    replies = _reply_columns(union_all([*answers, unknown]).withColumnsRenamed(names))
+    if _have_own_ids(requests):
+        return replies
+    # Replies go by id: requests that share one share their entries, and those without get none.
+    return as_replies(lists, replies.where(F.col("rank") > 0), ["kind", "request_id"])
 
 
 def as_replies(lists: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
     """Each list's ``rank``, ``answer_id`` and ``value``. An empty one gets a lone row of rank 0."""
+    return _reply_columns(lists.join(entries, keys, "left"))
+
+
+def _reply_columns(rows: DataFrame) -> DataFrame:
     rank = F.coalesce("rank", F.lit(0)).alias("rank")
-    joined = lists.join(entries, keys, "left")
-    return joined.select("kind", "request_id", rank, "answer_id", "value")
+    return rows.select("kind", "request_id", rank, "answer_id", "value")
+
+
+def _have_own_ids(requests: DataFrame) -> bool:
+    return requests.agg(F.count_distinct("request_id") == F.count("*")).first()[0]
 
 
 def _answer(
-    requests: DataFrame, kind: str, subject: str, vectors: DataFrame, candidates: DataFrame
+    requests: DataFrame,
+    kind: str,
+    subject: str,
+    vectors: DataFrame,
+    candidates: DataFrame,
+    how: str = "inner",
 ) -> DataFrame:
-    asked = (
-        requests.where(F.col("kind") == kind)
-        .select(
-            "request_id",
-            F.col(subject).cast("bigint").alias("id"),
-            F.coalesce("top_n", F.lit(DEFAULT_TOP_N[kind])).alias("top_n"),
-        )
-        .where(F.col("id").isNotNull() & (F.col("top_n") >= 1))
+    """The matches of each request of a kind. A ``left`` join keeps one row for those with none."""
+    top_n = F.coalesce("top_n", F.lit(DEFAULT_TOP_N[kind]))
+    searched = F.when(top_n >= 1, F.col(subject).cast("bigint"))
+    asked = requests.where(F.col("kind") == kind).select(
+        "request_id", searched.alias("id"), top_n.alias("top_n")
     )
     queries = asked.groupBy("id").agg(F.max("top_n").alias("wanted")).join(vectors, "id")
     matches = top_matches(queries, candidates, neighbors=kind == SIMILAR_USERS)
-    # A list is cut once per length asked for, so that a request meets only the rows that it gets.
-    lengths = asked.select("id", "top_n").distinct()
-    lists = lengths.join(matches, "id").where(F.col("rank") <= F.col("top_n"))
-    return salted_join(asked, lists, ["id", "top_n"], "inner").select(
+    # A request meets only the pages that it reaches, however long another has made the list.
+    reached = asked.withColumn("page", F.explode(F.sequence(F.lit(0), _page("top_n"))))
+    joined = salted_join(reached, matches.withColumn("page", _page("rank")), ["id", "page"], how)
+    is_empty = F.col("rank").isNull() & (F.col("page") == 0)
+    return joined.where((F.col("rank") <= F.col("top_n")) | is_empty).select(
         "request_id", "rank", F.col("id").alias(subject), "match_id", "score"
     )
+
+
+def _page(rank: str) -> Column:
+    """The page, from 0, on which a rank stands. Each is as long as all earlier ones together."""
+    return F.ceil(F.log2(F.greatest(F.col(rank) / FIRST_PAGE_ROWS, F.lit(1.0))))

@@ -1,19 +1,31 @@
 """The serving application replies once to every request."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
+from reelmill.common import skew
 from reelmill.errors import MissingInputError
 from reelmill.jobs.serving import Recommender, requests_for
 from reelmill.model import FactorModel
-from reelmill.schemas import FACTOR_SCHEMA
+from reelmill.operators.requests import reply_to_all
+from reelmill.schemas import FACTOR_SCHEMA, REQUEST_SCHEMA
 from reelmill.sources.models import save_model
 from reelmill.sources.tables import literal_table
 from reelmill.streaming import service
 from reelmill.streaming.runner import new_output, supervise
+from tests.comparison import physical_plan, rows_of
 from tests.made_up import as_table
 
 
+@pytest.fixture
+def model(spark):
+    """Users and movies 1 to 70. A score is the product of the two ids."""
+    vectors = literal_table(spark, FACTOR_SCHEMA, [(n, [float(n)]) for n in range(1, 71)])
+    return FactorModel(vectors, vectors)
+
+
 def test_replies_come_once_and_from_the_loaded_model_across_a_restart(spark, tmp_path):
     vectors = literal_table(spark, FACTOR_SCHEMA, [(1, [1.0]), (2, [3.0])])
     location, inbox, output = str(tmp_path / "model"), tmp_path / "inbox", new_output(spark)
@@ -32,6 +44,31 @@ def test_replies_come_once_and_from_the_loaded_model_across_a_restart(spark, tmp
     assert serving.popular("popular_mean", n=1).collect() == [("popular_mean", None, 1, 2, 6.0)]
 
 
+@pytest.mark.parametrize("hot_rows", [2, 100], ids=["hot id", "no hot id"])
+def test_lists_of_any_length_reach_their_requests_in_one_join(spark, model, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    kind, lengths = "movies_for_user", [1, 32, 33, 64, 65, 2**31 - 1]
+    empty = [(-4, kind, 2, None, 0), (-3, kind, 99, None, 500), (-2, kind, None, None, None)]
+    empty += [(-1, "other", 2, 2, 1), (0, None, 2, 2, 1)]
+    asked = literal_table(spark, REQUEST_SCHEMA, empty + [(n, kind, 2, None, n) for n in lengths])
+    replies = reply_to_all(asked, model)
+    expected = [(request[1], request[0], 0, None, None) for request in empty]
+    expected += [(kind, n, r + 1, 70 - r, 140.0 - 2 * r) for n in lengths for r in range(70)[:n]]
+    assert sorted(rows_of(replies), key=lambda row: row[1:3]) == expected
+    assert not re.search(r"keys .*(request_id|top_n)", physical_plan(replies))
+
+
+def test_requests_that_share_an_id_share_their_entries_and_those_without_get_none(spark, model):
+    kind = "users_for_movie"
+    ids = [(None, 1), (1, 1), (1, 99), (2, 99), (2, 99)]
+    asked = literal_table(spark, REQUEST_SCHEMA, [(n, kind, None, movie, 1) for n, movie in ids])
+    assert rows_of(reply_to_all(asked, model)) == [
+        (kind, None, 0, None, None),
+        *[(kind, 1, 1, 70, 70.0)] * 2,
+        *[(kind, 2, 0, None, None)] * 2,
+    ]
+
+
 def test_asking_only_about_an_unknown_user_lists_nothing(spark, odd_dir):
     asked = requests_for(spark, "movies_for_user", [999])
     assert Recommender(spark, odd_dir).movies_for_users(asked).collect() == []
