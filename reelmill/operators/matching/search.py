recommendation_service: score vectors where they already lie

Symptom: Every search repartitioned all user vectors, however evenly they were stored.
Evidence: Of 32 MB of shuffle, 10 MB were three repartitions of the users, and 13 MB the partial lists that each of the 12 resulting tasks sent for every query.
Fix: Measure the largest partition in the existing counting pass, and repartition only if it is over twice an even share or beyond the bounds for a task. Within those bounds, candidates go to no more tasks than there are cores.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 588 -> 479 s, shuffle 0.59 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 136 -> 106 MB; at 6 GB of input CPU 1083 -> 851 s, shuffle 3.14 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 599 -> 431 s, shuffle 0.59 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 136 -> 106 MB.

@@ -1,6 +1,7 @@
 """Chooses and runs the plan for a top-matches search."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,13 @@ MAX_TASK_VECTORS = 1_000_000
 _LIST_SCHEMA = "id bigint, matches array<struct<match_id: bigint, score: double>>"
 
 
+class _Size(NamedTuple):
+    """How many vectors one side of a search has: in all, and in its largest partition."""
+
+    total: int
+    largest: int
+
+
 def top_matches(
     queries: DataFrame,
     candidates: DataFrame,
@@ -138,12 +146,33 @@ def _scan_candidates(queries: DataFrame, candidates: DataFrame, cosine: bool) ->
     return candidates.mapInArrow(search, MATCH_SCHEMA)
 
 
-def _spread(vectors: DataFrame, n_vectors: int, n_partners: int) -> DataFrame:
-    """Deal vectors out to tasks by the pairs to score, which their bytes say nothing about."""
-    pairs = n_vectors * n_partners
-    busy = min(pairs / MIN_TASK_PAIRS, task_count(vectors.sparkSession))
-    tasks = max(1, busy, pairs / MAX_TASK_PAIRS, n_vectors / MAX_TASK_VECTORS)
-    return vectors.repartition(math.ceil(tasks), "id")
+def _spread(vectors: DataFrame, size: _Size, n_partners: int, at_once: int) -> DataFrame:
+    """Deal vectors out to tasks by the pairs to score, which their bytes say nothing about.
+
+    They stay where they lie if no partition is beyond the upper bounds, or twice an even share.
+    """
+    pairs = size.total * n_partners
+    busy = min(pairs / MIN_TASK_PAIRS, at_once)
+    fewest = max(1, pairs / MAX_TASK_PAIRS, size.total / MAX_TASK_VECTORS)
+    if size.largest <= size.total / max(busy / 2, fewest):
+        return vectors
+    return vectors.repartition(math.ceil(max(busy, fewest)), "id")
+
+
+def _measure(queries: DataFrame, candidates: DataFrame) -> tuple[_Size, _Size, int]:
+    """The sizes of both sides, and the most matches that a query wants."""
+    figures = (
+        union_all([queries.select("wanted"), candidates.select("id")])
+        .groupBy(F.spark_partition_id())
+        .agg(
+            F.count("wanted").alias("asking"),
+            F.count_if(F.isnull("wanted")).alias("offered"),
+            F.max("wanted").alias("wanted"),
+        )
+        .agg(F.sum("asking"), F.max("asking"), F.sum("offered"), F.max("offered"), F.max("wanted"))
+    )
+    *counts, deepest = (figure or 0 for figure in figures.first())
+    return _Size(*counts[:2]), _Size(*counts[2:]), deepest
 
 
 def _search(
@@ -157,12 +186,8 @@ def _search(
     if excluded is not None:
         return _search_past(queries, candidates, excluded, cosine, radius_share)
     queries = checkpoint(queries)
-    wanted = F.col("wanted")
-    n_queries, n_candidates, deepest = (
-        union_all([queries.select(wanted), candidates.select("id")])
-        .agg(F.count(wanted), F.count_if(wanted.isNull()), F.max(wanted))
-        .first()
-    )
+    asking, offered, deepest = _measure(queries, candidates)
+    n_queries, n_candidates = asking.total, offered.total
     pairs = n_queries * n_candidates
     if not pairs:
         return unpack_matches(_scan_queries(queries.limit(0), candidates.limit(0), None, cosine))
@@ -173,10 +198,12 @@ def _search(
     )
     if needs_cells:
         return _ranked(cell_matches(queries, candidates, cosine, radius_share), deepest)
+    spark = queries.sparkSession
     if n_candidates <= n_queries:
-        spread = _spread(queries, n_queries, n_candidates)
+        spread = _spread(queries, asking, n_candidates, task_count(spark))
         return unpack_matches(_scan_queries(spread, candidates, None, cosine))
-    spread = _spread(candidates, n_candidates, n_queries)
+    # Each task sends on a list for every query, so more tasks than cores would only add rows.
+    spread = _spread(candidates, offered, n_queries, spark.sparkContext.defaultParallelism)
     return _ranked(_scan_candidates(queries, spread, cosine), deepest)
 
 

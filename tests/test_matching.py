@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill.common.scratch import checkpoint
 from reelmill.model import FactorModel
 from reelmill.operators import recommend
 from reelmill.operators.matching import cells, kernel, search, top_matches
@@ -11,7 +12,7 @@ from reelmill.plans import serving
 from reelmill.plans.inputs import DataFolder
 from reelmill.schemas import FACTOR_SCHEMA
 from reelmill.sources.tables import literal_table
-from tests.comparison import rows_of, select
+from tests.comparison import physical_plan, rows_of, select
 
 N_QUERIES, N_CANDIDATES = 60, 400
 BROADCAST_LIMITS = {"few candidates": 1_000, "few queries": 100, "cells": 10}
@@ -60,6 +61,22 @@ def test_matches_are_exact_and_ties_go_to_the_smaller_id(spark, any_plan, cosine
     assert rows_of(found) == brute_force(queries, candidates, lambda i: i % 8, cosine)
 
 
+@pytest.mark.parametrize(
+    ("key", "max_pairs", "moved"),
+    [("id", 10**6, False), ("least(id, 50)", 10**6, True), ("id", 3_000, True)],
+    ids=["even", "lopsided", "too large"],
+)
+def test_candidates_move_only_if_they_lie_badly(spark, monkeypatch, key, max_pairs, moved):
+    monkeypatch.setattr(search, "MIN_TASK_PAIRS", 100)
+    monkeypatch.setattr(search, "MAX_TASK_PAIRS", max_pairs)
+    candidates = odd_vectors(N_CANDIDATES, seed=1)
+    queries = candidates[:N_QUERIES]
+    stored = checkpoint(factors(spark, candidates).repartition(4, F.expr(key)))
+    found = top_matches(factors(spark, queries).withColumn("wanted", F.lit(5)), stored)
+    assert ("REPARTITION_BY_NUM" in physical_plan(found)) == moved
+    assert rows_of(found) == brute_force(queries, candidates, lambda i: 5, False)
+
+
 def test_lists_stay_full_however_much_is_excluded(spark, any_plan):
     queries, candidates = odd_vectors(N_QUERIES, seed=2), odd_vectors(N_CANDIDATES, seed=3)
     excluded = [(query, match) for query in range(N_QUERIES) for match in range(query * 7)]
