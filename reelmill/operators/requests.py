recommendation_service: look up user vectors once per batch

Symptom: Each batch joined all user vectors twice, for movie lists and again for similar users.
Evidence: The second join shuffled every user vector, 3.3 of the 13 MB left.
Fix: Look up the users of both kinds of request in one join, and store the vectors found for the two searches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 588 -> 479 s, shuffle 0.59 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 136 -> 106 MB; at 6 GB of input CPU 1083 -> 851 s, shuffle 3.14 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 599 -> 431 s, shuffle 0.59 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 136 -> 106 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.common.frames import union_all
+from reelmill.common.scratch import checkpoint
 from reelmill.common.skew import salted_join
 from reelmill.functions.text import UNKNOWN_TITLE
 from reelmill.model import FactorModel
@@ -26,7 +27,8 @@ FIRST_PAGE_ROWS = 32
 
 def movies_for_users(requests: DataFrame, model: FactorModel, catalog: DataFrame) -> DataFrame:
     """The best movies of each requested user, titled, with the score to two decimals."""
-    answers = _answer(requests, MOVIES_FOR_USER, "user_id", model.users, model.movies)
+    queries = _queries(requests, [MOVIES_FOR_USER], "user_id", model.users)
+    answers = _answer(requests, MOVIES_FOR_USER, "user_id", queries, model.movies)
     titled = with_titles(answers.withColumnRenamed("match_id", "movie_id"), catalog, UNKNOWN_TITLE)
     rating = F.bround("score", 2).alias("predicted_rating")
     return titled.select("request_id", "rank", "user_id", "movie_id", "title", rating)
@@ -34,7 +36,8 @@ def movies_for_users(requests: DataFrame, model: FactorModel, catalog: DataFrame
 
 def users_for_movies(requests: DataFrame, model: FactorModel, catalog: DataFrame) -> DataFrame:
     """The best users of each requested movie, titled, with the score to two decimals."""
-    answers = _answer(requests, USERS_FOR_MOVIE, "movie_id", model.movies, model.users)
+    queries = _queries(requests, [USERS_FOR_MOVIE], "movie_id", model.movies)
+    answers = _answer(requests, USERS_FOR_MOVIE, "movie_id", queries, model.users)
     titled = with_titles(answers.withColumnRenamed("match_id", "user_id"), catalog)
     rating = F.bround("score", 2).alias("predicted_rating")
     return titled.select("request_id", "rank", "movie_id", "title", "user_id", rating)
@@ -42,7 +45,8 @@ def users_for_movies(requests: DataFrame, model: FactorModel, catalog: DataFrame
 
 def users_like_users(requests: DataFrame, model: FactorModel) -> DataFrame:
     """The nearest other users of each requested user, by cosine."""
-    answers = _answer(requests, SIMILAR_USERS, "user_id", model.users, model.users)
+    queries = _queries(requests, [SIMILAR_USERS], "user_id", model.users)
+    answers = _answer(requests, SIMILAR_USERS, "user_id", queries, model.users)
     return answers.withColumnsRenamed({"match_id": "similar_user_id", "score": "similarity"})
 
 
@@ -58,10 +62,13 @@ def answer_all(requests: DataFrame, model: FactorModel, catalog: DataFrame) -> D
 
 def reply_to_all(requests: DataFrame, model: FactorModel) -> DataFrame:
     """A reply to every request, of whatever ``kind``, with unrounded values; see ``as_replies``."""
+    # Stored, so that both kinds of request about a user share one join with all user vectors.
+    users = checkpoint(_queries(requests, [MOVIES_FOR_USER, SIMILAR_USERS], "user_id", model.users))
+    movies = _queries(requests, [USERS_FOR_MOVIE], "movie_id", model.movies)
     searches = {
-        MOVIES_FOR_USER: ("user_id", model.users, model.movies),
-        USERS_FOR_MOVIE: ("movie_id", model.movies, model.users),
-        SIMILAR_USERS: ("user_id", model.users, model.users),
+        MOVIES_FOR_USER: ("user_id", users, model.movies),
+        USERS_FOR_MOVIE: ("movie_id", movies, model.users),
+        SIMILAR_USERS: ("user_id", users, model.users),
     }
     answers = [
         _answer(requests, kind, *search, how="left").withColumn("kind", F.lit(kind))
@@ -91,22 +98,34 @@ def _have_own_ids(requests: DataFrame) -> bool:
     return requests.agg(F.count_distinct("request_id") == F.count("*")).first()[0]
 
 
+def _asked(requests: DataFrame, kinds: list[str], subject: str) -> DataFrame:
+    """The requests of some kinds, with ``top_n`` filled in and the ``id`` to search, if any."""
+    defaults = (F.when(F.col("kind") == kind, DEFAULT_TOP_N[kind]) for kind in kinds)
+    top_n = F.coalesce("top_n", *defaults)
+    searched = F.when(top_n >= 1, F.col(subject).cast("bigint"))
+    return requests.where(F.col("kind").isin(kinds)).select(
+        "kind", "request_id", searched.alias("id"), top_n.alias("top_n")
+    )
+
+
+def _queries(requests: DataFrame, kinds: list[str], subject: str, vectors: DataFrame) -> DataFrame:
+    """The vectors that are asked about, with a column per kind for its greatest ``top_n``."""
+    longest = (F.max(F.when(F.col("kind") == kind, F.col("top_n"))).alias(kind) for kind in kinds)
+    return _asked(requests, kinds, subject).groupBy("id").agg(*longest).join(vectors, "id")
+
+
 def _answer(
     requests: DataFrame,
     kind: str,
     subject: str,
-    vectors: DataFrame,
+    queries: DataFrame,
     candidates: DataFrame,
     how: str = "inner",
 ) -> DataFrame:
     """The matches of each request of a kind. A ``left`` join keeps one row for those with none."""
-    top_n = F.coalesce("top_n", F.lit(DEFAULT_TOP_N[kind]))
-    searched = F.when(top_n >= 1, F.col(subject).cast("bigint"))
-    asked = requests.where(F.col("kind") == kind).select(
-        "request_id", searched.alias("id"), top_n.alias("top_n")
-    )
-    queries = asked.groupBy("id").agg(F.max("top_n").alias("wanted")).join(vectors, "id")
-    matches = top_matches(queries, candidates, neighbors=kind == SIMILAR_USERS)
+    asked = _asked(requests, [kind], subject).drop("kind")
+    wanting = queries.withColumnRenamed(kind, "wanted")
+    matches = top_matches(wanting, candidates, neighbors=kind == SIMILAR_USERS)
     # A request meets only the pages that it reaches, however long another has made the list.
     reached = asked.withColumn("page", F.explode(F.sequence(F.lit(0), _page("top_n"))))
     joined = salted_join(reached, matches.withColumn("page", _page("rank")), ["id", "page"], how)

@@ -69,6 +69,20 @@ def test_requests_that_share_an_id_share_their_entries_and_those_without_get_non
     ]
 
 
+def test_both_kinds_about_a_user_share_one_join_with_the_vectors(spark, model, monkeypatch):
+    plans, store = [], type(model.users).checkpoint
+    monkeypatch.setattr(
+        type(model.users),
+        "checkpoint",
+        lambda rows: plans.append(physical_plan(rows)) or store(rows),
+    )
+    rows = [(1, "movies_for_user", 1, None, 1), (2, "similar_users", 1, None, 2)]
+    asked = literal_table(spark, REQUEST_SCHEMA, [*rows, (3, "users_for_movie", None, 1, 1)])
+    replies = reply_to_all(asked, model).select("request_id", "answer_id")
+    assert rows_of(replies) == [(1, 70), (2, 2), (2, 3), (3, 70)]
+    assert sum("Join" in plan for plan in plans) == len(["users", "movies"])
+
+
 def test_asking_only_about_an_unknown_user_lists_nothing(spark, odd_dir):
     asked = requests_for(spark, "movies_for_user", [999])
     assert Recommender(spark, odd_dir).movies_for_users(asked).collect() == []
